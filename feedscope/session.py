@@ -8,6 +8,8 @@ callers that run outside a cluster (tests, local runs) set it themselves.
 from __future__ import annotations
 
 import tempfile
+import zipfile
+from pathlib import Path
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,3 +64,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers of the session, once per context.
+
+    Jobs that run Python on executors (pandas UDFs, stateful pandas operators)
+    call this; it zips the installed package and adds it with ``addPyFile``, so
+    executors need no separate installation.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_feedscope_shipped", False):
+        return
+    import feedscope
+    pkg = Path(feedscope.__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="feedscope-lib-")) / "feedscope.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, Path("feedscope") / f.relative_to(pkg))
+    sc.addPyFile(str(archive))
+    sc._feedscope_shipped = True

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedscope.functions.time import event_time, utc_date
+from feedscope.session import ship_library
 from feedscope.sources.schema import POST
 
 REASONS = ("blank", "malformed", "no_id")
@@ -71,4 +72,5 @@ def json_string_literal(values: pd.Series) -> pd.Series:
 
 def encode_archive_lines(raw: DataFrame) -> DataFrame:
     """The encoded-archive form of each raw line, next to its arrival time."""
+    ship_library(raw.sparkSession)
     return raw.select("received_at", json_string_literal(F.col("value")).alias("encoded"))

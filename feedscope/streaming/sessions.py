@@ -1,0 +1,87 @@
+"""Posting sessions per account over the live feed.
+
+A session is a run of one account's posts, in event time, where each next post
+comes less than ``gap`` after the latest one so far.  Spark's streaming
+``session_window`` only supports append mode, which withholds sessions that
+are still open when the feed drains, so sessions are kept here with
+``applyInPandasWithState``: the state of an account is its open sessions
+(start, last post, posts), a few numbers each.  Every micro-batch merges the
+account's new posts into them and emits the account's current sessions, plus a
+tombstone for any session start that a merge removed.  A session leaves the
+state once the watermark has passed its end, since no later post can join it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from feedscope.session import ship_library
+from feedscope.streaming.feed import dated_posts
+
+SESSION_ROWS = "user_id long, session_start long, session_end long, posts long, deleted boolean"
+SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>"
+
+
+def merge_sessions(sessions: list[tuple[int, int, int]], events: list[int], gap: int) -> list[tuple[int, int, int]]:
+    """Merges event times into ``(start, last, posts)`` sessions; all times in microseconds."""
+    items = sorted(sessions + [(t, t, 1) for t in events])
+    merged: list[list[int]] = []
+    for start, last, n in items:
+        if merged and start < merged[-1][1] + gap:
+            cur = merged[-1]
+            cur[1] = max(cur[1], last)
+            cur[2] += n
+        else:
+            merged.append([start, last, n])
+    return [tuple(m) for m in merged]
+
+
+def _session_updates(gap_us: int):
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (user_id,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        old = []
+        if state.exists:
+            starts, lasts, counts = state.get
+            old = list(zip(starts, lasts, counts))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        events = [int(t) for pdf in batches for t in pdf["ts_us"] if int(t) >= watermark_us]
+        sessions = merge_sessions(old, events, gap_us)
+        removed = {s for s, _, _ in old} - {s for s, _, _ in sessions}
+        rows = [(user_id, s, last + gap_us, n, False) for s, last, n in sessions]
+        rows += [(user_id, s, None, None, True) for s in sorted(removed)]
+        open_sessions = [(s, last, n) for s, last, n in sessions if last + gap_us > watermark_us]
+        if open_sessions:
+            state.update(([s for s, _, _ in open_sessions], [x for _, x, _ in open_sessions],
+                          [n for _, _, n in open_sessions]))
+            state.setTimeoutTimestamp(max(x for _, x, _ in open_sessions) // 1000 + gap_us // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(rows, columns=["user_id", "session_start", "session_end", "posts", "deleted"])
+
+    return update
+
+
+def author_sessions(lines: DataFrame, gap_minutes: int = 30, delay: str = "24 hours") -> DataFrame:
+    """Session updates per account (update output mode); see ``final_sessions`` for the result."""
+    ship_library(lines.sparkSession)
+    posts = (dated_posts(lines, delay).where(F.col("user.id").isNotNull())
+             .select(F.col("user.id").alias("user_id"), "created_ts",
+                     F.unix_micros("created_ts").alias("ts_us")))
+    return posts.groupBy("user_id").applyInPandasWithState(
+        _session_updates(gap_minutes * 60 * 1_000_000), SESSION_ROWS, SESSION_STATE, "update",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def final_sessions(updates: DataFrame) -> DataFrame:
+    """Live sessions from the latest update per ``(user_id, session_start)``."""
+    return (updates.where(~F.col("deleted"))
+            .select("user_id", F.timestamp_micros("session_start").alias("session_start"),
+                    F.timestamp_micros("session_end").alias("session_end"), "posts"))
