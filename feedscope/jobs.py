@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.operators import accounts, activity, content, geo, hashtags, reposts, sentiment, wordcount
+from feedscope.session import fresh_work_dir
 from feedscope.sources import raw
 from feedscope.sources.tables import (read_lexicon, read_modifiers, read_posts, read_raw_posts,
                                       read_token_lines)
@@ -108,3 +109,68 @@ def encode_archive_lines(spark, base_dir): return raw.encode_archive_lines(read_
 def post_event_time(spark, base_dir): return raw.typed_posts(_p(spark, base_dir)).select("id", "created_ts", "created_date")
 def entity_token_counts(spark, base_dir): return wordcount.entity_token_counts(_p(spark, base_dir))
 def token_line_word_count(spark, base_dir): return wordcount.word_count(read_token_lines(spark, base_dir))
+
+
+# Jobs that write files below the session's shared checkpoint folder.
+
+def ingest_posts(spark, base_dir):
+    """Parses raw_posts into the date-partitioned post table; returns the table."""
+    from feedscope.plans.ingest import ingest_raw_lines, read_ingested_posts
+    result = ingest_raw_lines(spark, read_raw_posts(spark, base_dir), fresh_work_dir(spark, "ingest_posts"))
+    return read_ingested_posts(spark, result.posts_path)
+
+
+def export_posts_csv(spark, base_dir):
+    """Writes posts as CSV part files and returns them read back."""
+    from feedscope.plans.exports import export_posts_csv as export
+    return export(spark, _p(spark, base_dir), fresh_work_dir(spark, "export_posts_csv"))
+
+
+def dedup_posts(spark, base_dir):
+    """Writes one record per post id as a table and returns the table."""
+    from feedscope.plans.exports import write_dedup_posts
+    return write_dedup_posts(spark, _p(spark, base_dir), fresh_work_dir(spark, "dedup_posts"))
+
+
+def hashtag_url_word_count(spark, base_dir):
+    """Writes the hashtag/URL token file and the token counts; returns the counts read back."""
+    from feedscope.plans.exports import hashtag_url_word_count as count
+    return count(spark, _p(spark, base_dir), fresh_work_dir(spark, "hashtag_url_word_count"))
+
+
+def token_file_word_count(spark, base_dir):
+    """Counts the words of the token file and writes the pairs; returns them read back."""
+    from feedscope.plans.exports import token_file_word_count as count
+    return count(spark, read_token_lines(spark, base_dir), fresh_work_dir(spark, "token_file_word_count"))
+
+
+def analysis_report(spark, base_dir):
+    """Writes the seventeen analyses as CSV files; returns an index of what was written."""
+    from feedscope.plans.exports import analysis_report as report
+    return report(spark, _p(spark, base_dir), *_lex(spark, base_dir), fresh_work_dir(spark, "analysis_report"))
+
+
+def upsert_author_profiles(spark, base_dir):
+    """Merges raw_posts into the author table one arrival day at a time; returns the final table.
+
+    The batch keys (distinct arrival days) are a bounded handful of dates
+    brought to the driver; each batch is then a filtered scan.
+    """
+    from pyspark.sql import functions as F
+
+    from feedscope.plans.upsert import merge_batch
+    from feedscope.sources.raw import good_posts
+    lines = read_raw_posts(spark, base_dir).withColumn("_day", F.to_date("received_at"))
+    days = [r["_day"] for r in lines.select("_day").distinct().orderBy("_day").collect()]
+    work = fresh_work_dir(spark, "upsert_author_profiles")
+    current = None
+    table = None
+    for i, day in enumerate(days):
+        batch = lines.where(F.col("_day").eqNullSafe(F.lit(day))).drop("_day")
+        path = f"{work}/version={i:05d}"
+        table = merge_batch(spark, current, good_posts(batch), path)
+        current = path
+    if table is None:
+        from feedscope.plans.upsert import PROFILE_TABLE_COLUMNS, batch_snapshots
+        return batch_snapshots(good_posts(lines.drop("_day"))).select(*PROFILE_TABLE_COLUMNS)
+    return table

@@ -2,7 +2,8 @@
 
 CSV is written so that it reads back unchanged: fields are quoted with ``"``
 and embedded quotes doubled, leading and trailing spaces are kept, a NULL is an
-empty unquoted field while an empty string is ``""``.  Reading back uses the
+unquoted ``\\N`` while an empty string is ``""`` (so a field whose whole value
+is the two characters ``\\N`` reads back as NULL).  Reading back uses the
 same options, ``multiLine`` for quoted newlines, and a declared schema so
 64-bit ids keep every digit.
 """
@@ -21,8 +22,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 

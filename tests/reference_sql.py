@@ -11,11 +11,16 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("posts", "raw_posts", "token_lines", "lexicon", "modifiers")
-SQL_DIR = Path(__file__).resolve().parent.parent / "feedscope" / "operators"
+PACKAGE_DIR = Path(__file__).resolve().parent.parent / "feedscope"
+
+
+def sql_files() -> dict[str, Path]:
+    """Every reference SQL file of the package, by the query it states."""
+    return {p.stem: p for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return sql_files()[name].read_text()
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
