@@ -174,3 +174,32 @@ def upsert_author_profiles(spark, base_dir):
         from feedscope.plans.upsert import PROFILE_TABLE_COLUMNS, batch_snapshots
         return batch_snapshots(good_posts(lines.drop("_day"))).select(*PROFILE_TABLE_COLUMNS)
     return table
+
+
+# Graphs and similarity
+
+def repost_graph_pagerank(spark, base_dir):
+    from feedscope.operators import graphs
+    return graphs.repost_graph_pagerank(_p(spark, base_dir))
+
+
+def mention_graph_components(spark, base_dir):
+    from feedscope.operators import graphs
+    return graphs.mention_graph_components(_p(spark, base_dir))
+
+
+def near_duplicate_texts(spark, base_dir):
+    from feedscope.operators import similarity
+    return similarity.near_duplicate_texts(_p(spark, base_dir))
+
+
+# Learned models
+
+def learned_sentiment(spark, base_dir):
+    from feedscope.operators import models
+    return models.learned_sentiment(_p(spark, base_dir), *_lex(spark, base_dir))
+
+
+def post_topic_clusters(spark, base_dir):
+    from feedscope.operators import models
+    return models.post_topic_clusters(_p(spark, base_dir))
