@@ -29,46 +29,52 @@ def repost_edges(posts: DataFrame) -> DataFrame:
             .groupBy(src.alias("src"), dst.alias("dst")).agg(F.count("*").cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 100,
-             checkpoint_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
     """PageRank fixed point of a weighted directed graph; nodes without out-edges spread evenly.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``.  Returns
     ``user_id, score``; scores sum to 1.  Stops when the L1 change of a round is
     below ``tol`` or after ``max_iter`` rounds.
+
+    A round is one grouped aggregate: every node contributes a row carrying its
+    current rank (so nodes without in-edges keep a row), every edge a row
+    carrying its share of the source's rank.  The edge shares are persisted and
+    hash partitioned on ``src`` like the ranks, so the edge side is not shuffled
+    again; the new ranks are checkpointed every round, which cuts the lineage.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = _partitions(edges)
-    nodes = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-             .distinct().repartition(n_parts, "id").persist())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    nodes = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+             .join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
+             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     shares = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
               .repartition(n_parts, "src").persist())
-    sources = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    ranks = nodes.repartition(n_parts, "id").checkpoint()
+    n = ranks.count()
+    if n == 0:
+        shares.unpersist()
+        return ranks.select(F.col("id").alias("user_id"), F.lit(0.0).alias("score"))
+    ranks = ranks.select("id", "has_out", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for i in range(1, max_iter + 1):
-        contrib = (shares.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("share") * F.col("rank")).alias("c")))
-        dangling = (ranks.join(sources, "id", "left").where(F.col("has_out").isNull())
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")))
-        new = (nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
+    for _ in range(max_iter):
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
+        flow = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                .select(F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
+                        (F.col("share") * F.col("rank")).alias("c"), F.lit(0.0).alias("old")))
+        own = ranks.select("id", "has_out", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
+        new = (own.unionByName(flow).groupBy("id")
+               .agg(F.max("has_out").alias("has_out"), F.sum("c").alias("c"), F.sum("old").alias("prev"))
                .crossJoin(F.broadcast(dangling))
-               .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n))
-                       .alias("rank")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks.unpersist()
+               .select("id", "has_out",
+                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.col("d") / n)).alias("rank"), "prev")
+               .checkpoint())
+        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         ranks = new
         if delta is None or delta < tol:
             break
     shares.unpersist()
-    nodes.unpersist()
     return ranks.select(F.col("id").alias("user_id"), F.col("rank").alias("score"))
 
 
