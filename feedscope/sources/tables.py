@@ -37,3 +37,27 @@ def read_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_modifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "modifiers")
+
+
+def register_views(posts: DataFrame) -> dict[str, DataFrame]:
+    """Names the post tables so Spark SQL can query them.
+
+    ``posts`` (every row), ``authors`` (latest profile per account),
+    ``entities`` (one row per post with its entity arrays) and ``reposted``
+    (the embedded original of every post, NULL for non-reposts).  The view is
+    called ``authors`` rather than ``user``, which Spark SQL reads as the
+    session user when no such column exists.
+    """
+    from pyspark.sql import functions as F
+
+    from feedscope.operators.accounts import latest_profiles
+    from feedscope.operators.reposts import reposted_records
+    views = {
+        "posts": posts,
+        "authors": latest_profiles(posts),
+        "entities": posts.select(F.col("id").alias("post_id"), "entities.*"),
+        "reposted": reposted_records(posts),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
