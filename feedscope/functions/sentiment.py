@@ -1,4 +1,4 @@
-"""Lexicon polarity scoring, evaluated inside each row.
+"""Lexicon polarity scoring as a join of tokens against the lexicon.
 
 Scoring rule: drop non-ASCII characters, lower-case, and take the tokens
 matching ``[a-z]+('[a-z]+)?``.  Each token found in the lexicon is a hit worth
@@ -7,14 +7,21 @@ when either of the two preceding tokens is a negator, else 2.  ``polarity`` is
 ``score / (400 * hits)`` clamped to [-1, 1], and the label is the sign of the
 integer score, so it is exact on any engine and partitioning.
 
-The lexicon and modifier lists are folded into one row of two maps that is
-broadcast to every task; each post is then scored with higher-order functions
-in the JVM, with no shuffle of tokens.  The maps' size is checked first, since
-a broadcast must have a proven bound.
+Plan: every row's tokens are exploded next to their two predecessors and
+hash-joined with the broadcast lexicon (an inner join, so only hits survive)
+and the broadcast modifier list; all of it is generated code and the cost per
+token does not depend on the lexicon's size.  Hits are then summed per row key
+``(id, xxhash64(text), carried columns)``.  Rows that repeat the same key
+(re-delivered posts) have the same text and therefore the same hits, so each
+key also yields its multiplicity: ``hit rows / distinct hit positions``.
+Aggregate analyses count labels from these per-key sums alone, shuffling only
+hit rows; rows without a hit are neutral and come from a plain count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +29,17 @@ from feedscope.functions.text import ascii_only
 
 WORD_TOKEN = r"[a-z]+(?:'[a-z]+)?"
 
-# Largest lexicon plus modifier list that is broadcast to every task.
-MAX_SCORER_WORDS = 1_000_000
+# Largest lexicon and modifier list that is broadcast to every task.
+MAX_SCORER_WORDS = 5_000_000
+
+KEY = ["_pid", "_th"]
 
 
-def scorer(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """One row holding ``lex`` (word -> weight) and ``role`` (word -> negator/intensifier)."""
+def check_scorer_size(lexicon: DataFrame, modifiers: DataFrame) -> None:
+    """The broadcast sides must have a proven bound; raise when they exceed it."""
     n = lexicon.count() + modifiers.count()
     if n > MAX_SCORER_WORDS:
         raise ValueError(f"lexicon and modifiers hold {n} words, above {MAX_SCORER_WORDS}")
-    lex = lexicon.agg(F.map_from_entries(F.collect_list(F.struct("word", F.col("weight").cast("bigint"))))
-                      .alias("lex"))
-    role = modifiers.agg(F.map_from_entries(F.collect_list(F.struct("word", "role"))).alias("role"))
-    return F.broadcast(lex.crossJoin(role))
 
 
 def word_tokens(text: Column) -> Column:
@@ -43,34 +48,77 @@ def word_tokens(text: Column) -> Column:
     return F.coalesce(toks, F.array().cast("array<string>"))
 
 
-def _hit_scores(tokens: Column, lex: Column, role: Column) -> Column:
-    def is_role(i, name):
-        return F.coalesce(F.try_element_at(role, F.get(tokens, i)) == F.lit(name), F.lit(False))
+def label(score: Column) -> Column:
+    return (F.when(score < 0, F.lit("negative")).when(score > 0, F.lit("positive"))
+            .otherwise(F.lit("neutral")))
 
-    def score(t, i):
-        a = F.when((i >= 1) & is_role(i - 1, "intensifier"), F.lit(3)).otherwise(F.lit(2))
-        b = F.when(((i >= 1) & is_role(i - 1, "negator")) | ((i >= 2) & is_role(i - 2, "negator")),
-                   F.lit(-1)).otherwise(F.lit(2))
-        return F.try_element_at(lex, t) * a * b
 
-    return F.filter(F.transform(tokens, score), lambda s: s.isNotNull())
+def keyed(rows: DataFrame, text: str = "text", id_col: str = "id") -> DataFrame:
+    """Adds the row key columns ``_pid`` and ``_th`` (post id and a 64-bit hash of the text)."""
+    return rows.withColumn("_pid", F.col(id_col)).withColumn("_th", F.xxhash64(F.col(text)))
+
+
+def key_scores(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame, carry: Sequence[str] = (),
+               text: str = "text") -> DataFrame:
+    """Per key with at least one hit: ``hits`` and ``score`` of one row, and ``m``, its rows.
+
+    ``rows`` must already be ``keyed``; ``carry`` columns (functions of the row,
+    such as language or day) become part of the key.
+    """
+    check_scorer_size(lexicon, modifiers)
+    key = KEY + list(carry)
+    t = F.col("_t")
+    n = F.size(t)
+    none = F.lit(None).cast("string")
+    tokens = rows.select(*key, word_tokens(F.col(text)).alias("_t"))
+    spread = tokens.select(*key, F.posexplode(F.arrays_zip(
+        t.alias("tok"),
+        F.concat(F.array(none), F.slice(t, 1, F.greatest(n - 1, F.lit(0)))).alias("p1"),
+        F.concat(F.array(none, none), F.slice(t, 1, F.greatest(n - 2, F.lit(0)))).alias("p2"))).alias("pos", "z"))
+    lex = F.broadcast(lexicon.select(F.col("word").alias("tok"), F.col("weight").cast("bigint").alias("w")))
+    r1 = F.broadcast(modifiers.select(F.col("word").alias("p1"), F.col("role").alias("r1")))
+    r2 = F.broadcast(modifiers.select(F.col("word").alias("p2"), F.col("role").alias("r2")))
+    hits = (spread.select(*key, "pos", "z.tok", "z.p1", "z.p2")
+            .join(lex, "tok").join(r1, "p1", "left").join(r2, "p2", "left")
+            .select(*key, "pos", (F.col("w")
+                                  * F.when(F.col("r1") == "intensifier", F.lit(3)).otherwise(F.lit(2))
+                                  * F.when((F.col("r1") == "negator") | (F.col("r2") == "negator"), F.lit(-1))
+                                  .otherwise(F.lit(2))).alias("s")))
+    per_key = hits.groupBy(*key).agg(F.count("*").alias("_n"), F.count_distinct("pos").alias("hits"),
+                                     F.sum("s").alias("_sum"))
+    return per_key.select(*key, "hits", (F.col("_n") / F.col("hits")).cast("bigint").alias("m"),
+                          (F.col("_sum") * F.col("hits") / F.col("_n")).cast("bigint").alias("score"))
 
 
 def with_polarity(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", id_col: str = "id") -> DataFrame:
     """Adds ``hits``, ``score``, ``polarity`` and ``sentiment`` to every row."""
-    scored = posts.crossJoin(scorer(lexicon, modifiers)).withColumn(
-        "_hits", _hit_scores(word_tokens(F.col(text)), F.col("lex"), F.col("role")))
-    hits = F.size("_hits").cast("bigint")
-    score = F.aggregate("_hits", F.lit(0).cast("bigint"), lambda acc, s: acc + s)
-    out = (scored.withColumn("hits", hits).withColumn("score", score)
-           .withColumn("polarity", F.when(F.col("hits") == 0, F.lit(0.0)).otherwise(
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
-                                               F.col("score") / (F.lit(400.0) * F.col("hits"))))))
-           .withColumn("sentiment", label(F.col("score"))))
-    return out.drop("_hits", "lex", "role")
-
-
-def label(score: Column) -> Column:
-    return (F.when(score < 0, F.lit("negative")).when(score > 0, F.lit("positive"))
-            .otherwise(F.lit("neutral")))
+    rows = keyed(posts, text, id_col)
+    scores = key_scores(rows, lexicon, modifiers, text=text).drop("m")
+    out = (rows.join(scores, KEY, "left")
+           .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("bigint"))
+           .withColumn("score", F.coalesce("score", F.lit(0)).cast("bigint")))
+    return (out.withColumn("polarity", F.when(F.col("hits") == 0, F.lit(0.0)).otherwise(
+                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("score") / (F.lit(400.0) * F.col("hits"))))))
+            .withColumn("sentiment", label(F.col("score"))).drop(*KEY))
+
+
+def label_counts(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame, group: Sequence[str] = (),
+                 text: str = "text") -> DataFrame:
+    """Rows per label (``posts, negative, neutral, positive``) for each value of ``group``.
+
+    Negative and positive counts come from the per-key sums of hit rows;
+    neutral is the rest of the group's rows.
+    """
+    group = list(group)
+    rows = keyed(rows, text)
+    scores = key_scores(rows, lexicon, modifiers, carry=group, text=text)
+    signed = scores.groupBy(*group).agg(
+        F.sum(F.when(F.col("score") < 0, F.col("m")).otherwise(F.lit(0))).alias("negative"),
+        F.sum(F.when(F.col("score") > 0, F.col("m")).otherwise(F.lit(0))).alias("positive"))
+    totals = rows.groupBy(*group).agg(F.count("*").alias("posts"))
+    joined = totals.join(signed, group, "left") if group else totals.crossJoin(signed)
+    neg = F.coalesce("negative", F.lit(0)).cast("bigint")
+    pos = F.coalesce("positive", F.lit(0)).cast("bigint")
+    return joined.select(*group, "posts", neg.alias("negative"), (F.col("posts") - neg - pos).alias("neutral"),
+                         pos.alias("positive"))

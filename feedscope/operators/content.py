@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.common import count_matches, top_k
-from feedscope.functions.text import TRACKED_TERMS, ascii_only, link_host, matched_terms
+from feedscope.functions.text import TRACKED_TERMS, ascii_only, link_host, with_matched_terms
 
 # Keywords counted by the keyword analyses, matched as case-sensitive substrings.
 KEYWORDS = ["covid", "pandemic", "masks", "lockdown", "stayhome"]
@@ -85,5 +85,4 @@ def clean_text(posts: DataFrame) -> DataFrame:
 
 def track_filter(posts: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:
     """Posts whose text matches any tracked term by whole words, with the matching terms."""
-    return (posts.select("id", "text", matched_terms(F.col("text"), terms).alias("matched"))
-            .where(F.size("matched") > 0))
+    return with_matched_terms(posts.select("id", "text"), terms).where(F.size("matched") > 0)

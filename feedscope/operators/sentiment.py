@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.sentiment import with_polarity
+from feedscope.functions.sentiment import label_counts, with_polarity
 from feedscope.functions.time import event_time, utc_date
 from feedscope.operators.content import KEYWORDS
 
@@ -26,52 +26,48 @@ def post_polarity(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) ->
         "id", "hits", "score", "polarity", "sentiment")
 
 
-def _label_counts(scored: DataFrame, *group: str) -> list[Column]:
-    return [F.count_if(F.col("sentiment") == F.lit(s)).alias(s) for s in ("negative", "neutral", "positive")]
-
-
 def sentiment_shares(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Share of each label among posts mentioning covid or coronavirus; always three rows."""
-    sel = posts.where(F.coalesce(mentions_covid(F.col("text")), F.lit(False))).select("text")
-    scored = with_polarity(sel, lexicon, modifiers)
-    totals = scored.agg(F.count("*").alias("total"), *_label_counts(scored))
+    sel = posts.where(F.coalesce(mentions_covid(F.col("text")), F.lit(False))).select("id", "text")
+    counts = label_counts(sel, lexicon, modifiers)
     rows = F.explode(F.array(*[F.struct(F.lit(s).alias("sentiment"), F.col(s).alias("n")) for s in LABELS]))
-    return totals.select("total", rows.alias("r")).select(
-        "r.sentiment", "r.n",
-        F.when(F.col("total") > 0, F.col("r.n") * 100.0 / F.col("total")).alias("pct"))
+    return counts.select("posts", rows.alias("r")).select(
+        "r.sentiment", "r.n", F.when(F.col("posts") > 0, F.col("r.n") * 100.0 / F.col("posts")).alias("pct"))
 
 
 def sentiment_by_language(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Negative, neutral and positive rows per post language."""
-    scored = with_polarity(posts.where(F.col("lang").isNotNull()).select("lang", "text"), lexicon, modifiers)
-    return scored.groupBy("lang").agg(F.count("*").alias("posts"), *_label_counts(scored))
+    sel = posts.where(F.col("lang").isNotNull()).select("id", "lang", "text")
+    return label_counts(sel, lexicon, modifiers, group=["lang"])
 
 
 def sentiment_per_day(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Daily label counts among dated posts mentioning covid or coronavirus."""
-    sel = (posts.select(utc_date(event_time("created_at")).alias("day"), "text")
+    sel = (posts.select("id", utc_date(event_time("created_at")).alias("day"), "text")
            .where(F.col("day").isNotNull() & F.coalesce(mentions_covid(F.col("text")), F.lit(False))))
-    scored = with_polarity(sel, lexicon, modifiers)
-    return scored.groupBy("day").agg(F.count("*").alias("posts"), *_label_counts(scored))
+    return label_counts(sel, lexicon, modifiers, group=["day"])
 
 
 def keyword_sentiment_shares(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                              keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """For each keyword and label: matching rows with that label and their share; 15 rows always.
 
-    Every row is scored once and all keyword/label counts come from one global aggregate.
+    The keyword tests are functions of the text, so they ride along as part of
+    the row key and every row is scored once for all keywords.
     """
-    sel = posts.select("text").where(F.col("text").isNotNull())
-    scored = with_polarity(sel, lexicon, modifiers)
+    flags = [F.coalesce(F.col("text").contains(k), F.lit(False)).alias(f"k{i}") for i, k in enumerate(keywords)]
+    sel = posts.select("id", "text", *flags)
+    per_flags = label_counts(sel, lexicon, modifiers, group=[f"k{i}" for i in range(len(keywords))])
     aggs = []
-    for i, k in enumerate(keywords):
-        hit = F.col("text").contains(k)
-        aggs.append(F.count_if(hit).alias(f"t{i}"))
+    for i in range(len(keywords)):
+        on = F.col(f"k{i}")
+        aggs.append(F.sum(F.when(on, F.col("posts")).otherwise(F.lit(0))).alias(f"t{i}"))
         for s in LABELS:
-            aggs.append(F.count_if(hit & (F.col("sentiment") == F.lit(s))).alias(f"c{i}_{s}"))
-    counts = scored.agg(*aggs)
+            aggs.append(F.sum(F.when(on, F.col(s)).otherwise(F.lit(0))).alias(f"c{i}_{s}"))
+    counts = per_flags.agg(*aggs)
     rows = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("keyword"), F.lit(s).alias("sentiment"), F.col(f"c{i}_{s}").alias("n"),
+        F.struct(F.lit(k).alias("keyword"), F.lit(s).alias("sentiment"),
+                 F.coalesce(F.col(f"c{i}_{s}"), F.lit(0)).cast("bigint").alias("n"),
                  F.when(F.col(f"t{i}") > 0, F.col(f"c{i}_{s}") * 100.0 / F.col(f"t{i}")).alias("pct"))
         for i, k in enumerate(keywords) for s in LABELS]))
     return counts.select(rows.alias("r")).select("r.*")

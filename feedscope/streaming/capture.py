@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.text import TRACKED_TERMS, matched_terms
+from feedscope.functions.text import TRACKED_TERMS, with_matched_terms
 from feedscope.session import ship_library
 from feedscope.sources.raw import classify, json_string_literal
 from feedscope.streaming.sinks import batch_folder, write_batch
@@ -37,9 +37,7 @@ def capture_batch(root: str, terms: Sequence[str] = TRACKED_TERMS):
             c.select("value").write.mode("overwrite").text(batch_folder(f"{root}/raw", batch_id))
             (c.select(json_string_literal(F.col("value")).alias("value"))
              .write.mode("overwrite").text(batch_folder(f"{root}/encoded", batch_id)))
-            kept = (c.where(F.col("good"))
-                    .select("value", "received_at", "post.*")
-                    .withColumn("matched", matched_terms(F.col("text"), terms))
+            kept = (with_matched_terms(c.where(F.col("good")).select("value", "received_at", "post.*"), terms)
                     .where(F.size("matched") > 0))
             write_batch(kept, f"{root}/posts", batch_id)
             write_batch(c.where(~F.col("good")).select("value", "received_at", "reason"),
