@@ -203,3 +203,8 @@ def learned_sentiment(spark, base_dir):
 def post_topic_clusters(spark, base_dir):
     from feedscope.operators import models
     return models.post_topic_clusters(_p(spark, base_dir))
+
+
+def hashtag_sentiment(spark, base_dir):
+    """Label counts per hashtag with the lexicon scorer."""
+    return sentiment.hashtag_sentiment(_p(spark, base_dir), *_lex(spark, base_dir))

@@ -71,3 +71,15 @@ def keyword_sentiment_shares(posts: DataFrame, lexicon: DataFrame, modifiers: Da
                  F.when(F.col(f"t{i}") > 0, F.col(f"c{i}_{s}") * 100.0 / F.col(f"t{i}")).alias("pct"))
         for i, k in enumerate(keywords) for s in LABELS]))
     return counts.select(rows.alias("r")).select("r.*")
+
+
+def hashtag_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Negative, neutral and positive posts per lower-cased hashtag.
+
+    A post counts once for each distinct hashtag it carries; its label comes
+    from its whole text.
+    """
+    tags = F.array_distinct(F.filter(F.transform(F.col("entities.hashtags"), lambda h: F.lower(h["text"])),
+                                     lambda t: t.isNotNull()))
+    rows = posts.select("id", "text", F.explode(tags).alias("hashtag"))
+    return label_counts(rows, lexicon, modifiers, group=["hashtag"])
