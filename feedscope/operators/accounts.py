@@ -18,18 +18,20 @@ PROFILE_FIELDS = ["name", "screen_name", "location", "verified", "followers_coun
                   "friends_count", "created_at", "geo_enabled", "profile_use_background_image"]
 
 
-def latest_profiles(posts: DataFrame) -> DataFrame:
-    """One row per author: ``user_id`` plus every field of the latest snapshot.
+def latest_profiles(posts: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per author: ``user_id`` plus the latest snapshot's ``fields`` (default: all).
 
-    The account's ``created_at`` is named ``account_created_at``.
+    Only the requested fields travel through the aggregate, so a query that
+    needs three profile fields reads and shuffles three.  The account's
+    ``created_at`` is named ``account_created_at``.
     """
+    fields = list(fields or PROFILE_FIELDS)
+    snapshot = F.struct(*[F.col(f"user.{f}").alias(f) for f in fields])
     latest = (posts.where(F.col("user.id").isNotNull())
               .groupBy(F.col("user.id").alias("user_id"))
-              .agg(F.max_by(F.col("user"),
-                            F.struct(F.col("id"), F.col("user.followers_count"))).alias("u")))
-    fields = [F.col(f"u.{f}").alias("account_created_at" if f == "created_at" else f)
-              for f in PROFILE_FIELDS]
-    return latest.select("user_id", *fields)
+              .agg(F.max_by(snapshot, F.struct(F.col("id"), F.col("user.followers_count"))).alias("u")))
+    return latest.select("user_id", *[F.col(f"u.{f}").alias("account_created_at" if f == "created_at" else f)
+                                      for f in fields])
 
 
 def author_profiles(posts: DataFrame) -> DataFrame:
@@ -39,34 +41,36 @@ def author_profiles(posts: DataFrame) -> DataFrame:
 
 def top_verified_authors(posts: DataFrame, k: int = 20) -> DataFrame:
     """Verified authors with a name, by followers (latest snapshot), top ``k``."""
-    a = latest_profiles(posts).where(F.col("verified") & F.col("name").isNotNull())
+    a = latest_profiles(posts, ["name", "verified", "followers_count"]).where(
+        F.col("verified") & F.col("name").isNotNull())
     return top_k(a.select("user_id", "name", "followers_count"), k,
                  [F.desc_nulls_last("followers_count"), F.asc("user_id")])
 
 
 def top_authors_by_friends(posts: DataFrame, k: int = 20) -> DataFrame:
     """Authors following the most accounts, top ``k``."""
-    a = latest_profiles(posts).select("user_id", "name", "friends_count")
+    a = latest_profiles(posts, ["name", "friends_count"])
     return top_k(a, k, [F.desc_nulls_last("friends_count"), F.asc("user_id")])
 
 
 def top_located_authors(posts: DataFrame, k: int = 10) -> DataFrame:
     """Authors with a stated location, by followers over all locations, top ``k``."""
-    a = (latest_profiles(posts).where(F.col("location").isNotNull())
-         .select("user_id", "screen_name", "location", "followers_count"))
+    a = (latest_profiles(posts, ["screen_name", "location", "followers_count"])
+         .where(F.col("location").isNotNull()))
     return top_k(a, k, [F.desc_nulls_last("followers_count"), F.asc("user_id")])
 
 
 def top_authors_per_location(posts: DataFrame, k: int = 10) -> DataFrame:
     """For each stated location, its ``k`` authors with the most followers."""
-    a = (latest_profiles(posts).where(F.col("location").isNotNull())
+    a = (latest_profiles(posts, ["screen_name", "location", "followers_count"])
+         .where(F.col("location").isNotNull())
          .select("location", "user_id", "screen_name", "followers_count"))
     return rank_within(a, ["location"], [F.desc_nulls_last("followers_count"), F.asc("user_id")], k)
 
 
 def follower_band_counts(posts: DataFrame) -> DataFrame:
     """Authors per follower band (number of decimal digits) and how many are verified."""
-    a = latest_profiles(posts)
+    a = latest_profiles(posts, ["verified", "followers_count"])
     fc = F.col("followers_count")
     band = (F.when(fc.isNull(), F.lit(None))
             .when(fc <= 0, F.lit(0))
@@ -79,7 +83,7 @@ def follower_band_counts(posts: DataFrame) -> DataFrame:
 def approx_follower_quantiles(posts: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
                               accuracy: int = 10000) -> DataFrame:
     """Approximate follower-count quantiles over authors (rank error about 1/accuracy)."""
-    a = latest_profiles(posts).where(F.col("followers_count").isNotNull())
+    a = latest_profiles(posts, ["followers_count"]).where(F.col("followers_count").isNotNull())
     est = a.agg(F.percentile_approx("followers_count", list(qs), accuracy).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("f"))
     return (est.select(F.explode(pairs).alias("p"))
@@ -87,7 +91,7 @@ def approx_follower_quantiles(posts: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
 
 
 def _union_distinct_flag_counts(posts: DataFrame, flag: str) -> DataFrame:
-    left = (latest_profiles(posts).where(F.col(flag).isNotNull())
+    left = (latest_profiles(posts, [flag]).where(F.col(flag).isNotNull())
             .groupBy(F.col(flag).alias("flag")).count())
     right = (posts.where(F.col(f"retweeted_status.user.{flag}").isNotNull())
              .groupBy(F.col(f"retweeted_status.user.{flag}").alias("flag")).count())
@@ -104,7 +108,7 @@ def flag_counts(posts: DataFrame, flag: str, union_distinct: bool = True) -> Dat
     if union_distinct:
         both = _union_distinct_flag_counts(posts, flag)
     else:
-        left = (latest_profiles(posts).where(F.col(flag).isNotNull())
+        left = (latest_profiles(posts, [flag]).where(F.col(flag).isNotNull())
                 .groupBy(F.col(flag).alias("flag")).count())
         right = (posts.where(F.col(f"retweeted_status.user.{flag}").isNotNull())
                  .groupBy(F.col(f"retweeted_status.user.{flag}").alias("flag")).count())
