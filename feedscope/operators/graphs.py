@@ -12,7 +12,7 @@ what decides convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.session import ensure_checkpoint_dir
@@ -22,6 +22,28 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salt_edges(edges: DataFrame, hub_degree: int, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Adds a ``salt`` to every edge and returns ``(edges, hubs)``.
+
+    A source with more than ``hub_degree`` out-edges is a hub: its edges get a
+    salt from a hash of the destination, so they spread over ``salts`` slices
+    instead of sitting in one task; every other edge has salt 0.  ``hubs`` lists
+    the hub ids (one row each) for replicating their values across the slices.
+    """
+    degree = edges.groupBy("src").agg(F.count("*").alias("deg"))
+    hubs = degree.where(F.col("deg") > hub_degree).select(F.col("src").alias("id"), F.lit(True).alias("hub"))
+    salted = (edges.join(hubs.withColumnRenamed("id", "src"), "src", "left")
+              .withColumn("salt", F.when(F.col("hub"), F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int"))
+                          .otherwise(F.lit(0)))
+              .drop("hub"))
+    return salted, hubs
+
+
+def _slices(salts: int) -> Column:
+    """Salt values for a node's rows: all slices for a hub, slice 0 otherwise."""
+    return F.explode(F.when(F.col("hub"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+
+
 def repost_edges(posts: DataFrame) -> DataFrame:
     """Weighted directed edges reposter -> original author (rows per pair), self-loops excluded."""
     src, dst = F.col("user.id"), F.col("retweeted_status.user.id")
@@ -29,7 +51,8 @@ def repost_edges(posts: DataFrame) -> DataFrame:
             .groupBy(src.alias("src"), dst.alias("dst")).agg(F.count("*").cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200,
+             hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
     """PageRank fixed point of a weighted directed graph; nodes without out-edges spread evenly.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``.  Returns
@@ -39,35 +62,44 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     A round is one grouped aggregate: every node contributes a row carrying its
     current rank (so nodes without in-edges keep a row), every edge a row
     carrying its share of the source's rank.  The edge shares are persisted and
-    hash partitioned on ``src`` like the ranks, so the edge side is not shuffled
-    again; the new ranks are checkpointed every round, which cuts the lineage.
+    hash partitioned on ``(src, salt)``, so the edge side is not shuffled again;
+    a hub source's edges are salted over several slices and its rank row is
+    replicated to each.  The new ranks are checkpointed every round, which cuts
+    the lineage.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = _partitions(edges)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    salted, hubs = _salt_edges(edges, hub_degree, salts)
     nodes = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
              .join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
-             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    shares = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-              .repartition(n_parts, "src").persist())
+             .join(hubs, "id", "left")
+             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                     F.coalesce("hub", F.lit(False)).alias("hub")))
+    shares = (salted.join(out_w, "src").select("src", "salt", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+              .repartition(n_parts, "src", "salt").persist())
     ranks = nodes.repartition(n_parts, "id").checkpoint()
     n = ranks.count()
     if n == 0:
         shares.unpersist()
         return ranks.select(F.col("id").alias("user_id"), F.lit(0.0).alias("score"))
-    ranks = ranks.select("id", "has_out", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
+    ranks = ranks.select("id", "has_out", "hub", F.lit(1.0 / n).alias("rank"),
+                         F.lit(None).cast("double").alias("prev"))
     base = (1.0 - damping) / n
     for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        flow = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        source_ranks = ranks.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "rank")
+        flow = (shares.join(source_ranks, ["src", "salt"])
                 .select(F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
+                        F.lit(None).cast("boolean").alias("hub"),
                         (F.col("share") * F.col("rank")).alias("c"), F.lit(0.0).alias("old")))
-        own = ranks.select("id", "has_out", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
+        own = ranks.select("id", "has_out", "hub", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
         new = (own.unionByName(flow).groupBy("id")
-               .agg(F.max("has_out").alias("has_out"), F.sum("c").alias("c"), F.sum("old").alias("prev"))
+               .agg(F.max("has_out").alias("has_out"), F.max("hub").alias("hub"), F.sum("c").alias("c"),
+                    F.sum("old").alias("prev"))
                .crossJoin(F.broadcast(dangling))
-               .select("id", "has_out",
+               .select("id", "has_out", "hub",
                        (F.lit(base) + F.lit(damping) * (F.col("c") + F.col("d") / n)).alias("rank"), "prev")
                .checkpoint())
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
@@ -96,26 +128,32 @@ def mention_graph(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200,
-                         checkpoint_every: int = 2) -> DataFrame:
+                         checkpoint_every: int = 2, hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation with pointer jumping.
 
     Each round a node takes the smallest label among itself and its neighbours,
     then the label of its label (which halves chain lengths).  Labels only
     decrease and stay inside the component, so the fixed point labels every node
     with its component's smallest id.  ``edges`` must hold both directions.
+    Adjacency lists of hub nodes are salted over several slices, as in
+    ``pagerank``; the label-of-label join is a plain shuffled join, which
+    adaptive execution splits when one label covers a large component.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = _partitions(nodes)
-    adj = edges.repartition(n_parts, "src").persist()
-    labels = nodes.select("id", F.col("id").alias("label")).repartition(n_parts, "id").checkpoint()
+    salted, hubs = _salt_edges(edges, hub_degree, salts)
+    adj = salted.repartition(n_parts, "src", "salt").persist()
+    hub_flags = nodes.join(hubs, "id", "left").select("id", F.coalesce("hub", F.lit(False)).alias("hub"))
+    labels = hub_flags.select("id", F.col("id").alias("label"), "hub").repartition(n_parts, "id").checkpoint()
     for i in range(1, max_iter + 1):
-        nbr = (adj.join(labels.withColumnRenamed("id", "src"), "src")
+        source_labels = labels.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "label")
+        nbr = (adj.join(source_labels, ["src", "salt"])
                .groupBy("dst").agg(F.min("label").alias("nl")))
         step = (labels.join(nbr.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("id", "hub", F.least("label", F.coalesce("nl", "label")).alias("label")))
         jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
-                .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")))
+                .select("id", "hub", F.least("label", F.coalesce("ll", "label")).alias("label")))
         jump = jump.checkpoint() if i % checkpoint_every == 0 else jump.persist()
         changed = (jump.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).count())

@@ -89,20 +89,16 @@ def analysis_report(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, m
                     out_dir: str) -> DataFrame:
     """Runs the seventeen analyses over one load of posts and writes each as CSV with a header.
 
-    The posts are persisted once (only the columns the analyses read) so the
-    input is scanned a single time for the whole report.  Returns one row per
-    analysis: its name, output folder and the number of rows read back.
+    All analyses share one DataFrame of posts but are not cached: each scan
+    reads only the few (nested) columns its analysis needs, which on a large
+    capture costs less than caching every column of every post.  Returns one
+    row per analysis: its name, output folder and the number of rows read back.
     """
-    needed = posts.select("id", "created_at", "text", "lang", "source", "user", "geo", "place",
-                          "entities", "retweeted_status").persist()
-    try:
-        index = []
-        for name, df in seventeen_analyses(needed, lexicon, modifiers).items():
-            path = f"{out_dir}/{name}"
-            write_csv(df, path)
-            index.append((name, path))
-    finally:
-        needed.unpersist()
+    index = []
+    for name, df in seventeen_analyses(posts, lexicon, modifiers).items():
+        path = f"{out_dir}/{name}"
+        write_csv(df, path)
+        index.append((name, path))
     parts = [spark.read.options(header="true", multiLine="true", escape='"').csv(p)
              .agg(F.count("*").alias("rows")).select(F.lit(n).alias("analysis"), F.lit(p).alias("path"), "rows")
              for n, p in index]

@@ -116,3 +116,14 @@ def test_near_duplicates_recall_on_capture(spark, small_dir):
     texts = [r.text for r in posts.select("text").where("text IS NOT NULL").distinct().collect()]
     for (a, b), s in got.items():
         assert abs(jaccard(a, b) - s) < 1e-12 and a < b and a in texts
+
+
+def test_salting_hubs_changes_nothing(spark, small_dir):
+    posts = read_posts(spark, small_dir)
+    plain = dict(graphs.repost_graph_pagerank(posts, tol=0.0, max_iter=8).collect())
+    salted = dict(graphs.repost_graph_pagerank(posts, tol=0.0, max_iter=8, hub_degree=2, salts=4).collect())
+    assert set(plain) == set(salted)
+    assert max(abs(plain[k] - salted[k]) for k in plain) < 1e-12
+    comps = {tuple(r) for r in graphs.mention_graph_components(posts).collect()}
+    salted_comps = {tuple(r) for r in graphs.mention_graph_components(posts, hub_degree=1, salts=4).collect()}
+    assert comps == salted_comps
