@@ -40,3 +40,15 @@ def count_matches(df: DataFrame, subject: Column, patterns: Sequence[tuple[str,
         F.struct(F.lit(label).alias(label_col), F.col(f"c{i}").alias(count_col))
         for i, (label, _) in enumerate(patterns)]))
     return counts.select(stacked.alias("r")).select("r.*")
+
+
+def with_share(df: DataFrame, measure: str, out: str = "pct") -> DataFrame:
+    """Adds each row's percent of the column total of ``measure``.
+
+    Meant for small results (a top-k, a handful of labels): the total is one
+    aggregate row joined to every row; an all-zero or empty total gives NULL.
+    """
+    total = df.agg(F.sum(measure).alias("_total"))
+    return (df.crossJoin(F.broadcast(total))
+            .withColumn(out, F.when(F.col("_total") != 0, F.col(measure) * 100.0 / F.col("_total")))
+            .drop("_total"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.common import count_matches, top_k
+from feedscope.functions.common import count_matches, top_k, with_share
 from feedscope.functions.time import event_time, utc_date, utc_hour
 
 # Client families and the case-sensitive substring of ``source`` that marks each.
@@ -39,15 +39,8 @@ def top_languages(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def language_shares(posts: DataFrame, k: int = 10) -> DataFrame:
-    """The top ``k`` languages with each one's percent of those ``k`` rows.
-
-    The top-k is tiny, so the total is taken with a window over the single
-    partition the limit already produced.
-    """
-    top = top_languages(posts, k)
-    from pyspark.sql import Window
-    total = F.sum("n").over(Window.partitionBy())
-    return top.select("lang", "n", (F.col("n") * 100.0 / total).alias("pct"))
+    """The top ``k`` languages with each one's percent of those ``k`` rows (pie-chart labels)."""
+    return with_share(top_languages(posts, k), "n")
 
 
 def country_language_counts(posts: DataFrame) -> DataFrame:
