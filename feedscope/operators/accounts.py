@@ -101,8 +101,8 @@ def _union_distinct_flag_counts(posts: DataFrame, flag: str) -> DataFrame:
 def flag_counts(posts: DataFrame, flag: str, union_distinct: bool = True) -> DataFrame:
     """Authors per value of a profile flag plus one per repost of an original by an author with it.
 
-    The two sides' ``(count, flag)`` pairs are combined with a distinct union, as
-    the original analysis did, so equal counts for one flag collapse; pass
+    The two sides' ``(count, flag)`` pairs are combined with a distinct union
+    (the report's established definition), so equal counts for one flag collapse; pass
     ``union_distinct=False`` to add both sides in full.
     """
     if union_distinct:

@@ -53,8 +53,9 @@ def country_language_counts(posts: DataFrame) -> DataFrame:
 def posts_by_account_creation(posts: DataFrame, k: int = 30) -> DataFrame:
     """Posts per author account-creation time, labelled by its first ten characters.
 
-    This is what the original per-day chart actually grouped by: the author's
-    full creation time, so two groups can share a label.
+    The report's established "posts per day" chart groups by the author's full
+    creation time, so two groups can share a label; ``posts_per_day`` counts by
+    the post's own date.
     """
     counts = (posts.where(F.col("created_at").isNotNull())
               .groupBy(F.col("user.created_at").alias("account_created_at"))

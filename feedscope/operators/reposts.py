@@ -24,8 +24,8 @@ def reposted_records(posts: DataFrame) -> DataFrame:
 def top_influencers(posts: DataFrame, k: int = 20) -> DataFrame:
     """Original authors by the summed running repost total of every captured repost.
 
-    An original reposted many times is added once per captured repost, as the
-    original analysis did; see ``top_influencers_by_original`` for the count
+    An original reposted many times is added once per captured repost (the
+    report's established definition); see ``top_influencers_by_original`` for the count
     that takes each original once.
     """
     sn = F.col(f"{RS}.user.screen_name")

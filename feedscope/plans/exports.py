@@ -63,7 +63,7 @@ def token_file_word_count(spark: SparkSession, lines: DataFrame, out_dir: str) -
 
 
 def seventeen_analyses(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> dict[str, DataFrame]:
-    """The seventeen fixed analyses of the original report, by their report names."""
+    """The seventeen fixed analyses of the standard report, by their report names."""
     return {
         "geotagged_posts": geo.geotagged_posts(posts),
         "top_verified_authors": accounts.top_verified_authors(posts),
