@@ -151,29 +151,9 @@ def analysis_report(spark, base_dir):
 
 
 def upsert_author_profiles(spark, base_dir):
-    """Merges raw_posts into the author table one arrival day at a time; returns the final table.
-
-    The batch keys (distinct arrival days) are a bounded handful of dates
-    brought to the driver; each batch is then a filtered scan.
-    """
-    from pyspark.sql import functions as F
-
-    from feedscope.plans.upsert import merge_batch
-    from feedscope.sources.raw import good_posts
-    lines = read_raw_posts(spark, base_dir).withColumn("_day", F.to_date("received_at"))
-    days = [r["_day"] for r in lines.select("_day").distinct().orderBy("_day").collect()]
-    work = fresh_work_dir(spark, "upsert_author_profiles")
-    current = None
-    table = None
-    for i, day in enumerate(days):
-        batch = lines.where(F.col("_day").eqNullSafe(F.lit(day))).drop("_day")
-        path = f"{work}/version={i:05d}"
-        table = merge_batch(spark, current, good_posts(batch), path)
-        current = path
-    if table is None:
-        from feedscope.plans.upsert import PROFILE_TABLE_COLUMNS, batch_snapshots
-        return batch_snapshots(good_posts(lines.drop("_day"))).select(*PROFILE_TABLE_COLUMNS)
-    return table
+    """Merges raw_posts into the author table one arrival day at a time; returns the final table."""
+    from feedscope.plans.upsert import upsert_feed_by_day
+    return upsert_feed_by_day(spark, read_raw_posts(spark, base_dir), fresh_work_dir(spark, "upsert_author_profiles"))
 
 
 # Graphs and similarity

@@ -6,6 +6,10 @@ highest follower count.  That choice is associative and idempotent, so any
 split of the feed into batches - and any batch merged twice - ends in the
 table a single pass over all posts would give.  Every merge writes a new
 version folder; the previous version stays readable until the caller drops it.
+
+``upsert_feed_by_day`` runs the merges over a feed of raw lines: the lines are
+parsed once into candidate rows staged by arrival day, and each merge reads
+only its own day's partition.
 """
 
 from __future__ import annotations
@@ -16,12 +20,13 @@ from pyspark.sql import functions as F
 PROFILE_TABLE_COLUMNS = ["user_id", "name", "screen_name", "followers_count", "snapshot_post_id"]
 
 
-def batch_snapshots(posts: DataFrame) -> DataFrame:
-    """Candidate author rows of one batch of parsed posts."""
+def batch_snapshots(posts: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Candidate author rows of one batch of parsed posts (plus any ``extra`` columns)."""
     return posts.where(F.col("user.id").isNotNull()).select(
         F.col("user.id").alias("user_id"), F.col("user.name").alias("name"),
         F.col("user.screen_name").alias("screen_name"),
-        F.col("user.followers_count").alias("followers_count"), F.col("id").alias("snapshot_post_id"))
+        F.col("user.followers_count").alias("followers_count"), F.col("id").alias("snapshot_post_id"),
+        *(extra or []))
 
 
 def choose_latest(rows: DataFrame) -> DataFrame:
@@ -34,9 +39,38 @@ def choose_latest(rows: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, current_path: str | None, batch_posts: DataFrame,
                 new_path: str) -> DataFrame:
-    """Merges one batch into the table at ``current_path`` and writes the result to ``new_path``."""
-    incoming = batch_snapshots(batch_posts)
+    """Merges one batch of parsed posts into the table at ``current_path``, writing ``new_path``."""
+    return merge_snapshots(spark, current_path, batch_snapshots(batch_posts), new_path)
+
+
+def merge_snapshots(spark: SparkSession, current_path: str | None, incoming: DataFrame,
+                    new_path: str) -> DataFrame:
+    """Merges candidate author rows (``PROFILE_TABLE_COLUMNS``) into the table, writing ``new_path``."""
+    incoming = incoming.select(*PROFILE_TABLE_COLUMNS)
     rows = incoming if current_path is None else (
         spark.read.parquet(current_path).select(*PROFILE_TABLE_COLUMNS).unionByName(incoming))
     choose_latest(rows).write.mode("overwrite").parquet(new_path)
     return spark.read.parquet(new_path)
+
+
+def upsert_feed_by_day(spark: SparkSession, lines: DataFrame, work_dir: str) -> DataFrame:
+    """Merges raw feed lines into the author table one arrival day at a time; returns the final table.
+
+    The arrival days are a bounded list (one per day of capture) brought to the
+    driver to drive the merges.
+    """
+    from feedscope.sources.raw import good_posts
+    staged_path = f"{work_dir}/staged"
+    posts = good_posts(lines)
+    (batch_snapshots(posts.withColumn("_day", F.to_date("received_at")), extra=["_day"])
+     .withColumnRenamed("_day", "arrival_day")
+     .write.mode("overwrite").partitionBy("arrival_day").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    days = [r.arrival_day for r in staged.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+    current = None
+    table = staged.select(*PROFILE_TABLE_COLUMNS)
+    for i, day in enumerate(days):
+        path = f"{work_dir}/version={i:05d}"
+        table = merge_snapshots(spark, current, staged.where(F.col("arrival_day") == F.lit(day)), path)
+        current = path
+    return table
