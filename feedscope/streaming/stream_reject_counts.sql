@@ -6,6 +6,6 @@ WITH classified AS (
                    OR try_cast(json_extract(value, '$.id') AS BIGINT) IS NULL THEN 'no_id'
          END AS reason
   FROM raw_posts)
-SELECT date_trunc('hour', received_at) AS window_start,
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start,
        count(*) FILTER (WHERE reason IS NULL) AS good, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM classified GROUP BY 1
