@@ -27,88 +27,316 @@ def _lex(spark: SparkSession, base_dir: str):
 
 
 # Accounts
-def author_profiles(spark, base_dir): return accounts.author_profiles(_p(spark, base_dir))
-def top_verified_authors(spark, base_dir): return accounts.top_verified_authors(_p(spark, base_dir))
-def top_authors_by_friends(spark, base_dir): return accounts.top_authors_by_friends(_p(spark, base_dir))
-def top_located_authors(spark, base_dir): return accounts.top_located_authors(_p(spark, base_dir))
-def top_authors_per_location(spark, base_dir): return accounts.top_authors_per_location(_p(spark, base_dir))
-def follower_band_counts(spark, base_dir): return accounts.follower_band_counts(_p(spark, base_dir))
-def approx_follower_quantiles(spark, base_dir): return accounts.approx_follower_quantiles(_p(spark, base_dir))
-def background_image_counts(spark, base_dir): return accounts.background_image_counts(_p(spark, base_dir))
-def geo_enabled_counts(spark, base_dir): return accounts.geo_enabled_counts(_p(spark, base_dir))
-def distinct_account_flags(spark, base_dir): return accounts.distinct_account_flags(_p(spark, base_dir))
-def author_activity_summary(spark, base_dir): return accounts.author_activity_summary(_p(spark, base_dir))
+def author_profiles(spark, base_dir):
+    """The author profile table: one latest snapshot per posting account."""
+    return accounts.author_profiles(_p(spark, base_dir))
+
+
+def top_verified_authors(spark, base_dir):
+    """Verified authors with a name, by followers (latest snapshot), top 20."""
+    return accounts.top_verified_authors(_p(spark, base_dir))
+
+
+def top_authors_by_friends(spark, base_dir):
+    """Authors following the most accounts, top 20."""
+    return accounts.top_authors_by_friends(_p(spark, base_dir))
+
+
+def top_located_authors(spark, base_dir):
+    """Authors with a stated location, by followers over all locations, top 10."""
+    return accounts.top_located_authors(_p(spark, base_dir))
+
+
+def top_authors_per_location(spark, base_dir):
+    """For each stated location, its 10 authors with the most followers."""
+    return accounts.top_authors_per_location(_p(spark, base_dir))
+
+
+def follower_band_counts(spark, base_dir):
+    """Authors per follower band (number of decimal digits) and how many are verified."""
+    return accounts.follower_band_counts(_p(spark, base_dir))
+
+
+def approx_follower_quantiles(spark, base_dir):
+    """Approximate follower-count quantiles over authors (rank error about 1/accuracy)."""
+    return accounts.approx_follower_quantiles(_p(spark, base_dir))
+
+
+def background_image_counts(spark, base_dir):
+    """Background image counts."""
+    return accounts.background_image_counts(_p(spark, base_dir))
+
+
+def geo_enabled_counts(spark, base_dir):
+    """Geo enabled counts."""
+    return accounts.geo_enabled_counts(_p(spark, base_dir))
+
+
+def distinct_account_flags(spark, base_dir):
+    """Distinct accounts per flag value, counting posting and reposted authors once each."""
+    return accounts.distinct_account_flags(_p(spark, base_dir))
+
+
+def author_activity_summary(spark, base_dir):
+    """Per posting account: rows, reposts, distinct hashtags, active period, peak followers."""
+    return accounts.author_activity_summary(_p(spark, base_dir))
 
 
 # Hashtags
-def trending_hashtags(spark, base_dir): return hashtags.trending_hashtags(_p(spark, base_dir))
-def extract_hashtags(spark, base_dir): return hashtags.extract_hashtags(_p(spark, base_dir))
-def daily_trending_hashtags(spark, base_dir): return hashtags.daily_trending_hashtags(_p(spark, base_dir))
-def hashtag_day_growth(spark, base_dir): return hashtags.hashtag_day_growth(_p(spark, base_dir))
-def hashtag_first_seen(spark, base_dir): return hashtags.hashtag_first_seen(_p(spark, base_dir))
-def top_hashtags_per_country(spark, base_dir): return hashtags.top_hashtags_per_country(_p(spark, base_dir))
-def top_hashtags_per_language(spark, base_dir): return hashtags.top_hashtags_per_language(_p(spark, base_dir))
-def hashtag_cooccurrence(spark, base_dir): return hashtags.hashtag_cooccurrence(_p(spark, base_dir))
-def approx_top_hashtags(spark, base_dir): return hashtags.approx_top_hashtags(_p(spark, base_dir))
+def trending_hashtags(spark, base_dir):
+    """The 20 most used hashtags ignoring case; null texts form one null key."""
+    return hashtags.trending_hashtags(_p(spark, base_dir))
+
+
+def extract_hashtags(spark, base_dir):
+    """One row per hashtag occurrence with its post id, case and script kept."""
+    return hashtags.extract_hashtags(_p(spark, base_dir))
+
+
+def daily_trending_hashtags(spark, base_dir):
+    """The 10 most used hashtags of each UTC day."""
+    return hashtags.daily_trending_hashtags(_p(spark, base_dir))
+
+
+def hashtag_day_growth(spark, base_dir):
+    """Daily use of each hashtag with the previous calendar day's use and the change."""
+    return hashtags.hashtag_day_growth(_p(spark, base_dir))
+
+
+def hashtag_first_seen(spark, base_dir):
+    """First time and first post of each hashtag, and its total occurrences (dated rows only)."""
+    return hashtags.hashtag_first_seen(_p(spark, base_dir))
+
+
+def top_hashtags_per_country(spark, base_dir):
+    """The 5 most used hashtags within each place country (exact country string)."""
+    return hashtags.top_hashtags_per_country(_p(spark, base_dir))
+
+
+def top_hashtags_per_language(spark, base_dir):
+    """The 5 most used hashtags within each post language."""
+    return hashtags.top_hashtags_per_language(_p(spark, base_dir))
+
+
+def hashtag_cooccurrence(spark, base_dir):
+    """Rows containing each unordered pair of distinct hashtags."""
+    return hashtags.hashtag_cooccurrence(_p(spark, base_dir))
+
+
+def approx_top_hashtags(spark, base_dir):
+    """Heavy-hitter hashtags with their counts."""
+    return hashtags.approx_top_hashtags(_p(spark, base_dir))
 
 
 # Content
-def keyword_counts(spark, base_dir): return content.keyword_counts(_p(spark, base_dir))
-def longest_post_per_keyword(spark, base_dir): return content.longest_post_per_keyword(_p(spark, base_dir))
-def top_mentions(spark, base_dir): return content.top_mentions(_p(spark, base_dir))
-def mention_pairs(spark, base_dir): return content.mention_pairs(_p(spark, base_dir))
-def post_entities(spark, base_dir): return content.post_entities(_p(spark, base_dir))
-def extract_urls(spark, base_dir): return content.extract_urls(_p(spark, base_dir))
-def top_link_domains(spark, base_dir): return content.top_link_domains(_p(spark, base_dir))
-def clean_text(spark, base_dir): return content.clean_text(_p(spark, base_dir))
-def track_filter(spark, base_dir): return content.track_filter(_p(spark, base_dir))
+def keyword_counts(spark, base_dir):
+    """Rows whose text contains each keyword (case-sensitive); one row per keyword, zeros kept."""
+    return content.keyword_counts(_p(spark, base_dir))
+
+
+def longest_post_per_keyword(spark, base_dir):
+    """For each keyword, its longest matching post (code points), ties to the smallest id."""
+    return content.longest_post_per_keyword(_p(spark, base_dir))
+
+
+def top_mentions(spark, base_dir):
+    """The 20 most mentioned display names; accounts sharing a name merge."""
+    return content.top_mentions(_p(spark, base_dir))
+
+
+def mention_pairs(spark, base_dir):
+    """Mentions from each posting account to each mentioned account id."""
+    return content.mention_pairs(_p(spark, base_dir))
+
+
+def post_entities(spark, base_dir):
+    """Each post's hashtag texts, mention names and short URLs as plain string arrays."""
+    return content.post_entities(_p(spark, base_dir))
+
+
+def extract_urls(spark, base_dir):
+    """One row per link occurrence with its post id; ``field`` is ``url`` or ``expanded_url``."""
+    return content.extract_urls(_p(spark, base_dir))
+
+
+def top_link_domains(spark, base_dir):
+    """The 20 web hosts that shared links point to most often."""
+    return content.top_link_domains(_p(spark, base_dir))
+
+
+def clean_text(spark, base_dir):
+    """Every post's text without non-ASCII characters."""
+    return content.clean_text(_p(spark, base_dir))
+
+
+def track_filter(spark, base_dir):
+    """Posts whose text matches any tracked term by whole words, with the matching terms."""
+    return content.track_filter(_p(spark, base_dir))
 
 
 # Activity
-def device_counts(spark, base_dir): return activity.device_counts(_p(spark, base_dir))
-def device_by_language(spark, base_dir): return activity.device_by_language(_p(spark, base_dir))
-def top_languages(spark, base_dir): return activity.top_languages(_p(spark, base_dir))
-def language_shares(spark, base_dir): return activity.language_shares(_p(spark, base_dir))
-def country_language_counts(spark, base_dir): return activity.country_language_counts(_p(spark, base_dir))
-def posts_by_account_creation(spark, base_dir): return activity.posts_by_account_creation(_p(spark, base_dir))
-def posts_per_day(spark, base_dir): return activity.posts_per_day(_p(spark, base_dir))
-def repost_share_per_day(spark, base_dir): return activity.repost_share_per_day(_p(spark, base_dir))
-def hourly_activity(spark, base_dir): return activity.hourly_activity(_p(spark, base_dir))
-def corpus_totals(spark, base_dir): return activity.corpus_totals(_p(spark, base_dir))
-def approx_author_count(spark, base_dir): return activity.approx_author_count(_p(spark, base_dir))
-def approx_daily_distinct_authors(spark, base_dir): return activity.approx_daily_distinct_authors(_p(spark, base_dir))
+def device_counts(spark, base_dir):
+    """Rows with a named author per client family; always one row per family."""
+    return activity.device_counts(_p(spark, base_dir))
+
+
+def device_by_language(spark, base_dir):
+    """Rows per client family and post language (named authors, non-null language)."""
+    return activity.device_by_language(_p(spark, base_dir))
+
+
+def top_languages(spark, base_dir):
+    """The 10 most frequent post languages (``und`` included)."""
+    return activity.top_languages(_p(spark, base_dir))
+
+
+def language_shares(spark, base_dir):
+    """The top 10 languages with each one's percent of those 10 rows (pie-chart labels)."""
+    return activity.language_shares(_p(spark, base_dir))
+
+
+def country_language_counts(spark, base_dir):
+    """Rows per (place country, post language), exact strings."""
+    return activity.country_language_counts(_p(spark, base_dir))
+
+
+def posts_by_account_creation(spark, base_dir):
+    """Posts per author account-creation time, labelled by its first ten characters."""
+    return activity.posts_by_account_creation(_p(spark, base_dir))
+
+
+def posts_per_day(spark, base_dir):
+    """Rows per UTC day of posting; undated rows form one NULL day."""
+    return activity.posts_per_day(_p(spark, base_dir))
+
+
+def repost_share_per_day(spark, base_dir):
+    """Daily rows, reposts and the repost percentage (dated rows only)."""
+    return activity.repost_share_per_day(_p(spark, base_dir))
+
+
+def hourly_activity(spark, base_dir):
+    """Rows, reposts and distinct authors per UTC hour of day over the whole capture."""
+    return activity.hourly_activity(_p(spark, base_dir))
+
+
+def corpus_totals(spark, base_dir):
+    """All rows, and distinct non-null posting-account ids."""
+    return activity.corpus_totals(_p(spark, base_dir))
+
+
+def approx_author_count(spark, base_dir):
+    """Exact rows and a HyperLogLog++ estimate of distinct authors, in one pass."""
+    return activity.approx_author_count(_p(spark, base_dir))
+
+
+def approx_daily_distinct_authors(spark, base_dir):
+    """Per UTC day: exact rows and an estimate of distinct authors (never above the rows)."""
+    return activity.approx_daily_distinct_authors(_p(spark, base_dir))
 
 
 # Geography
-def geotagged_posts(spark, base_dir): return geo.geotagged_posts(_p(spark, base_dir))
-def top_countries(spark, base_dir): return geo.top_countries(_p(spark, base_dir))
-def geo_points_wkt(spark, base_dir): return geo.geo_points_wkt(_p(spark, base_dir))
-def geo_density(spark, base_dir): return geo.geo_density(_p(spark, base_dir))
+def geotagged_posts(spark, base_dir):
+    """Every post with a geo struct, duplicates kept, with its author and coordinates."""
+    return geo.geotagged_posts(_p(spark, base_dir))
+
+
+def top_countries(spark, base_dir):
+    """The 10 place countries with the most rows, names as written."""
+    return geo.top_countries(_p(spark, base_dir))
+
+
+def geo_points_wkt(spark, base_dir):
+    """Each geotagged post as a well-known-text point, longitude first."""
+    return geo.geo_points_wkt(_p(spark, base_dir))
+
+
+def geo_density(spark, base_dir):
+    """Rows per latitude/longitude grid cell of ``cell_deg`` degrees."""
+    return geo.geo_density(_p(spark, base_dir))
 
 
 # Reposts
-def reposted_records(spark, base_dir): return reposts.reposted_records(_p(spark, base_dir))
-def top_influencers(spark, base_dir): return reposts.top_influencers(_p(spark, base_dir))
-def top_influencers_by_original(spark, base_dir): return reposts.top_influencers_by_original(_p(spark, base_dir))
-def top_reposted_texts(spark, base_dir): return reposts.top_reposted_texts(_p(spark, base_dir))
-def original_spread(spark, base_dir): return reposts.original_spread(_p(spark, base_dir))
-def verified_repost_reach(spark, base_dir): return reposts.verified_repost_reach(_p(spark, base_dir))
+def reposted_records(spark, base_dir):
+    """The embedded original of every row, flattened; all NULL but ``post_id`` for non-reposts."""
+    return reposts.reposted_records(_p(spark, base_dir))
+
+
+def top_influencers(spark, base_dir):
+    """Original authors by the summed running repost total of every captured repost."""
+    return reposts.top_influencers(_p(spark, base_dir))
+
+
+def top_influencers_by_original(spark, base_dir):
+    """Original authors by the sum over their originals of each one's highest running total."""
+    return reposts.top_influencers_by_original(_p(spark, base_dir))
+
+
+def top_reposted_texts(spark, base_dir):
+    """The 10 most repeated repost texts in one language, compared byte for byte."""
+    return reposts.top_reposted_texts(_p(spark, base_dir))
+
+
+def original_spread(spark, base_dir):
+    """Per reposted original: author, reposts, distinct reposters, first/last time, peak total."""
+    return reposts.original_spread(_p(spark, base_dir))
+
+
+def verified_repost_reach(spark, base_dir):
+    """Reposts, distinct originals and distinct reposters by the original author's verified flag."""
+    return reposts.verified_repost_reach(_p(spark, base_dir))
 
 
 # Sentiment
-def post_polarity(spark, base_dir): return sentiment.post_polarity(_p(spark, base_dir), *_lex(spark, base_dir))
-def sentiment_shares(spark, base_dir): return sentiment.sentiment_shares(_p(spark, base_dir), *_lex(spark, base_dir))
-def sentiment_by_language(spark, base_dir): return sentiment.sentiment_by_language(_p(spark, base_dir), *_lex(spark, base_dir))
-def sentiment_per_day(spark, base_dir): return sentiment.sentiment_per_day(_p(spark, base_dir), *_lex(spark, base_dir))
-def keyword_sentiment_shares(spark, base_dir): return sentiment.keyword_sentiment_shares(_p(spark, base_dir), *_lex(spark, base_dir))
+def post_polarity(spark, base_dir):
+    """Hits, score, polarity and label for every post."""
+    return sentiment.post_polarity(_p(spark, base_dir), *_lex(spark, base_dir))
+
+
+def sentiment_shares(spark, base_dir):
+    """Share of each label among posts mentioning covid or coronavirus; always three rows."""
+    return sentiment.sentiment_shares(_p(spark, base_dir), *_lex(spark, base_dir))
+
+
+def sentiment_by_language(spark, base_dir):
+    """Negative, neutral and positive rows per post language."""
+    return sentiment.sentiment_by_language(_p(spark, base_dir), *_lex(spark, base_dir))
+
+
+def sentiment_per_day(spark, base_dir):
+    """Daily label counts among dated posts mentioning covid or coronavirus."""
+    return sentiment.sentiment_per_day(_p(spark, base_dir), *_lex(spark, base_dir))
+
+
+def keyword_sentiment_shares(spark, base_dir):
+    """For each keyword and label: matching rows with that label and their share; 15 rows always."""
+    return sentiment.keyword_sentiment_shares(_p(spark, base_dir), *_lex(spark, base_dir))
 
 
 # Raw lines and tokens
-def split_rejects(spark, base_dir): return raw.split_rejects(read_raw_posts(spark, base_dir))
-def encode_archive_lines(spark, base_dir): return raw.encode_archive_lines(read_raw_posts(spark, base_dir))
-def post_event_time(spark, base_dir): return raw.typed_posts(_p(spark, base_dir)).select("id", "created_ts", "created_date")
-def entity_token_counts(spark, base_dir): return wordcount.entity_token_counts(_p(spark, base_dir))
-def token_line_word_count(spark, base_dir): return wordcount.word_count(read_token_lines(spark, base_dir))
+def split_rejects(spark, base_dir):
+    """Every line with ``good``, its ``reason`` (NULL when good) and the post id of good lines."""
+    return raw.split_rejects(read_raw_posts(spark, base_dir))
+
+
+def encode_archive_lines(spark, base_dir):
+    """The encoded-archive form of each raw line, next to its arrival time."""
+    return raw.encode_archive_lines(read_raw_posts(spark, base_dir))
+
+
+def post_event_time(spark, base_dir):
+    """Every post with its UTC event time and date."""
+    return raw.typed_posts(_p(spark, base_dir)).select("id", "created_ts", "created_date")
+
+
+def entity_token_counts(spark, base_dir):
+    """Occurrences of every distinct hashtag or short-URL token, compared exactly."""
+    return wordcount.entity_token_counts(_p(spark, base_dir))
+
+
+def token_line_word_count(spark, base_dir):
+    """Words of the token file split on single spaces, counted exactly."""
+    return wordcount.word_count(read_token_lines(spark, base_dir))
 
 
 # Jobs that write files below the session's shared checkpoint folder.
