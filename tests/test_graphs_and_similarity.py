@@ -127,3 +127,36 @@ def test_salting_hubs_changes_nothing(spark, small_dir):
     comps = {tuple(r) for r in graphs.mention_graph_components(posts).collect()}
     salted_comps = {tuple(r) for r in graphs.mention_graph_components(posts, hub_degree=1, salts=4).collect()}
     assert comps == salted_comps
+
+
+def test_near_duplicate_recall_on_generated_edits(spark):
+    # Made-up sentences: each base text gets copies with one word changed, dropped or appended.
+    import random
+    rnd = random.Random(11)
+    vocab = [f"w{i}" for i in range(400)]
+    texts = set()
+    for _ in range(25):
+        base = [rnd.choice(vocab) for _ in range(rnd.randint(12, 40))]
+        texts.add(" ".join(base))
+        for _ in range(6):
+            copy = list(base)
+            edit = rnd.randint(0, 2)
+            if edit == 0:
+                copy[rnd.randrange(len(copy))] = rnd.choice(vocab)
+            elif edit == 1:
+                copy.pop(rnd.randrange(len(copy)))
+            else:
+                copy.append(rnd.choice(vocab))
+            texts.add(" ".join(copy))
+    texts = sorted(texts)
+    df = posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)])
+    got = {(r.text_a, r.text_b): r.similarity for r in similarity.near_duplicate_texts(df, 0.7).collect()}
+    exp = {}
+    for a, b in itertools.combinations(texts, 2):
+        s = jaccard(a, b)
+        if s is not None and s >= 0.9:
+            exp[(a, b)] = s
+    assert exp, "the generator should produce pairs above 0.9"
+    found = sum(1 for k in exp if k in got)
+    assert found >= 0.95 * len(exp)
+    assert all(s >= 0.7 and abs(jaccard(a, b) - s) < 1e-12 for (a, b), s in got.items())
