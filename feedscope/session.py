@@ -8,9 +8,9 @@ callers that run outside a cluster (tests, local runs) set it themselves.
 from __future__ import annotations
 
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,16 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting is required.  A single-machine session (``local``
-    master) without it gets a fresh private folder, which is then recorded in
-    the session so every later job of the session shares it.
+    master) without it gets a fresh private folder, recorded as the context's
+    checkpoint folder so every later job of the session shares it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="feedscope-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedscope-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

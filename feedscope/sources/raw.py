@@ -28,8 +28,7 @@ REASONS = ("blank", "malformed", "no_id")
 def _is_object(value: Column) -> Column:
     # json_object_keys is NULL for invalid JSON and for any non-object value;
     # the closing brace rules out trailing text after the object.
-    return F.json_object_keys(value).isNotNull() & F.rtrim(
-        F.regexp_replace(value, r"\s+$", "")).endswith("}")
+    return F.json_object_keys(value).isNotNull() & F.regexp_replace(value, r"\s+$", "").endswith("}")
 
 
 def classify(raw: DataFrame, value: str = "value") -> DataFrame:
