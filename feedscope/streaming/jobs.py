@@ -22,13 +22,14 @@ from feedscope.streaming.sinks import drain, latest_rows, upsert_sink
 
 @dataclass
 class FeedSource:
-    """Where the feed's files land: a folder plus an optional file-name glob."""
+    """Where the feed's files land: a folder, an optional file-name glob, the file format."""
     folder: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    fmt: str = "parquet"
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return read_feed(spark, self.folder, self.file_glob, self.max_files_per_trigger)
+        return read_feed(spark, self.folder, self.file_glob, self.max_files_per_trigger, self.fmt)
 
 
 def capture_source(base_dir: str) -> FeedSource:

@@ -53,3 +53,14 @@ def test_text_feed_streams_lines(spark):
     spark.createDataFrame([('{"id": 1}',), ("junk",)], "value string").coalesce(1).write.text(folder)
     stream = read_feed(spark, folder, fmt="text")
     assert stream.isStreaming and stream.columns == ["value", "received_at"]
+
+
+def test_text_landing_folder_feeds_the_capture(spark):
+    from feedscope.streaming import jobs as stream_jobs
+    folder = f"{checkpoint_root(spark)}/feed-{uuid.uuid4().hex[:8]}"
+    # Made-up payload lines: one tracked post, one untracked post, one notice.
+    lines = ['{"id": 5, "text": "Lockdown again", "lang": "en"}', '{"id": 6, "text": "hello"}', '{"limit": {}}']
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(folder)
+    source = stream_jobs.FeedSource(folder, fmt="text")
+    kept = stream_jobs.capture_archive(spark, source, f"{checkpoint_root(spark)}/cap-{uuid.uuid4().hex[:8]}")
+    assert [(r.id, r.text) for r in kept.collect()] == [(5, "Lockdown again")]
