@@ -24,6 +24,9 @@ from feedscope.sources.schema import POST
 
 REASONS = ("blank", "malformed", "no_id")
 
+# A blank line holds only these white-space characters (the set Python's str.isspace accepts).
+BLANK_LINE = r"^[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*$"
+
 
 def _is_object(value: Column) -> Column:
     # json_object_keys is NULL for invalid JSON and for any non-object value;
@@ -35,7 +38,7 @@ def classify(raw: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``post`` (the parsed record), ``reason`` and ``good`` to raw lines."""
     v = F.col(value)
     parsed = F.from_json(v, POST)
-    reason = (F.when(v.isNull() | v.rlike(r"^\s*$"), F.lit("blank"))
+    reason = (F.when(v.isNull() | v.rlike(BLANK_LINE), F.lit("blank"))
               .when(~_is_object(v), F.lit("malformed"))
               .when(F.col("post.id").isNull(), F.lit("no_id")))
     return (raw.withColumn("post", parsed).withColumn("reason", reason)

@@ -43,6 +43,14 @@ def test_invented_lines(spark):
                    "malformed"]
 
 
+def test_blank_means_any_python_white_space(spark):
+    # Made-up lines of white space only: no-break space, ideographic space, vertical tab.
+    lines = ["\xa0", "\u3000 ", "\x0b\t", " x "]
+    df = spark.createDataFrame([(v, None) for v in lines], "value string, received_at timestamp")
+    got = [r.reason for r in raw.split_rejects(df).collect()]
+    assert got == [python_reason(v) for v in lines] == ["blank", "blank", "blank", "malformed"]
+
+
 def test_encoded_lines_decode_to_the_original(spark, odd_dir):
     df = read_raw_posts(spark, odd_dir)
     for r in raw.encode_archive_lines(df.select("received_at", "value")).collect():
