@@ -45,10 +45,9 @@ def count_matches(df: DataFrame, subject: Column, patterns: Sequence[tuple[str,
 def with_share(df: DataFrame, measure: str, out: str = "pct") -> DataFrame:
     """Adds each row's percent of the column total of ``measure``.
 
-    Meant for small results (a top-k, a handful of labels): the total is one
-    aggregate row joined to every row; an all-zero or empty total gives NULL.
+    Meant for small results (a top-k, a handful of labels): the total is a
+    window over the whole frame, which Spark evaluates in one partition.  An
+    all-zero total gives NULL.
     """
-    total = df.agg(F.sum(measure).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(out, F.when(F.col("_total") != 0, F.col(measure) * 100.0 / F.col("_total")))
-            .drop("_total"))
+    total = F.sum(measure).over(Window.partitionBy())
+    return df.withColumn(out, F.when(total != 0, F.col(measure) * 100.0 / total))

@@ -113,12 +113,15 @@ def label_counts(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame, grou
     group = list(group)
     rows = keyed(rows, text)
     scores = key_scores(rows, lexicon, modifiers, carry=group, text=text)
-    signed = scores.groupBy(*group).agg(
-        F.sum(F.when(F.col("score") < 0, F.col("m")).otherwise(F.lit(0))).alias("negative"),
-        F.sum(F.when(F.col("score") > 0, F.col("m")).otherwise(F.lit(0))).alias("positive"))
-    totals = rows.groupBy(*group).agg(F.count("*").alias("posts"))
-    joined = totals.join(signed, group, "left") if group else totals.crossJoin(signed)
-    neg = F.coalesce("negative", F.lit(0)).cast("bigint")
-    pos = F.coalesce("positive", F.lit(0)).cast("bigint")
-    return joined.select(*group, "posts", neg.alias("negative"), (F.col("posts") - neg - pos).alias("neutral"),
-                         pos.alias("positive"))
+    zero = F.lit(0).cast("bigint")
+    signed = scores.select(*group, zero.alias("posts"),
+                           F.when(F.col("score") < 0, F.col("m")).otherwise(zero).alias("negative"),
+                           F.when(F.col("score") > 0, F.col("m")).otherwise(zero).alias("positive"))
+    totals = rows.select(*group, F.lit(1).cast("bigint").alias("posts"), zero.alias("negative"),
+                         zero.alias("positive"))
+    # One aggregate over both: every group with rows appears, and an empty input
+    # still gives one all-zero row when there is no group.
+    counts = totals.unionByName(signed).groupBy(*group).agg(
+        *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in ("posts", "negative", "positive")])
+    return counts.select(*group, "posts", "negative",
+                         (F.col("posts") - F.col("negative") - F.col("positive")).alias("neutral"), "positive")

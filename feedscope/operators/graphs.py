@@ -87,8 +87,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     ranks = ranks.select("id", "has_out", "hub", F.lit(1.0 / n).alias("rank"),
                          F.lit(None).cast("double").alias("prev"))
     base = (1.0 - damping) / n
+    # Rank mass of nodes without out-edges, spread evenly; one scalar per round.
+    dangling = ranks.where(~F.col("has_out")).count() / n
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
         source_ranks = ranks.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "rank")
         flow = (shares.join(source_ranks, ["src", "salt"])
                 .select(F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
@@ -98,11 +99,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         new = (own.unionByName(flow).groupBy("id")
                .agg(F.max("has_out").alias("has_out"), F.max("hub").alias("hub"), F.sum("c").alias("c"),
                     F.sum("old").alias("prev"))
-               .crossJoin(F.broadcast(dangling))
                .select("id", "has_out", "hub",
-                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.col("d") / n)).alias("rank"), "prev")
+                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"), "prev")
                .checkpoint())
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        # The round's change and the next round's dangling mass come from one action.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
         ranks = new
         if delta is None or delta < tol:
             break
