@@ -345,7 +345,7 @@ def ingest_posts(spark, base_dir):
     """Parses raw_posts into the date-partitioned post table; returns the table."""
     from feedscope.plans.ingest import ingest_raw_lines, read_ingested_posts
     result = ingest_raw_lines(spark, read_raw_posts(spark, base_dir), fresh_work_dir(spark, "ingest_posts"))
-    return read_ingested_posts(spark, result.posts_path)
+    return read_ingested_posts(spark, result.table_path)
 
 
 def export_posts_csv(spark, base_dir):

@@ -22,13 +22,20 @@ def test_ingest_partitions_by_date_and_quarantines(spark, odd_dir):
     out = folder(spark, "ingest")
     lines = read_raw_posts(spark, odd_dir)
     result = ingest.ingest_raw_lines(spark, lines, out)
-    counts = dict(result.counts.collect())
+    counts = dict(result.counts(spark).collect())
     assert sum(counts.values()) == lines.count()
-    assert spark.read.parquet(result.rejects_path).count() == lines.count() - counts["good"]
-    table = ingest.read_ingested_posts(spark, result.posts_path)
+    assert set(counts) <= {"good", "blank", "malformed", "no_id"}
+    rejects = result.rejects(spark)
+    assert rejects.count() == lines.count() - counts["good"]
+    assert rejects.where("value IS NULL AND reason <> 'blank'").count() == 0
+    table = result.posts(spark)
+    assert table.columns == ingest.POST_TABLE_COLUMNS
     assert table.count() == counts["good"]
     assert table.where(F.col("created_ts").isNull()).count() == table.where(F.col("created_date").isNull()).count()
-    assert any(p.startswith("created_date=") for p in spark.read.text(result.posts_path).inputFiles()[0].split("/"))
+    files = spark.read.parquet(result.table_path).inputFiles()
+    good_files = [f for f in files if "/outcome=good/" in f]
+    assert good_files and all("/outcome=good/created_date=" in f for f in good_files)
+    assert spark.read.json(f"{out}/counts").count() == len(counts)
 
 
 def test_upsert_is_split_independent_and_idempotent(spark, small_dir):
