@@ -33,34 +33,41 @@ class FeedSource:
 
 
 def capture_source(base_dir: str) -> FeedSource:
+    """The ``raw_posts`` table of a capture folder, read as a feed."""
     return FeedSource(base_dir, "raw_posts.parquet")
 
 
 def run_upsert(spark: SparkSession, stream: DataFrame, work: str, keys, columns) -> DataFrame:
+    """Runs an update-mode stream into a replay-safe sink; returns the latest row per key."""
     drain(stream.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{work}/out")), f"{work}/checkpoint")
     return latest_rows(spark, f"{work}/out", keys, columns)
 
 
 def hashtag_windows(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
+    """Drains the hashtag-window stream; returns the final count per window and hashtag."""
     return run_upsert(spark, aggregates.hashtag_windows(source.lines(spark)), work,
                       ["window_start", "hashtag"], ["window_start", "window_end", "hashtag", "n"])
 
 
 def mention_windows(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
+    """Drains the mention-window stream; returns the final count per window and name."""
     return run_upsert(spark, aggregates.mention_windows(source.lines(spark)), work,
                       ["window_start", "name"], ["window_start", "window_end", "name", "n"])
 
 
 def language_counts(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
+    """Drains the language-count stream; returns the final total per language."""
     return run_upsert(spark, aggregates.language_counts(source.lines(spark)), work, ["lang"], ["lang", "n"])
 
 
 def reject_counts(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
+    """Drains the feed-health stream; returns good and rejected lines per arrival hour."""
     return run_upsert(spark, aggregates.reject_counts(source.lines(spark)), work,
                       ["window_start"], ["window_start", "good", "rejected"])
 
 
 def author_sessions(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
+    """Drains the session stream; returns the live sessions after the last update."""
     latest = run_upsert(spark, sessions.author_sessions(source.lines(spark)), work,
                         ["user_id", "session_start"],
                         ["user_id", "session_start", "session_end", "posts", "deleted"])
@@ -84,28 +91,35 @@ def capture_archive(spark: SparkSession, source: FeedSource, work: str) -> DataF
 # Entry points of (spark, base_dir) for a capture folder's raw_posts table.
 
 def stream_hashtag_windows(spark, base_dir):
+    """Hourly hashtag counts by post time over the feed, tolerating a day of lateness."""
     return hashtag_windows(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_hashtag_windows"))
 
 
 def stream_mention_windows(spark, base_dir):
+    """Mentions per display name in one-hour windows sliding every 15 minutes."""
     return mention_windows(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_mention_windows"))
 
 
 def stream_language_counts(spark, base_dir):
+    """Running good-post counts per language, kept in checkpointed state."""
     return language_counts(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_language_counts"))
 
 
 def stream_reject_counts(spark, base_dir):
+    """Good and rejected feed lines per hour of arrival."""
     return reject_counts(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_reject_counts"))
 
 
 def stream_author_sessions(spark, base_dir):
+    """Posting sessions per account, split by 30 minutes of inactivity."""
     return author_sessions(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_author_sessions"))
 
 
 def stream_post_dedup(spark, base_dir):
+    """One record per post id over the feed, appended to a Parquet sink."""
     return post_dedup(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_post_dedup"))
 
 
 def capture_stream_archive(spark, base_dir):
+    """Archive every line, keep tracked posts, quarantine rejects; returns the kept posts."""
     return capture_archive(spark, capture_source(base_dir), fresh_work_dir(spark, "capture_stream_archive"))

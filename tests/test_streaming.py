@@ -14,11 +14,16 @@ from feedscope.streaming.sessions import merge_sessions
 from .reference_sql import compare, sql_files
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def capture(request, data_root):
+    return str(data_root / request.param)
+
+
 @pytest.fixture(scope="module")
-def landing(spark, small_dir):
-    """The small capture's raw lines landed as several files, so streams see several micro-batches."""
+def landing(spark, capture):
+    """A capture's raw lines landed as several files, so streams see several micro-batches."""
     folder = f"{checkpoint_root(spark)}/landing-{uuid.uuid4().hex[:8]}"
-    lines = spark.read.parquet(f"{small_dir}/raw_posts.parquet").withColumn(
+    lines = spark.read.parquet(f"{capture}/raw_posts.parquet").withColumn(
         "week", F.date_trunc("week", "received_at"))
     weeks = [r.week for r in lines.select("week").distinct().orderBy("week").collect()]
     # One file per week, landed in arrival order, as a feed would deliver them.
@@ -44,9 +49,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,run", CASES, ids=[c[0] for c in CASES])
-def test_stream_in_batches_equals_batch_answer(spark, small_dir, landing, name, run):
+def test_stream_in_batches_equals_batch_answer(spark, capture, landing, name, run):
     result = run(spark, landing, work(spark, name))
-    problem = compare(result, small_dir, sql_files()[name].read_text())
+    problem = compare(result, capture, sql_files()[name].read_text())
     assert problem is None, problem
 
 
