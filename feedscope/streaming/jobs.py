@@ -17,7 +17,7 @@ from feedscope.session import fresh_work_dir
 from feedscope.streaming import aggregates, sessions
 from feedscope.streaming.capture import capture_batch
 from feedscope.streaming.feed import read_feed
-from feedscope.streaming.sinks import drain, latest_rows, upsert_sink
+from feedscope.streaming.sinks import compact_latest, drain, upsert_sink
 
 
 @dataclass
@@ -38,9 +38,9 @@ def capture_source(base_dir: str) -> FeedSource:
 
 
 def run_upsert(spark: SparkSession, stream: DataFrame, work: str, keys, columns) -> DataFrame:
-    """Runs an update-mode stream into a replay-safe sink; returns the latest row per key."""
+    """Runs an update-mode stream into a replay-safe sink; returns the latest row per key, compacted."""
     drain(stream.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{work}/out")), f"{work}/checkpoint")
-    return latest_rows(spark, f"{work}/out", keys, columns)
+    return compact_latest(spark, f"{work}/out", keys, columns, f"{work}/result")
 
 
 def hashtag_windows(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:

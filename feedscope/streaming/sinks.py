@@ -39,6 +39,16 @@ def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], columns: Se
             .select(*columns))
 
 
+def compact_latest(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str],
+                   out: str) -> DataFrame:
+    """Writes the latest row per key over all batches as one table at ``out`` and returns it.
+
+    Readers then scan one compact table instead of every batch folder.
+    """
+    latest_rows(spark, root, keys, columns).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def run_until_drained(query: StreamingQuery) -> None:
     """Waits for an ``availableNow`` query and surfaces its failure, if any."""
     query.awaitTermination()
