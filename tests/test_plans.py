@@ -58,12 +58,17 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
     assert sorted((r.id, r.text) for r in back.collect()) == sorted((2 ** 60 + i, t) for i, t in enumerate(texts))
 
 
-def test_report_writes_seventeen_csv_files(spark, small_dir):
-    index = exports.analysis_report(spark, read_posts(spark, small_dir), read_lexicon(spark, small_dir),
-                                    read_modifiers(spark, small_dir), folder(spark, "report"))
+def test_report_csv_files_read_back_as_the_analyses(spark, small_dir):
+    from feedscope.sources.files import read_csv
+    posts, lex, mods = read_posts(spark, small_dir), read_lexicon(spark, small_dir), read_modifiers(spark, small_dir)
+    out = folder(spark, "report")
+    index = exports.analysis_report(spark, posts, lex, mods, out)
     rows = {r.analysis: r.rows for r in index.collect()}
     assert len(rows) == 17
     assert rows["device_counts"] == 4 and rows["keyword_counts"] == 5 and rows["corpus_totals"] == 1
+    for name, df in exports.seventeen_analyses(posts, lex, mods).items():
+        back = read_csv(spark, f"{out}/{name}", df.schema)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect())), name
 
 
 def test_word_count_pairs_read_back(spark, small_dir):
