@@ -39,6 +39,18 @@ def _salt_edges(edges: DataFrame, hub_degree: int, salts: int) -> tuple[DataFram
     return salted, hubs
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the checkpoint folder, computing it once.
+
+    The rows are cached while the checkpoint is written, so the write does not
+    recompute them; the returned frame reads the checkpoint files.
+    """
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def _slices(salts: int) -> Column:
     """Salt values for a node's rows: all slices for a hub, slice 0 otherwise."""
     return F.explode(F.when(F.col("hub"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
@@ -100,8 +112,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                .agg(F.max("has_out").alias("has_out"), F.max("hub").alias("hub"), F.sum("c").alias("c"),
                     F.sum("old").alias("prev"))
                .select("id", "has_out", "hub",
-                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"), "prev")
-               .checkpoint())
+                       (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"), "prev"))
+        new = _checkpointed(new)
         # The round's change and the next round's dangling mass come from one action.
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("prev"))),
@@ -157,7 +169,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
                 .select("id", "hub", F.least("label", F.coalesce("nl", "label")).alias("label")))
         jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
                 .select("id", "hub", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jump = jump.checkpoint() if i % checkpoint_every == 0 else jump.persist()
+        jump = _checkpointed(jump) if i % checkpoint_every == 0 else jump.persist()
         changed = (jump.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).count())
         labels.unpersist()
