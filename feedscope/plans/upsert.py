@@ -49,7 +49,7 @@ def merge_snapshots(spark: SparkSession, current_path: str | None, incoming: Dat
     incoming = incoming.select(*PROFILE_TABLE_COLUMNS)
     rows = incoming if current_path is None else (
         spark.read.parquet(current_path).select(*PROFILE_TABLE_COLUMNS).unionByName(incoming))
-    choose_latest(rows).write.mode("overwrite").parquet(new_path)
+    choose_latest(rows).write.parquet(new_path)
     return spark.read.parquet(new_path)
 
 
@@ -64,7 +64,7 @@ def upsert_feed_by_day(spark: SparkSession, lines: DataFrame, work_dir: str) ->
     posts = good_posts(lines)
     (batch_snapshots(posts.withColumn("_day", F.to_date("received_at")), extra=["_day"])
      .withColumnRenamed("_day", "arrival_day")
-     .write.mode("overwrite").partitionBy("arrival_day").parquet(staged_path))
+     .write.partitionBy("arrival_day").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
     days = [r.arrival_day for r in staged.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     current = None

@@ -1,6 +1,8 @@
 """File sources and sinks: JSON Lines, text lines, CSV and Parquet.
 
-CSV is written so that it reads back unchanged: fields are quoted with ``"``
+Writers refuse an existing output folder unless the caller passes another
+``mode``, so no call replaces data it did not make.  CSV is written so that it
+reads back unchanged: fields are quoted with ``"``
 and embedded quotes doubled, leading and trailing spaces are kept, a NULL is an
 unquoted ``\\N`` while an empty string is ``""`` (so a field whose whole value
 is the two characters ``\\N`` reads back as NULL).  Reading back uses the
@@ -36,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes a one-string-column frame as text part files."""
     df.write.mode(mode).text(path)
 
@@ -46,7 +48,7 @@ def write_pairs(counts: DataFrame, key: str, path: str, count: str = "n") -> Non
     write_lines(counts.select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value")), path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV part files with a header row that read back unchanged with ``read_csv``."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
@@ -56,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -9,6 +9,7 @@ checkpoint processes nothing twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def capture_source(base_dir: str) -> FeedSource:
 def run_upsert(spark: SparkSession, stream: DataFrame, work: str, keys, columns) -> DataFrame:
     """Runs an update-mode stream into a replay-safe sink; returns the latest row per key, compacted."""
     drain(stream.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{work}/out")), f"{work}/checkpoint")
-    return compact_latest(spark, f"{work}/out", keys, columns, f"{work}/result")
+    return compact_latest(spark, f"{work}/out", keys, columns, f"{work}/result-{uuid.uuid4().hex[:12]}")
 
 
 def hashtag_windows(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Replay-safe sinks and running a stream until its input is drained.
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Every sink here
-overwrites a folder named after the batch id, so a replay rewrites the same
-files instead of adding rows.  Update-mode results are read back as the latest
+overwrites a folder named after the batch id - one that only this stream
+writes - so a replay rewrites the same files instead of adding rows.  Update-mode results are read back as the latest
 row per key over all batches.
 """
 
@@ -45,7 +45,7 @@ def compact_latest(spark: SparkSession, root: str, keys: Sequence[str], columns:
 
     Readers then scan one compact table instead of every batch folder.
     """
-    latest_rows(spark, root, keys, columns).write.mode("overwrite").parquet(out)
+    latest_rows(spark, root, keys, columns).write.parquet(out)
     return spark.read.parquet(out)
 
 
