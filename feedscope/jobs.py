@@ -416,3 +416,13 @@ def post_topic_clusters(spark, base_dir):
 def hashtag_sentiment(spark, base_dir):
     """Label counts per hashtag with the lexicon scorer."""
     return sentiment.hashtag_sentiment(_p(spark, base_dir), *_lex(spark, base_dir))
+
+
+def reposts_per_original_hour(spark, base_dir):
+    """Reposts and reposters of each original per UTC hour of post time."""
+    return reposts.reposts_per_original_hour(_p(spark, base_dir))
+
+
+def mention_reciprocity(spark, base_dir):
+    """Account pairs that mention each other, with the mentions each way."""
+    return content.mention_reciprocity(_p(spark, base_dir))

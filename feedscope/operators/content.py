@@ -86,3 +86,19 @@ def clean_text(posts: DataFrame) -> DataFrame:
 def track_filter(posts: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:
     """Posts whose text matches any tracked term by whole words, with the matching terms."""
     return with_matched_terms(posts.select("id", "text"), terms).where(F.size("matched") > 0)
+
+
+def mention_reciprocity(posts: DataFrame) -> DataFrame:
+    """Pairs of different accounts that mention each other, with the mentions each way.
+
+    One row per unordered pair (``account_a < account_b``): ``a_to_b`` and
+    ``b_to_a`` count mentions (repeats included) from each side.  The directed
+    counts are aggregated first, so the join is on unique pairs and no account
+    that mentions or is mentioned very often skews it.
+    """
+    directed = mention_pairs(posts).where(F.col("source_id") != F.col("target_id"))
+    forward = directed.where(F.col("source_id") < F.col("target_id")).select(
+        F.col("source_id").alias("account_a"), F.col("target_id").alias("account_b"), F.col("n").alias("a_to_b"))
+    backward = directed.where(F.col("source_id") > F.col("target_id")).select(
+        F.col("target_id").alias("account_a"), F.col("source_id").alias("account_b"), F.col("n").alias("b_to_a"))
+    return forward.join(backward, ["account_a", "account_b"])

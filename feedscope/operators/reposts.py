@@ -72,3 +72,20 @@ def verified_repost_reach(posts: DataFrame) -> DataFrame:
     return rows.groupBy("verified").agg(F.count("*").alias("reposts"),
                                         F.count_distinct("oid").alias("originals"),
                                         F.count_distinct("reposter").alias("reposters"))
+
+
+def reposts_per_original_hour(posts: DataFrame) -> DataFrame:
+    """Reposts of each original per UTC hour of post time: how fast originals spread.
+
+    One row per (original, hour) with reposts: ``original_id``, ``hour_start``
+    (the hour's start), ``reposts`` (rows) and ``reposters`` (distinct non-null
+    reposting accounts).  Undated reposts are left out.
+    """
+    ts = event_time("created_at")
+    rows = (posts.where(F.col(f"{RS}.id").isNotNull())
+            .select(F.col(f"{RS}.id").alias("original_id"),
+                    F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600).alias("hour_start"),
+                    F.col("user.id").alias("reposter"))
+            .where(F.col("hour_start").isNotNull()))
+    return rows.groupBy("original_id", "hour_start").agg(
+        F.count("*").alias("reposts"), F.count_distinct("reposter").alias("reposters"))
