@@ -6,7 +6,8 @@ comes less than ``gap`` after the latest one so far.  Spark's streaming
 are still open when the feed drains, so sessions are kept here with
 ``applyInPandasWithState``: the state of an account is its open sessions
 (start, last post, posts), a few numbers each.  Every micro-batch merges the
-account's new posts into them and emits the account's current sessions, plus a
+account's new posts into them, one Arrow batch at a time (so an account with a
+large share of the feed never has all its posts in memory at once), and emits the account's current sessions, plus a
 tombstone for any session start that a merge removed.  A session leaves the
 state once the watermark has passed its end, since no later post can join it.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +29,27 @@ SESSION_ROWS = "user_id long, session_start long, session_end long, posts long,
 SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>"
 
 
-def merge_sessions(sessions: list[tuple[int, int, int]], events: list[int], gap: int) -> list[tuple[int, int, int]]:
-    """Merges event times into ``(start, last, posts)`` sessions; all times in microseconds."""
-    items = sorted(sessions + [(t, t, 1) for t in events])
-    merged: list[list[int]] = []
-    for start, last, n in items:
-        if merged and start < merged[-1][1] + gap:
-            cur = merged[-1]
-            cur[1] = max(cur[1], last)
-            cur[2] += n
-        else:
-            merged.append([start, last, n])
-    return [tuple(m) for m in merged]
+def merge_sessions(sessions: list[tuple[int, int, int]], events, gap: int) -> list[tuple[int, int, int]]:
+    """Merges event times into ``(start, last, posts)`` sessions; all times in microseconds.
+
+    Vectorised sweep: sessions and events (as one-post sessions) are sorted by
+    start; a new session begins where a start is not earlier than the running
+    latest post so far plus ``gap``.
+    """
+    ev = np.asarray(events, dtype=np.int64)
+    starts = np.concatenate([np.array([x[0] for x in sessions], dtype=np.int64), ev])
+    lasts = np.concatenate([np.array([x[1] for x in sessions], dtype=np.int64), ev])
+    counts = np.concatenate([np.array([x[2] for x in sessions], dtype=np.int64), np.ones(len(ev), np.int64)])
+    if len(starts) == 0:
+        return []
+    order = np.lexsort((lasts, starts))
+    starts, lasts, counts = starts[order], lasts[order], counts[order]
+    reach = np.maximum.accumulate(lasts)
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = starts[1:] >= reach[:-1] + gap
+    heads = np.flatnonzero(new)
+    return list(zip(starts[heads].tolist(), np.maximum.reduceat(lasts, heads).tolist(),
+                    np.add.reduceat(counts, heads).tolist()))
 
 
 def _session_updates(gap_us: int):
@@ -52,8 +63,10 @@ def _session_updates(gap_us: int):
             starts, lasts, counts = state.get
             old = list(zip(starts, lasts, counts))
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        events = [int(t) for pdf in batches for t in pdf["ts_us"] if int(t) >= watermark_us]
-        sessions = merge_sessions(old, events, gap_us)
+        sessions = old
+        for pdf in batches:
+            ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+            sessions = merge_sessions(sessions, ts[ts >= watermark_us], gap_us)
         removed = {s for s, _, _ in old} - {s for s, _, _ in sessions}
         rows = [(user_id, s, last + gap_us, n, False) for s, last, n in sessions]
         rows += [(user_id, s, None, None, True) for s in sorted(removed)]
