@@ -2,14 +2,15 @@
 
 An author is one distinct non-null ``user.id`` of the posting accounts.  The
 profile kept for it is the ``user`` snapshot of its row with the highest post
-id, then the highest follower count.  The choice is one ``max_by`` aggregate,
-which Spark computes partially on every map task before the shuffle, so an
-account that posts a third of all rows still sends one row per task.
+id, then the highest follower count.  The choice is ``row_number() == 1`` over
+the author's rows: Spark plans it with a partial group limit on every map task
+before the shuffle, so an account that posts a third of all rows still sends
+one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.common import rank_within, top_k
@@ -26,11 +27,13 @@ def latest_profiles(posts: DataFrame, fields: list[str] | None = None) -> DataFr
     ``created_at`` is named ``account_created_at``.
     """
     fields = list(fields or PROFILE_FIELDS)
-    snapshot = F.struct(*[F.col(f"user.{f}").alias(f) for f in fields])
-    latest = (posts.where(F.col("user.id").isNotNull())
-              .groupBy(F.col("user.id").alias("user_id"))
-              .agg(F.max_by(snapshot, F.struct(F.col("id"), F.col("user.followers_count"))).alias("u")))
-    return latest.select("user_id", *[F.col(f"u.{f}").alias("account_created_at" if f == "created_at" else f)
+    need = {"followers_count"} | set(fields)
+    rows = posts.where(F.col("user.id").isNotNull()).select(
+        F.col("id").alias("_post_id"), F.col("user.id").alias("user_id"),
+        *[F.col(f"user.{f}").alias(f) for f in PROFILE_FIELDS if f in need])
+    w = Window.partitionBy("user_id").orderBy(F.desc("_post_id"), F.desc_nulls_last("followers_count"))
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return latest.select("user_id", *[F.col(f).alias("account_created_at" if f == "created_at" else f)
                                       for f in fields])
 
 
