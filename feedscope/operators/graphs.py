@@ -64,7 +64,7 @@ def repost_edges(posts: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200,
-             hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
+             hub_degree: int = 10_000, salts: int = 32, checkpoint_every: int = 3) -> DataFrame:
     """PageRank fixed point of a weighted directed graph; nodes without out-edges spread evenly.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``.  Returns
@@ -76,8 +76,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     carrying its share of the source's rank.  The edge shares are persisted and
     hash partitioned on ``(src, salt)``, so the edge side is not shuffled again;
     a hub source's edges are salted over several slices and its rank row is
-    replicated to each.  The new ranks are checkpointed every round, which cuts
-    the lineage.
+    replicated to each.  Each round's ranks are cached, and every
+    ``checkpoint_every`` rounds written to the checkpoint folder, which cuts the
+    lineage.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -101,7 +102,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     base = (1.0 - damping) / n
     # Rank mass of nodes without out-edges, spread evenly; one scalar per round.
     dangling = ranks.where(~F.col("has_out")).count() / n
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         source_ranks = ranks.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "rank")
         flow = (shares.join(source_ranks, ["src", "salt"])
                 .select(F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
@@ -113,11 +114,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                     F.sum("old").alias("prev"))
                .select("id", "has_out", "hub",
                        (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"), "prev"))
-        new = _checkpointed(new)
+        new = _checkpointed(new) if i % checkpoint_every == 0 else new.persist()
         # The round's change and the next round's dangling mass come from one action.
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("prev"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
+        ranks.unpersist()
         ranks = new
         if delta is None or delta < tol:
             break
