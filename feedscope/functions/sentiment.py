@@ -37,7 +37,7 @@ KEY = ["_pid", "_th"]
 
 def check_scorer_size(lexicon: DataFrame, modifiers: DataFrame) -> None:
     """The broadcast sides must have a proven bound; raise when they exceed it."""
-    n = lexicon.count() + modifiers.count()
+    n = lexicon.select("word").unionByName(modifiers.select("word")).count()
     if n > MAX_SCORER_WORDS:
         raise ValueError(f"lexicon and modifiers hold {n} words, above {MAX_SCORER_WORDS}")
 
