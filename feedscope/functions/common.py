@@ -31,10 +31,11 @@ def count_matches(df: DataFrame, subject: Column, patterns: Sequence[tuple[str,
     All patterns are counted in a single aggregate over one scan and then
     unpivoted, so the result always has one row per label, zero counts included.
     """
-    cond = (lambda p: subject.contains(p)) if extra is None else (
-        lambda p: subject.contains(p) & extra)
-    aggs = [F.count_if(F.coalesce(cond(p), F.lit(False))).alias(f"c{i}")
-            for i, (_, p) in enumerate(patterns)]
+    def hit(pattern: str) -> Column:
+        test = subject.contains(pattern)
+        return F.coalesce(test if extra is None else test & extra, F.lit(False))
+
+    aggs = [F.count_if(hit(p)).alias(f"c{i}") for i, (_, p) in enumerate(patterns)]
     counts = df.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(label).alias(label_col), F.col(f"c{i}").alias(count_col))

@@ -37,7 +37,3 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
     words = lines.select(F.explode(F.split(F.col(value), " ")).alias("word")).where(F.col("word") != "")
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
-
-def count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Alias of ``word_count`` for a token file read as lines."""
-    return word_count(lines, value)
