@@ -24,6 +24,17 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], k:
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key in ``order`` (any one of tied rows).
+
+    Planned as ``row_number() == 1`` with a partial group limit on every map
+    task before the shuffle, so a key holding a third of all rows sends one row
+    per task.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+
+
 def count_matches(df: DataFrame, subject: Column, patterns: Sequence[tuple[str, str]],
                   label_col: str, count_col: str = "n", extra: Column | None = None) -> DataFrame:
     """Rows whose ``subject`` contains each pattern, as one row per label.

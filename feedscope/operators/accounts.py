@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.common import rank_within, top_k
+from feedscope.functions.common import first_per_key, rank_within, top_k
 
 PROFILE_FIELDS = ["name", "screen_name", "location", "verified", "followers_count",
                   "friends_count", "created_at", "geo_enabled", "profile_use_background_image"]
@@ -135,12 +135,13 @@ def distinct_account_flags(posts: DataFrame, flag: str = "geo_enabled") -> DataF
     """
     if flag not in ("geo_enabled", "profile_use_background_image"):
         raise ValueError(f"unsupported flag {flag!r}")
-    own = posts.select(F.col("id"), F.col("user").alias("p"))
-    embedded = posts.select(F.col("id"), F.col("retweeted_status.user").alias("p"))
-    seen = own.unionByName(embedded).where(F.col("p.id").isNotNull())
-    latest = (seen.groupBy(F.col("p.id").alias("account"))
-              .agg(F.max_by(F.col(f"p.{flag}"),
-                            F.struct(F.col("id"), F.col("p.followers_count"))).alias("flag_value")))
+    def seen(profile: str) -> DataFrame:
+        return posts.select(F.col("id"), F.col(f"{profile}.id").alias("account"),
+                            F.col(f"{profile}.followers_count").alias("followers"),
+                            F.col(f"{profile}.{flag}").alias("flag_value"))
+
+    both = seen("user").unionByName(seen("retweeted_status.user")).where(F.col("account").isNotNull())
+    latest = first_per_key(both, ["account"], [F.desc("id"), F.desc_nulls_last("followers")])
     return latest.where(F.col("flag_value").isNotNull()).groupBy("flag_value").agg(
         F.count("*").alias("n"))
 

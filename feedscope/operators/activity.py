@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.common import count_matches, top_k, with_share
+from feedscope.functions.common import count_matches, first_per_key, top_k, with_share
 from feedscope.functions.time import event_time, utc_date, utc_hour
 
 # Client families and the case-sensitive substring of ``source`` that marks each.
@@ -112,10 +112,12 @@ def approx_daily_distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFr
 
 
 def dedup_posts(posts: DataFrame) -> DataFrame:
-    """One record per post id: the re-delivery with the most followers, then the highest repost total."""
-    keep = F.max_by(
-        F.struct(F.col("user.id").alias("user_id"), F.col("user.followers_count").alias("followers_count"),
-                 F.col("retweeted_status.retweet_count").alias("retweet_count"), F.col("text")),
-        F.struct(F.col("user.followers_count"), F.col("retweeted_status.retweet_count")))
-    return (posts.groupBy("id").agg(keep.alias("k"))
-            .select("id", "k.user_id", "k.followers_count", "k.retweet_count", "k.text"))
+    """One record per post id: the re-delivery with the most followers, then the highest repost total.
+
+    Remaining ties (identical counts, different rows) go to the higher author id,
+    then the greater text, so repeated runs keep the same record.
+    """
+    rows = posts.select("id", F.col("user.id").alias("user_id"), F.col("user.followers_count").alias("followers_count"),
+                        F.col("retweeted_status.retweet_count").alias("retweet_count"), "text")
+    return first_per_key(rows, ["id"], [F.desc_nulls_last("followers_count"), F.desc_nulls_last("retweet_count"),
+                                        F.desc_nulls_last("user_id"), F.desc_nulls_last("text")])

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.functions.common import first_per_key
+
 PROFILE_TABLE_COLUMNS = ["user_id", "name", "screen_name", "followers_count", "snapshot_post_id"]
 
 
@@ -31,10 +33,8 @@ def batch_snapshots(posts: DataFrame, extra: list[str] | None = None) -> DataFra
 
 def choose_latest(rows: DataFrame) -> DataFrame:
     """One row per author: highest snapshot post id, then highest follower count."""
-    best = F.max_by(F.struct(*[F.col(c) for c in PROFILE_TABLE_COLUMNS[1:]]),
-                    F.struct("snapshot_post_id", "followers_count"))
-    return rows.groupBy("user_id").agg(best.alias("b")).select(
-        "user_id", *[F.col(f"b.{c}").alias(c) for c in PROFILE_TABLE_COLUMNS[1:]])
+    return first_per_key(rows.select(*PROFILE_TABLE_COLUMNS), ["user_id"],
+                         [F.desc("snapshot_post_id"), F.desc_nulls_last("followers_count")])
 
 
 def merge_batch(spark: SparkSession, current_path: str | None, batch_posts: DataFrame,
