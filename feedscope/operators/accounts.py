@@ -10,7 +10,7 @@ one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.common import first_per_key, rank_within, top_k
@@ -31,8 +31,7 @@ def latest_profiles(posts: DataFrame, fields: list[str] | None = None) -> DataFr
     rows = posts.where(F.col("user.id").isNotNull()).select(
         F.col("id").alias("_post_id"), F.col("user.id").alias("user_id"),
         *[F.col(f"user.{f}").alias(f) for f in PROFILE_FIELDS if f in need])
-    w = Window.partitionBy("user_id").orderBy(F.desc("_post_id"), F.desc_nulls_last("followers_count"))
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    latest = first_per_key(rows, ["user_id"], [F.desc("_post_id"), F.desc_nulls_last("followers_count")])
     return latest.select("user_id", *[F.col(f).alias("account_created_at" if f == "created_at" else f)
                                       for f in fields])
 
