@@ -26,3 +26,17 @@ def test_matches_reference_sql(spark, small_dir, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     problem = compare(_job(name)(spark, odd_dir), odd_dir, sql_files()[name].read_text())
     assert problem is None, problem
+
+
+@pytest.fixture
+def three_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield spark
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if not n.startswith(("stream_", "capture_"))])
+def test_result_does_not_depend_on_partition_count(three_partitions, small_dir, name):
+    problem = compare(_job(name)(three_partitions, small_dir), small_dir, sql_files()[name].read_text())
+    assert problem is None, problem
