@@ -3,9 +3,10 @@
 Both are iterative DataFrame jobs.  The edge list is built once, hash
 partitioned on its source column and persisted; per-node values (ranks or
 labels) are repartitioned the same way each round, so a round shuffles the
-node values, not the edges.  Every few rounds the node values are
-checkpointed to the shared checkpoint folder, which cuts the lineage and lets
-a lost executor recompute from the last checkpoint instead of from the input.
+node values, not the edges.  Every round the node values are checkpointed to
+the shared checkpoint folder: that keeps the query plan from growing with the
+rounds and lets a lost executor recompute from the last round instead of from
+the input.
 Each round ends with one scalar brought to the driver (the change), which is
 what decides convergence.
 """
@@ -64,7 +65,7 @@ def repost_edges(posts: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200,
-             hub_degree: int = 10_000, salts: int = 32, checkpoint_every: int = 3) -> DataFrame:
+             hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
     """PageRank fixed point of a weighted directed graph; nodes without out-edges spread evenly.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``.  Returns
@@ -76,9 +77,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     carrying its share of the source's rank.  The edge shares are persisted and
     hash partitioned on ``(src, salt)``, so the edge side is not shuffled again;
     a hub source's edges are salted over several slices and its rank row is
-    replicated to each.  Each round's ranks are cached, and every
-    ``checkpoint_every`` rounds written to the checkpoint folder, which cuts the
-    lineage.
+    replicated to each.  Every round's ranks are written to the checkpoint
+    folder: a round reads the previous ranks twice (node rows and edge
+    contributions), so without the cut the query plan would double each round.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -102,7 +103,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     base = (1.0 - damping) / n
     # Rank mass of nodes without out-edges, spread evenly; one scalar per round.
     dangling = ranks.where(~F.col("has_out")).count() / n
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         source_ranks = ranks.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "rank")
         flow = (shares.join(source_ranks, ["src", "salt"])
                 .select(F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
@@ -114,12 +115,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                     F.sum("old").alias("prev"))
                .select("id", "has_out", "hub",
                        (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"), "prev"))
-        new = _checkpointed(new) if i % checkpoint_every == 0 else new.persist()
+        new = _checkpointed(new)
         # The round's change and the next round's dangling mass come from one action.
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("prev"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
-        ranks.unpersist()
         ranks = new
         if delta is None or delta < tol:
             break
@@ -145,7 +145,7 @@ def mention_graph(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200,
-                         checkpoint_every: int = 2, hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
+                         hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation with pointer jumping.
 
     Each round a node takes the smallest label among itself and its neighbours,
@@ -163,18 +163,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
     adj = salted.repartition(n_parts, "src", "salt").persist()
     hub_flags = nodes.join(hubs, "id", "left").select("id", F.coalesce("hub", F.lit(False)).alias("hub"))
     labels = hub_flags.select("id", F.col("id").alias("label"), "hub").repartition(n_parts, "id").checkpoint()
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         source_labels = labels.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "label")
         nbr = (adj.join(source_labels, ["src", "salt"])
                .groupBy("dst").agg(F.min("label").alias("nl")))
+        # Both sides of the label-of-label join read this round's step, so it is
+        # cached for the round instead of being computed twice.
         step = (labels.join(nbr.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", "hub", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("id", "hub", F.least("label", F.coalesce("nl", "label")).alias("label"))).persist()
         jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
                 .select("id", "hub", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jump = _checkpointed(jump) if i % checkpoint_every == 0 else jump.persist()
+        jump = _checkpointed(jump)
         changed = (jump.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).count())
-        labels.unpersist()
+        step.unpersist()
         labels = jump
         if changed == 0:
             break
