@@ -59,3 +59,37 @@ def test_session_merge_in_chunks_equals_one_pass(first, second, gap):
     merged_once = loop_merge([], first + second, gap)
     in_chunks = merge_sessions(merge_sessions([], first, gap), second, gap)
     assert in_chunks == merged_once
+
+
+def python_tokens(text):
+    import unicodedata
+    tokens, cur = set(), []
+    for ch in text.lower():
+        if ch.isalpha() or unicodedata.category(ch) == "Nd" or ch in "_-":
+            cur.append(ch)
+        elif cur:
+            tokens.add("".join(cur))
+            cur = []
+    if cur:
+        tokens.add("".join(cur))
+    return tokens
+
+
+# Generated texts: words from the tracked terms in any case, other words,
+# punctuation, digits and non-Latin letters, joined by assorted separators.
+words = st.sampled_from(["covid19", "COVID-19", "social", "Distance", "toilet", "rolles", "who", "WHO's",
+                         "virus", "viruses", "spread", "économie", "lockdown#", "corona", "virus_", "日本"])
+texts = st.lists(st.tuples(words, st.sampled_from([" ", ", ", "\n", "!", "...", "/", ""])), max_size=12).map(
+    lambda parts: "".join(w + sep for w, sep in parts))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.one_of(texts, st.none()), min_size=1, max_size=40))
+def test_tracked_terms_match_python_tokens(spark, values):
+    from feedscope.functions.text import TRACKED_TERMS, with_matched_terms
+    df = spark.createDataFrame(list(enumerate(values)), "id long, text string")
+    got = {r.id: list(r.matched) for r in with_matched_terms(df, TRACKED_TERMS).collect()}
+    for i, v in enumerate(values):
+        toks = set() if v is None else python_tokens(v)
+        exp = [t for t in TRACKED_TERMS if all(w in toks for w in t.lower().split())]
+        assert got[i] == exp, v
