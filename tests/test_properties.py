@@ -93,3 +93,15 @@ def test_tracked_terms_match_python_tokens(spark, values):
         toks = set() if v is None else python_tokens(v)
         exp = [t for t in TRACKED_TERMS if all(w in toks for w in t.lower().split())]
         assert got[i] == exp, v
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text(max_size=40), min_size=1, max_size=40))
+def test_encoded_lines_round_trip(spark, values):
+    import json
+
+    from feedscope.sources.raw import encode_archive_lines
+    df = spark.createDataFrame([(v, None) for v in values], "value string, received_at timestamp")
+    encoded = [r.encoded for r in encode_archive_lines(df).collect()]
+    assert all(e.isascii() for e in encoded)
+    assert [json.loads(e) for e in encoded] == values
