@@ -7,8 +7,9 @@ are still open when the feed drains, so sessions are kept here with
 ``applyInPandasWithState``: the state of an account is its open sessions
 (start, last post, posts), a few numbers each.  Every micro-batch merges the
 account's new posts into them, one Arrow batch at a time (so an account with a
-large share of the feed never has all its posts in memory at once), and emits the account's current sessions, plus a
-tombstone for any session start that a merge removed.  A session leaves the
+large share of the feed never has all its posts in memory at once), then emits
+the sessions that are new or changed, plus a tombstone for any session start
+that a merge removed.  A session leaves the
 state once the watermark has passed its end, since no later post can join it.
 """
 
@@ -68,7 +69,8 @@ def _session_updates(gap_us: int):
             ts = pdf["ts_us"].to_numpy(dtype=np.int64)
             sessions = merge_sessions(sessions, ts[ts >= watermark_us], gap_us)
         removed = {s for s, _, _ in old} - {s for s, _, _ in sessions}
-        rows = [(user_id, s, last + gap_us, n, False) for s, last, n in sessions]
+        unchanged = set(old)
+        rows = [(user_id, s, last + gap_us, n, False) for s, last, n in sessions if (s, last, n) not in unchanged]
         rows += [(user_id, s, None, None, True) for s in sorted(removed)]
         open_sessions = [(s, last, n) for s, last, n in sessions if last + gap_us > watermark_us]
         if open_sessions:
