@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.session import ship_library
+from feedscope.session import fresh_work_dir, ship_library
 
 BLOCK_BYTES = 32 << 20
 
@@ -29,6 +29,13 @@ Keys = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Answer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the cluster's shared work folder and read from there."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bundles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroups Arrow batches into tables of about ``size`` bytes."""
     held, total = [], 0

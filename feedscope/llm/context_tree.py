@@ -15,12 +15,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.blocks import answer_blocks, corpus_counts, to_blocks
+from feedscope.llm.blocks import answer_blocks, corpus_counts, saved, to_blocks
 from feedscope.llm.kernels import SPACES, KeyIndex, SpanHasher, counted, slices, utf8
-from feedscope.session import ensure_checkpoint_dir
 
 SPACE, END = 32, 10
 #: Bytes handled at once; keeps working arrays near the processor's cache.
@@ -93,58 +92,105 @@ def _keys(depth: int, folds: int, fold: int):
     return keys
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series after six steps up; exact to about 1e-9 for x >= 0.5."""
     y = x + 6
-    steps = F.log(x) + F.log(x + 1) + F.log(x + 2) + F.log(x + 3) + F.log(x + 4) + F.log(x + 5)
-    series = 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-    return (y - 0.5) * F.log(y) - y + F.lit(0.5 * math.log(2 * math.pi)) + series - steps
+    steps = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
+    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + series - steps
+
+
+class Level:
+    """All nodes of one context length: a node is a context with the bits of the next byte so far.
+
+    ``zeros`` and ``ones`` count the next bits seen there and ``below`` is the
+    log weight of the longer contexts.
+    """
+
+    def __init__(self, nodes, zeros, ones, below=None):
+        self.nodes, at, self.inside = np.unique(nodes, return_index=True, return_inverse=True)
+        total = lambda x: np.bincount(self.inside, x, len(self.nodes))
+        self.zeros, self.ones = total(zeros), total(ones)
+        self.all = (_log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5)
+                    - _log_gamma(self.zeros + self.ones + 1) - math.log(math.pi))
+        self.stop = np.ones(len(self.nodes))
+        if below is not None:
+            below = total(below)
+            self.stop = 1 / (1 + np.exp(np.minimum(below - self.all, 700)))
+            self.all = np.logaddexp(self.all, below) - math.log(2)
+
+    def up(self, length: int) -> Level:
+        """The level of contexts one byte shorter, of ``length`` bytes."""
+        parents = self.nodes & np.uint64((1 << 8 * length + 8) - 1)
+        return Level(parents, self.zeros, self.ones, self.all)
+
+    def chance(self, sure, open_):
+        """Chance of a 1, as a sum over the lengths so far, and the weight left for longer contexts."""
+        one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        return sure + open_ * self.stop * one, open_ * (1 - self.stop)
+
+
+def _levels(keys: np.ndarray, n: np.ndarray, depth: int, top: int) -> list[Level]:
+    """Levels from ``depth`` to ``top`` context bytes; the first one's ``inside`` has eight parts, one for each bit."""
+    context, byte = keys >> np.uint64(8) << np.uint64(8), (keys & np.uint64(255)) | np.uint64(256)
+    nodes = np.concatenate([context | byte >> np.uint64(8 - bit) for bit in range(8)])
+    one = np.concatenate([(byte >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)]).astype(np.float64)
+    n = np.tile(n.astype(np.float64), 8)
+    levels = [Level(nodes, n * (1 - one), n * one)]
+    for length in range(depth - 1, top - 1, -1):
+        levels.append(levels[-1].up(length))
+    return levels
 
 
 def tree_model(counts: DataFrame, depth: int) -> DataFrame:
     """``key, value``: log10 probability of each byte after its context.
 
     ``counts`` has a row for every context and byte (``key`` as made by
-    ``context_keys``) with its count ``n``, which may be 0.  A node of the tree
-    is a context with the bits of the byte so far.
+    ``context_keys``) with its count ``n``, which may be 0.  Contexts that share
+    their last bytes form a subtree; a task handles whole subtrees, each of at
+    most 2^24 keys.  The top of the tree, with contexts of up to ``depth - 3``
+    bytes, is what the subtrees' roots add up to.
     """
-    bits = (F.col("key").bitwiseAND(255) + 256).cast("int")
-    choice = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
-    choice = choice.select(
-        "key", "n",
-        (F.expr("shiftright(key, 8)") * 256 + F.call_function("shiftright", bits, 8 - F.col("bit"))).alias("node"),
-        F.call_function("shiftright", bits, 7 - F.col("bit")).bitwiseAND(1).alias("one"))
-    level = choice.groupBy("node").agg(
-        F.sum(F.when(F.col("one") == 0, F.col("n")).otherwise(0)).alias("n0"),
-        F.sum(F.when(F.col("one") == 1, F.col("n")).otherwise(0)).alias("n1"), F.lit(0.0).alias("below"))
-    levels = []
-    for d in range(depth, -1, -1):
-        a, b = F.col("n0"), F.col("n1")
-        own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0) - F.lit(math.log(math.pi))
-        gap = F.col("below") - F.col("own")
-        level = level.withColumn("own", own).select(
-            "node", "n0", "n1",
-            (F.lit(1.0) if d == depth else 1 / (1 + F.exp(F.least(gap, F.lit(700.0))))).alias("stop"),
-            (F.col("own") if d == depth else F.greatest("own", "below") + F.log1p(F.exp(-F.abs(gap))) - math.log(2)).alias("all"))
-        level = level.checkpoint()
-        levels.append(level)
-        up = F.col("node").bitwiseAND((1 << 8 * d) - 1) if d else None
-        if d:
-            level = level.groupBy(up.alias("node")).agg(
-                F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("all").alias("below"))
-    # From the root down: the chance of a 1 is ``sure`` plus ``open`` times what longer contexts say.
-    path = None
-    for d, level in enumerate(reversed(levels)):
-        if path is None:
-            level = level.withColumns({"sure": F.lit(0.0), "open": F.lit(1.0)})
-        else:
-            level = (level.withColumn("parent", F.col("node").bitwiseAND((1 << 8 * d) - 1))
-                     .join(path.select(F.col("node").alias("parent"), "sure", "open"), "parent"))
-        one = (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
-        path = level.select("node", (F.col("sure") + F.col("open") * F.col("stop") * one).alias("sure"),
-                            (F.col("open") * (1 - F.col("stop"))).alias("open"))
-    chance = F.when(F.col("one") == 1, F.col("sure")).otherwise(1 - F.col("sure"))
-    return choice.join(path, "node").groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+    top = depth - 2
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = F.expr(f"shiftright(key, 8) & {(1 << 8 * top) - 1}")
+    counts = counts.repartition(parts, split)
+
+    def roots(batches):
+        table = pa.Table.from_batches(batches)
+        if table.num_rows:
+            level = _levels(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth, top)[-1]
+            yield pa.RecordBatch.from_pydict({
+                "node": level.nodes.view(np.int64), "zeros": level.zeros, "ones": level.ones, "below": level.all})
+
+    roots_ = counts.mapInArrow(roots, "node long, zeros double, ones double, below double")
+    parent = F.col("node").bitwiseAND((1 << 8 * top) - 1)
+    crown = roots_.groupBy(parent.alias("node")).agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toPandas()
+    levels = [Level(crown["node"].to_numpy().view(np.uint64), *(crown[c].to_numpy() for c in ("zeros", "ones", "below")))]
+    for length in range(top - 2, -1, -1):
+        levels.append(levels[-1].up(length))
+    sure, open_ = levels[-1].chance(np.zeros(len(levels[-1].nodes)), 1.0)
+    for longer, shorter in zip(levels[-2::-1], levels[:0:-1]):
+        sure, open_ = longer.chance(sure[shorter.inside], open_[shorter.inside])
+    crown_nodes = levels[0].nodes
+
+    def values(batches):
+        table = pa.Table.from_batches(batches)
+        if not table.num_rows:
+            return
+        key = table["key"].to_numpy().view(np.uint64)
+        levels = _levels(key, table["n"].to_numpy(), depth, top)
+        at = np.searchsorted(crown_nodes, levels[-1].nodes & np.uint64((1 << 8 * top) - 1))
+        one, rest = levels[-1].chance(sure[at], open_[at])
+        for longer, shorter in zip(levels[-2::-1], levels[:0:-1]):
+            one, rest = longer.chance(one[shorter.inside], rest[shorter.inside])
+        value = np.zeros(len(key))
+        for bit, inside in enumerate(levels[0].inside.reshape(8, -1)):
+            is_one = (key >> np.uint64(7 - bit)) & np.uint64(1) == 1
+            value += np.log10(np.where(is_one, one[inside], 1 - one[inside]))
+        yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "value": value})
+
+    return counts.mapInArrow(values, "key long, value double")
 
 
 def score_texts(docs: DataFrame, depth: int = 5, folds: int = 5, fold: int = 1) -> DataFrame:
@@ -157,10 +203,9 @@ def score_texts(docs: DataFrame, depth: int = 5, folds: int = 5, fold: int = 1)
     counts as empty, a null id as training data; every row gives one row, and
     other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keys = _keys(depth, folds, fold)
-    counts = corpus_counts(docs, keys).checkpoint()
+    counts = saved(corpus_counts(docs, keys), "corpus-counts")
     words = counts.where("key < 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     model = tree_model(counts.where("key >= 0"), depth)
