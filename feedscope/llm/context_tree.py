@@ -165,7 +165,7 @@ def tree_model(counts: DataFrame, depth: int) -> DataFrame:
 
     roots_ = counts.mapInArrow(roots, "node long, zeros double, ones double, below double")
     parent = F.col("node").bitwiseAND((1 << 8 * top) - 1)
-    crown = roots_.groupBy(parent.alias("node")).agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toPandas()
+    crown = roots_.groupBy(parent.alias("node")).agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow().to_pandas()
     levels = [Level(crown["node"].to_numpy().view(np.uint64), *(crown[c].to_numpy() for c in ("zeros", "ones", "below")))]
     for length in range(top - 2, -1, -1):
         levels.append(levels[-1].up(length))

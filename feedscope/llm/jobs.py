@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from feedscope.llm import context_tree
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedscope.llm import best_fit_packing, context_tree, language_id, personal_data, source_mixing
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -14,3 +17,40 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def context_tree_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document's text, and of the same text under word frequencies."""
     return context_tree.score_texts(read_documents(spark, base_dir))
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens placed in sequences of at most 2,048."""
+    return best_fit_packing.pack_documents(read_documents(spark, base_dir), tokenizer_file())
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's language, learned from the four fifths of documents not held out."""
+    docs = read_documents(spark, base_dir)
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    found = language_id.identify_language(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, a digest and a list of the personal data in every document."""
+    docs = read_documents(spark, base_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("exact")), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents repeated or left out so that large sources weigh less, in random order."""
+    return source_mixing.mix_sources(read_documents(spark, base_dir))
