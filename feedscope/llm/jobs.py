@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import best_fit_packing, context_tree, language_id, personal_data, source_mixing
+from feedscope.llm import (best_fit_packing, context_tree, language_id, near_duplicates, personal_data, quality_rules,
+                           repeated_passages, source_mixing, spot_signatures, trusted_perplexity)
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +55,31 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents repeated or left out so that large sources weigh less, in random order."""
     return source_mixing.mix_sources(read_documents(spark, base_dir))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return spot_signatures.compare_with_edits(read_documents(spark, base_dir))
+
+
+def voted_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, and what they counted."""
+    return quality_rules.filter_by_rules(read_documents(spark, base_dir))
+
+
+def trusted_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's perplexity under trusted texts, and whether its language's threshold allows it."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    docs = read_documents(spark, base_dir).select("doc_id", "lang", "text")
+    return trusted_perplexity.judge_quality(docs, labels, with_text=False)
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked to."""
+    return near_duplicates.link_documents(read_documents(spark, base_dir))
+
+
+def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(read_documents(spark, base_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
