@@ -23,7 +23,7 @@ from feedscope.llm.blocks import bundles, to_blocks, unpack
 from feedscope.llm.kernels import SpanHasher, counted, slices, utf8
 from feedscope.session import ship_library
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SLICE = 2 << 20
 #: Room for a position in the longest text, beside the leading bits of a hash.
 _PLACE = np.uint64((1 << 31) - 1)
@@ -110,7 +110,7 @@ def later_copies(pieces: DataFrame, length: int) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key, seen = None, np.zeros(0, np.uint64)
-        for table in bundles(batches, 16 << 20):
+        for table in bundles(batches, 4 << 20):
             column = table["bytes"].combine_chunks().cast(pa.large_binary())
             at = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
             data = np.frombuffer(column.buffers()[2], np.uint8)[at[0]:at[-1]]
