@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedscope.session import fresh_work_dir, ship_library
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 Keys = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Answer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
@@ -81,6 +81,7 @@ def corpus_counts(docs: DataFrame, keys: Keys, size: int = BLOCK_BYTES) -> DataF
         for table in bundles(batches, size):
             key, n = keys(table)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -102,6 +103,7 @@ def answer_blocks(blocks: DataFrame, keys: Keys, values: DataFrame, answer: Answ
 
     def reply(documents: pa.Table, found: pa.Table) -> pa.Table:
         key, value = (found[c].to_numpy() for c in ("key", "value"))
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(answer(unpack(x.as_buffer()), key.view(np.uint64), value) for x in documents["body"])
 
     asked = blocks.mapInArrow(ask, "block long, key long")

@@ -23,7 +23,7 @@ from feedscope.llm.kernels import SPACES, KeyIndex, SpanHasher, counted, slices,
 
 SPACE, END = 32, 10
 #: Bytes handled at once; keeps working arrays near the processor's cache.
-SLICE = 2 << 20
+SLICE = 1 << 20
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[list(SPACES)] = SPACE
 _PLAIN[65:91] += 32
