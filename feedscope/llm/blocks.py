@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.llm.kernels import release_memory
 from feedscope.session import fresh_work_dir, ship_library
 
 BLOCK_BYTES = 16 << 20
@@ -81,7 +82,7 @@ def corpus_counts(docs: DataFrame, keys: Keys, size: int = BLOCK_BYTES) -> DataF
         for table in bundles(batches, size):
             key, n = keys(table)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -100,10 +101,11 @@ def answer_blocks(blocks: DataFrame, keys: Keys, values: DataFrame, answer: Answ
                 for start in range(0, len(key), 1 << 18):
                     part = key[start:start + (1 << 18)].view(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(part)], ["block", "key"])
+                release_memory()
 
     def reply(documents: pa.Table, found: pa.Table) -> pa.Table:
         key, value = (found[c].to_numpy() for c in ("key", "value"))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_tables(answer(unpack(x.as_buffer()), key.view(np.uint64), value) for x in documents["body"])
 
     asked = blocks.mapInArrow(ask, "block long, key long")

@@ -157,8 +157,8 @@ def tree_model(counts: DataFrame, depth: int) -> DataFrame:
     counts = counts.repartition(parts, split)
 
     def roots(batches):
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
             level = _levels(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth, top)[-1]
             yield pa.RecordBatch.from_pydict({
                 "node": level.nodes.view(np.int64), "zeros": level.zeros, "ones": level.ones, "below": level.all})
@@ -175,9 +175,9 @@ def tree_model(counts: DataFrame, depth: int) -> DataFrame:
     crown_nodes = levels[0].nodes
 
     def values(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        if not (held := list(batches)):
             return
+        table = pa.Table.from_batches(held)
         key = table["key"].to_numpy().view(np.uint64)
         levels = _levels(key, table["n"].to_numpy(), depth, top)
         at = np.searchsorted(crown_nodes, levels[-1].nodes & np.uint64((1 << 8 * top) - 1))

@@ -120,7 +120,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     placed = (Bucketizer(splits=splits, inputCol="place", outputCol="part", handleInvalid="keep")
               .transform(docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))))
               .select(F.col("part").cast("int").alias("part"), "doc_id", "text", F.lit(False).alias("guest")))
