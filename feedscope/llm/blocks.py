@@ -81,7 +81,10 @@ def corpus_counts(docs: DataFrame, keys: Keys, size: int = BLOCK_BYTES) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in bundles(batches, size):
             key, n = keys(table)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+            for start in range(0, len(key), 1 << 18):
+                part = slice(start, start + (1 << 18))
+                yield pa.RecordBatch.from_arrays([pa.array(key[part].view(np.int64)), pa.array(n[part])], ["key", "n"])
+            del key, n
             release_memory()
 
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -105,8 +108,9 @@ def answer_blocks(blocks: DataFrame, keys: Keys, values: DataFrame, answer: Answ
 
     def reply(documents: pa.Table, found: pa.Table) -> pa.Table:
         key, value = (found[c].to_numpy() for c in ("key", "value"))
+        out = pa.concat_tables(answer(unpack(x.as_buffer()), key.view(np.uint64), value) for x in documents["body"])
         release_memory()
-        return pa.concat_tables(answer(unpack(x.as_buffer()), key.view(np.uint64), value) for x in documents["body"])
+        return out
 
     asked = blocks.mapInArrow(ask, "block long, key long")
     found = asked.join(values.select("key", "value"), "key").select("block", "key", "value")

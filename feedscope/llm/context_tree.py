@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.blocks import answer_blocks, corpus_counts, saved, to_blocks
-from feedscope.llm.kernels import SPACES, KeyIndex, SpanHasher, counted, slices, utf8
+from feedscope.llm.kernels import SPACES, KeyCounts, KeyIndex, SpanHasher, counted, slices, utf8
 
 SPACE, END = 32, 10
 #: Bytes handled at once; keeps working arrays near the processor's cache.
@@ -75,19 +75,15 @@ def _keys(depth: int, folds: int, fold: int):
 
     def keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         test = held_out(table["doc_id"], folds, fold)
-        found: dict[bool, list] = {True: [], False: []}
+        found = KeyCounts()
         for start, stop, data, at in _text_slices(table):
             ends = np.flatnonzero((data == SPACE) | (data == END))
             for pair, where in ((token_keys(data), ends), (context_keys(data, at, depth), np.arange(len(data)))):
                 tested = test[start:stop][np.searchsorted(at, where, side="right") - 1]
                 for side in (True, False):
-                    found[side].append(counted(pair[tested == side]))
-        parts = [(k, n * (not side)) for side in (True, False) for k, n in found[side]]
-        key, n = np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
-        order = np.argsort(key)
-        key, n = key[order], n[order]
-        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
-        return key[first], np.add.reduceat(n, first) if len(key) else n
+                    key, n = counted(pair[tested == side])
+                    found.add(key, n * (not side))
+        return found.total()
 
     return keys
 

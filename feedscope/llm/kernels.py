@@ -138,3 +138,28 @@ def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return keys, np.zeros(0, np.int64)
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return keys[first], np.diff(np.r_[first, len(keys)])
+
+
+class KeyCounts:
+    """Adds up counts by key, merging as it goes so that repeated keys take no room."""
+
+    def __init__(self):
+        self.parts, self.waiting, self.known = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((keys, n))
+        self.waiting += len(keys)
+        if self.waiting > max(1 << 19, self.known):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys in order, and their counts."""
+        keys, n = (np.concatenate(x) for x in zip(*self.parts))
+        self.parts.clear()
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        if len(keys):
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            keys, n = keys[first], np.add.reduceat(n, first)
+        self.parts, self.waiting, self.known = [(keys, n)], 0, len(keys)
+        return keys, n
