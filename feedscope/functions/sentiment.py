@@ -29,19 +29,9 @@ from feedscope.functions.text import ascii_only
 
 WORD_TOKEN = r"[a-z]+(?:'[a-z]+)?"
 
-# Largest lexicon and modifier list that is broadcast to every task.
-MAX_SCORER_WORDS = 5_000_000
-
 KEY = ["_pid", "_th"]
 
 
-def check_scorer_size(lexicon: DataFrame, modifiers: DataFrame) -> None:
-    """The broadcast sides must have a proven bound; raise when they exceed it."""
-    n = lexicon.select("word").unionByName(modifiers.select("word")).count()
-    if n > MAX_SCORER_WORDS:
-        raise ValueError(f"lexicon and modifiers hold {n} words, above {MAX_SCORER_WORDS}")
-
-
 def word_tokens(text: Column) -> Column:
     """Scoring tokens of ``text``; an empty array for NULL text."""
     toks = F.regexp_extract_all(F.lower(ascii_only(text)), F.lit(WORD_TOKEN), 0)
@@ -65,7 +55,6 @@ def key_scores(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame, carry:
     ``rows`` must already be ``keyed``; ``carry`` columns (functions of the row,
     such as language or day) become part of the key.
     """
-    check_scorer_size(lexicon, modifiers)
     key = KEY + list(carry)
     t = F.col("_t")
     n = F.size(t)
@@ -75,9 +64,9 @@ def key_scores(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame, carry:
         t.alias("tok"),
         F.concat(F.array(none), F.slice(t, 1, F.greatest(n - 1, F.lit(0)))).alias("p1"),
         F.concat(F.array(none, none), F.slice(t, 1, F.greatest(n - 2, F.lit(0)))).alias("p2"))).alias("pos", "z"))
-    lex = F.broadcast(lexicon.select(F.col("word").alias("tok"), F.col("weight").cast("bigint").alias("w")))
-    r1 = F.broadcast(modifiers.select(F.col("word").alias("p1"), F.col("role").alias("r1")))
-    r2 = F.broadcast(modifiers.select(F.col("word").alias("p2"), F.col("role").alias("r2")))
+    lex = lexicon.select(F.col("word").alias("tok"), F.col("weight").cast("bigint").alias("w"))
+    r1 = modifiers.select(F.col("word").alias("p1"), F.col("role").alias("r1"))
+    r2 = modifiers.select(F.col("word").alias("p2"), F.col("role").alias("r2"))
     hits = (spread.select(*key, "pos", "z.tok", "z.p1", "z.p2")
             .join(lex, "tok").join(r1, "p1", "left").join(r2, "p2", "left")
             .select(*key, "pos", (F.col("w")

@@ -24,7 +24,7 @@ def event_time(created_at: Column | str) -> Column:
     """``created_at`` as a TIMESTAMP, or NULL when it does not follow the layout."""
     c = _col(created_at)
     return F.when(
-        (F.length(c) == 30) & (F.substring(c, 20, 7) == F.lit(" +0000 ")),
+        (F.length(c) == 30) & (F.substring(c, 4, 1) == " ") & (F.substring(c, 20, 7) == F.lit(" +0000 ")),
         F.try_to_timestamp(F.substring(c, 5, 26), F.lit(TIME_LAYOUT)),
     )
 

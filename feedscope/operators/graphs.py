@@ -70,7 +70,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``.  Returns
     ``user_id, score``; scores sum to 1.  Stops when the L1 change of a round is
-    below ``tol`` or after ``max_iter`` rounds.
+    below ``tol``; raises an error if that takes over ``max_iter`` rounds.
+    A ``tol`` of 0 runs exactly ``max_iter`` rounds.
 
     A round is one grouped aggregate: every node contributes a row carrying its
     current rank (so nodes without in-edges keep a row), every edge a row
@@ -123,6 +124,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ranks = new
         if delta is None or delta < tol:
             break
+    else:
+        if tol > 0:
+            raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     shares.unpersist()
     return ranks.select(F.col("id").alias("user_id"), F.col("rank").alias("score"))
 
@@ -180,6 +184,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
         labels = jump
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"{changed} labels still change after {max_iter} rounds")
     adj.unpersist()
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "label")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedscope.operators import accounts, activity, content, geo, hashtags, reposts, sentiment, wordcount
-from feedscope.sources.files import read_csv, write_csv, write_lines, write_parquet
+from feedscope.sources.files import from_one_line, on_one_line, read_csv, write_csv, write_lines, write_parquet
 
 POST_CSV_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -19,9 +19,22 @@ POST_CSV_SCHEMA = T.StructType([
 
 
 def export_posts_csv(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
-    """Writes id, time, author handle and text as CSV part files; returns the files read back."""
-    write_csv(posts.select("id", "created_at", F.col("user.screen_name").alias("screen_name"), "text"), path)
-    return read_csv(spark, path, POST_CSV_SCHEMA)
+    """Writes id, time, author handle and text as CSV part files; returns the files read back.
+
+    Raises an error if the files do not hold exactly the rows they were made from.
+    """
+    rows = posts.select("id", "created_at", F.col("user.screen_name").alias("screen_name"), "text")
+    write_csv(rows, path)
+    written = read_csv(spark, path, POST_CSV_SCHEMA)
+    if digest(rows) != digest(written):
+        raise ValueError(f"the CSV files in {path} differ from the posts they were written from")
+    return written
+
+
+def digest(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes, whatever their order; NULL and an empty string differ."""
+    marked = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    return tuple(rows.agg(F.count("*"), F.sum(marked.cast("decimal(38,0)"))).first())
 
 
 def write_dedup_posts(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
@@ -35,13 +48,13 @@ _PAIR = r"^\((.*),(\d+)\)$"
 
 
 def write_count_pairs(counts: DataFrame, key: str, path: str) -> None:
-    line = F.concat(F.lit("("), F.col(key), F.lit(","), F.col("n").cast("string"), F.lit(")"))
+    line = F.concat(F.lit("("), on_one_line(F.col(key)), F.lit(","), F.col("n").cast("string"), F.lit(")"))
     write_lines(counts.select(line.alias("value")), path)
 
 
 def read_count_pairs(spark: SparkSession, path: str, key: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.regexp_extract("value", f"(?s){_PAIR}", 1).alias(key),
+    return lines.select(from_one_line(F.regexp_extract("value", f"(?s){_PAIR}", 1)).alias(key),
                         F.regexp_extract("value", f"(?s){_PAIR}", 2).cast("bigint").alias("n"))
 
 
@@ -51,7 +64,7 @@ def hashtag_url_word_count(spark: SparkSession, posts: DataFrame, out_dir: str)
     The counts come from the token elements themselves, so a token is never cut
     or merged by the file's separator.
     """
-    write_lines(wordcount.token_file_lines(posts), f"{out_dir}/tokens")
+    write_lines(wordcount.token_file_lines(posts).select(on_one_line(F.col("value")).alias("value")), f"{out_dir}/tokens")
     write_count_pairs(wordcount.entity_token_counts(posts), "token", f"{out_dir}/counts")
     return read_count_pairs(spark, f"{out_dir}/counts", "token")
 

@@ -62,10 +62,10 @@ def upsert_feed_by_day(spark: SparkSession, lines: DataFrame, work_dir: str) ->
     from feedscope.sources.raw import good_posts
     staged_path = f"{work_dir}/staged"
     posts = good_posts(lines)
-    (batch_snapshots(posts.withColumn("_day", F.to_date("received_at")), extra=["_day"])
-     .withColumnRenamed("_day", "arrival_day")
-     .write.partitionBy("arrival_day").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
+    rows = (batch_snapshots(posts.withColumn("_day", F.to_date("received_at")), extra=["_day"])
+            .withColumnRenamed("_day", "arrival_day"))
+    rows.write.partitionBy("arrival_day").parquet(staged_path)
+    staged = spark.read.schema(rows.schema).parquet(staged_path)
     days = [r.arrival_day for r in staged.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     current = None
     table = staged.select(*PROFILE_TABLE_COLUMNS)

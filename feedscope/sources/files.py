@@ -3,16 +3,15 @@
 Writers refuse an existing output folder unless the caller passes another
 ``mode``, so no call replaces data it did not make.  CSV is written so that it
 reads back unchanged: fields are quoted with ``"``
-and embedded quotes doubled, leading and trailing spaces are kept, a NULL is an
-unquoted ``\\N`` while an empty string is ``""`` (so a field whose whole value
-is the two characters ``\\N`` reads back as NULL).  Reading back uses the
+and embedded quotes doubled, leading and trailing spaces are kept, and a NULL is
+an unquoted empty field while an empty string is ``""``.  Reading back uses the
 same options, ``multiLine`` for quoted newlines, and a declared schema so
 64-bit ids keep every digit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +23,10 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "lineSep": "\n",
 }
+# Stands for an unquoted empty field while reading; no captured text holds it.
+NULL_MARK = "\x01null\x02"
 
 
 def read_posts_json(spark: SparkSession, path: str, schema: T.StructType = POST) -> DataFrame:
@@ -43,6 +44,16 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).text(path)
 
 
+def on_one_line(text: Column) -> Column:
+    """``text`` with backslashes and line breaks written as ``\\s``, ``\\n`` and ``\\r``."""
+    return F.replace(F.replace(F.replace(text, F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def from_one_line(text: Column) -> Column:
+    """The text that ``on_one_line`` was given."""
+    return F.replace(F.replace(F.replace(text, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")), F.lit("\\s"), F.lit("\\"))
+
+
 def write_pairs(counts: DataFrame, key: str, path: str, count: str = "n") -> None:
     """Writes ``(key, count)`` pairs as ``key<TAB>count`` text lines."""
     write_lines(counts.select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value")), path)
@@ -54,7 +65,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", NULL_MARK).option("multiLine", "true").schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -24,14 +24,20 @@ from feedscope.sources.schema import POST
 
 REASONS = ("blank", "malformed", "no_id")
 
+# Top-level keys of the feed's own notices: deleted posts and rate limits.
+NOTICE_KEYS = ("delete", "limit")
+
 # A blank line holds only these white-space characters (the set Python's str.isspace accepts).
 BLANK_LINE = r"^[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*$"
 
 
 def _is_object(value: Column) -> Column:
-    # json_object_keys is NULL for invalid JSON and for any non-object value;
-    # the closing brace rules out trailing text after the object.
-    return F.json_object_keys(value).isNotNull() & F.regexp_replace(value, r"\s+$", "").endswith("}")
+    # json_object_keys is NULL for invalid JSON and for any non-object value, but
+    # it ignores what follows the object.  Text that follows would break the
+    # array or the object that the line is put in here, whatever it closes.
+    return (F.json_object_keys(value).isNotNull()
+            & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1).eqNullSafe(True)
+            & F.json_object_keys(F.concat(F.lit('{"line":'), value, F.lit("}"))).isNotNull())
 
 
 def classify(raw: DataFrame, value: str = "value") -> DataFrame:
@@ -45,6 +51,11 @@ def classify(raw: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("good", F.col("reason").isNull()))
 
 
+def is_notice(value: Column) -> Column:
+    """Whether a line without a post id is one of the feed's notices."""
+    return F.coalesce(F.arrays_overlap(F.json_object_keys(value), F.array(*map(F.lit, NOTICE_KEYS))), F.lit(False))
+
+
 def split_rejects(raw: DataFrame) -> DataFrame:
     """Every line with ``good``, its ``reason`` (NULL when good) and the post id of good lines."""
     c = classify(raw)

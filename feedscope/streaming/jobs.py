@@ -34,8 +34,11 @@ class FeedSource:
 
 
 def capture_source(base_dir: str) -> FeedSource:
-    """The ``raw_posts`` table of a capture folder, read as a feed."""
-    return FeedSource(base_dir, "raw_posts.parquet")
+    """The ``raw_posts`` table of a capture folder, read as a feed.
+
+    The pattern matches the table by name, so it may be one file or a folder of part files.
+    """
+    return FeedSource(f"{base_dir}/raw_posts.parque[t]")
 
 
 def run_upsert(spark: SparkSession, stream: DataFrame, work: str, keys, columns) -> DataFrame:

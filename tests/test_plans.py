@@ -24,7 +24,7 @@ def test_ingest_partitions_by_date_and_quarantines(spark, odd_dir):
     result = ingest.ingest_raw_lines(spark, lines, out)
     counts = dict(result.counts(spark).collect())
     assert sum(counts.values()) == lines.count()
-    assert set(counts) <= {"good", "blank", "malformed", "no_id"}
+    assert set(counts) <= {"good", "blank", "malformed", "no_id", "notice"}
     rejects = result.rejects(spark)
     assert rejects.count() == lines.count() - counts["good"]
     assert rejects.where("value IS NULL AND reason <> 'blank'").count() == 0
