@@ -378,6 +378,21 @@ def analysis_report(spark, base_dir):
     return report(spark, _p(spark, base_dir), *_lex(spark, base_dir), fresh_work_dir(spark, "analysis_report"))
 
 
+def capture_report(spark, base_dir):
+    """Lands the raw capture as full posts and writes the seventeen analyses of them; returns the index."""
+    from feedscope.plans.exports import analysis_report as report
+    from feedscope.plans.ingest import land_full_posts
+    out = fresh_work_dir(spark, "capture_report")
+    posts = land_full_posts(spark, read_raw_posts(spark, base_dir), f"{out}/posts")
+    return report(spark, posts, *_lex(spark, base_dir), f"{out}/report")
+
+
+def report_shares(spark, base_dir):
+    """The percentages of the report's pie charts."""
+    from feedscope.plans.exports import report_shares as shares
+    return shares(_p(spark, base_dir))
+
+
 def upsert_author_profiles(spark, base_dir):
     """Merges raw_posts into the author table one arrival day at a time; returns the final table."""
     from feedscope.plans.upsert import upsert_feed_by_day

@@ -36,28 +36,33 @@ def latest_profiles(posts: DataFrame, fields: list[str] | None = None) -> DataFr
                                       for f in fields])
 
 
+def _profiles(posts: DataFrame, fields: list[str], authors: DataFrame | None) -> DataFrame:
+    """The ``fields`` of every author, from the stored profile table ``authors`` if there is one."""
+    return latest_profiles(posts, fields) if authors is None else authors.select("user_id", *fields)
+
+
 def author_profiles(posts: DataFrame) -> DataFrame:
     """The author profile table: one latest snapshot per posting account."""
     return latest_profiles(posts)
 
 
-def top_verified_authors(posts: DataFrame, k: int = 20) -> DataFrame:
+def top_verified_authors(posts: DataFrame, k: int = 20, authors: DataFrame | None = None) -> DataFrame:
     """Verified authors with a name, by followers (latest snapshot), top ``k``."""
-    a = latest_profiles(posts, ["name", "verified", "followers_count"]).where(
+    a = _profiles(posts, ["name", "verified", "followers_count"], authors).where(
         F.col("verified") & F.col("name").isNotNull())
     return top_k(a.select("user_id", "name", "followers_count"), k,
                  [F.desc_nulls_last("followers_count"), F.asc("user_id")])
 
 
-def top_authors_by_friends(posts: DataFrame, k: int = 20) -> DataFrame:
+def top_authors_by_friends(posts: DataFrame, k: int = 20, authors: DataFrame | None = None) -> DataFrame:
     """Authors following the most accounts, top ``k``."""
-    a = latest_profiles(posts, ["name", "friends_count"])
+    a = _profiles(posts, ["name", "friends_count"], authors)
     return top_k(a, k, [F.desc_nulls_last("friends_count"), F.asc("user_id")])
 
 
-def top_located_authors(posts: DataFrame, k: int = 10) -> DataFrame:
+def top_located_authors(posts: DataFrame, k: int = 10, authors: DataFrame | None = None) -> DataFrame:
     """Authors with a stated location, by followers over all locations, top ``k``."""
-    a = (latest_profiles(posts, ["screen_name", "location", "followers_count"])
+    a = (_profiles(posts, ["screen_name", "location", "followers_count"], authors)
          .where(F.col("location").isNotNull()))
     return top_k(a, k, [F.desc_nulls_last("followers_count"), F.asc("user_id")])
 
@@ -92,38 +97,25 @@ def approx_follower_quantiles(posts: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
             .select(F.col("p.q").alias("q"), F.col("p.f").cast("bigint").alias("followers")))
 
 
-def _union_distinct_flag_counts(posts: DataFrame, flag: str) -> DataFrame:
-    left = (latest_profiles(posts, [flag]).where(F.col(flag).isNotNull())
-            .groupBy(F.col(flag).alias("flag")).count())
-    right = (posts.where(F.col(f"retweeted_status.user.{flag}").isNotNull())
-             .groupBy(F.col(f"retweeted_status.user.{flag}").alias("flag")).count())
-    return left.unionByName(right).distinct()
-
-
-def flag_counts(posts: DataFrame, flag: str, union_distinct: bool = True) -> DataFrame:
+def flag_counts(posts: DataFrame, flag: str, union_distinct: bool = True, authors: DataFrame | None = None) -> DataFrame:
     """Authors per value of a profile flag plus one per repost of an original by an author with it.
 
     The two sides' ``(count, flag)`` pairs are combined with a distinct union
     (the report's established definition), so equal counts for one flag collapse; pass
     ``union_distinct=False`` to add both sides in full.
     """
-    if union_distinct:
-        both = _union_distinct_flag_counts(posts, flag)
-    else:
-        left = (latest_profiles(posts, [flag]).where(F.col(flag).isNotNull())
-                .groupBy(F.col(flag).alias("flag")).count())
-        right = (posts.where(F.col(f"retweeted_status.user.{flag}").isNotNull())
-                 .groupBy(F.col(f"retweeted_status.user.{flag}").alias("flag")).count())
-        both = left.unionByName(right)
-    return both.groupBy("flag").agg(F.sum("count").cast("bigint").alias("n"))
+    original = F.col(f"retweeted_status.user.{flag}")
+    both = (_profiles(posts, [flag], authors).where(F.col(flag).isNotNull()).groupBy(F.col(flag).alias("flag")).count()
+            .unionByName(posts.where(original.isNotNull()).groupBy(original.alias("flag")).count()))
+    return (both.distinct() if union_distinct else both).groupBy("flag").agg(F.sum("count").cast("bigint").alias("n"))
 
 
-def background_image_counts(posts: DataFrame, union_distinct: bool = True) -> DataFrame:
-    return flag_counts(posts, "profile_use_background_image", union_distinct)
+def background_image_counts(posts: DataFrame, union_distinct: bool = True, authors: DataFrame | None = None) -> DataFrame:
+    return flag_counts(posts, "profile_use_background_image", union_distinct, authors)
 
 
-def geo_enabled_counts(posts: DataFrame, union_distinct: bool = True) -> DataFrame:
-    return flag_counts(posts, "geo_enabled", union_distinct)
+def geo_enabled_counts(posts: DataFrame, union_distinct: bool = True, authors: DataFrame | None = None) -> DataFrame:
+    return flag_counts(posts, "geo_enabled", union_distinct, authors)
 
 
 def distinct_account_flags(posts: DataFrame, flag: str = "geo_enabled") -> DataFrame:

@@ -77,9 +77,12 @@ def hashtag_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     """Negative, neutral and positive posts per lower-cased hashtag.
 
     A post counts once for each distinct hashtag it carries; its label comes
-    from its whole text.
+    from its whole text.  Posts are scored and counted by their set of hashtags
+    before the sets are taken apart, so no text is scored twice.
     """
-    tags = F.array_distinct(F.filter(F.transform(F.col("entities.hashtags"), lambda h: F.lower(h["text"])),
-                                     lambda t: t.isNotNull()))
-    rows = posts.select("id", "text", F.explode(tags).alias("hashtag"))
-    return label_counts(rows, lexicon, modifiers, group=["hashtag"])
+    tags = F.array_sort(F.array_distinct(F.filter(F.transform(F.col("entities.hashtags"), lambda h: F.lower(h["text"])),
+                                                  lambda t: t.isNotNull())))
+    rows = posts.where(F.size("entities.hashtags") > 0).select("id", "text", tags.alias("tags"))
+    counts = label_counts(rows, lexicon, modifiers, group=["tags"])
+    return counts.withColumn("hashtag", F.explode("tags")).groupBy("hashtag").agg(
+        *[F.sum(c).alias(c) for c in ("posts", "negative", "neutral", "positive")])

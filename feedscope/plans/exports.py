@@ -3,12 +3,15 @@ the token file and word-count pairs, and the seventeen-analysis report."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedscope.functions.common import with_share
 from feedscope.operators import accounts, activity, content, geo, hashtags, reposts, sentiment, wordcount
-from feedscope.sources.files import from_one_line, on_one_line, read_csv, write_csv, write_lines, write_parquet
+from feedscope.sources.files import from_one_line, on_one_line, read_csv, read_lines, write_csv, write_lines, write_parquet
 
 POST_CSV_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -75,24 +78,34 @@ def token_file_word_count(spark: SparkSession, lines: DataFrame, out_dir: str) -
     return read_count_pairs(spark, out_dir, "word")
 
 
-def seventeen_analyses(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> dict[str, DataFrame]:
-    """The seventeen fixed analyses of the standard report, by their report names."""
+def count_words_in_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Counts the words of plain text files and writes the pairs as text; returns them read back."""
+    return token_file_word_count(spark, read_lines(spark, path), out_dir)
+
+
+def seventeen_analyses(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+                       authors: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seventeen fixed analyses of the standard report, by their report names.
+
+    ``authors`` may hold the stored author profiles of ``posts``, which five of
+    the analyses otherwise work out each on their own.
+    """
     return {
         "geotagged_posts": geo.geotagged_posts(posts),
-        "top_verified_authors": accounts.top_verified_authors(posts),
+        "top_verified_authors": accounts.top_verified_authors(posts, authors=authors),
         "top_influencers": reposts.top_influencers(posts),
         "trending_hashtags": hashtags.trending_hashtags(posts),
         "sentiment_shares": sentiment.sentiment_shares(posts, lexicon, modifiers),
         "top_languages": activity.top_languages(posts),
         "device_counts": activity.device_counts(posts),
         "posts_by_account_creation": activity.posts_by_account_creation(posts),
-        "background_image_counts": accounts.background_image_counts(posts),
-        "top_authors_by_friends": accounts.top_authors_by_friends(posts),
+        "background_image_counts": accounts.background_image_counts(posts, authors=authors),
+        "top_authors_by_friends": accounts.top_authors_by_friends(posts, authors=authors),
         "top_mentions": content.top_mentions(posts),
-        "geo_enabled_counts": accounts.geo_enabled_counts(posts),
+        "geo_enabled_counts": accounts.geo_enabled_counts(posts, authors=authors),
         "keyword_counts": content.keyword_counts(posts),
         "top_countries": geo.top_countries(posts),
-        "top_located_authors": accounts.top_located_authors(posts),
+        "top_located_authors": accounts.top_located_authors(posts, authors=authors),
         "top_reposted_texts": reposts.top_reposted_texts(posts),
         "corpus_totals": activity.corpus_totals(posts),
     }
@@ -104,11 +117,14 @@ def analysis_report(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, m
 
     All analyses share one DataFrame of posts but are not cached: each scan
     reads only the few (nested) columns its analysis needs, which on a large
-    capture costs less than caching every column of every post.  Returns one
+    capture costs less than caching every column of every post.  The author
+    profiles are worked out once and stored as ``author_profiles``.  Returns one
     row per analysis: its name, output folder and the number of rows read back.
     """
+    write_parquet(accounts.author_profiles(posts), f"{out_dir}/author_profiles")
+    authors = spark.read.parquet(f"{out_dir}/author_profiles")
     index = []
-    for name, df in seventeen_analyses(posts, lexicon, modifiers).items():
+    for name, df in seventeen_analyses(posts, lexicon, modifiers, authors).items():
         path = f"{out_dir}/{name}"
         write_csv(df, path)
         index.append((name, path))
@@ -119,3 +135,20 @@ def analysis_report(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, m
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def report_shares(posts: DataFrame) -> DataFrame:
+    """The percentages of the report's pie charts: ``analysis, label, value, pct``.
+
+    Each analysis adds up to 100 percent of the rows it shows.
+    """
+    charts = {
+        "top_verified_authors": (accounts.top_verified_authors(posts), "name", "followers_count"),
+        "background_image_counts": (accounts.background_image_counts(posts), "flag", "n"),
+        "geo_enabled_counts": (accounts.geo_enabled_counts(posts), "flag", "n"),
+        "top_located_authors": (accounts.top_located_authors(posts), "screen_name", "followers_count"),
+        "top_reposted_texts": (reposts.top_reposted_texts(posts), "text", "n"),
+    }
+    return reduce(DataFrame.unionByName, [
+        with_share(rows.select(F.lit(name).alias("analysis"), F.col(label).cast("string").alias("label"), F.col(value).alias("value")), "value")
+        for name, (rows, label, value) in charts.items()])

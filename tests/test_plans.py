@@ -77,3 +77,31 @@ def test_word_count_pairs_read_back(spark, small_dir):
     lines = read_token_lines(spark, small_dir)
     back = exports.token_file_word_count(spark, lines, folder(spark, "wc"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, wordcount.word_count(lines).collect()))
+
+
+def test_landed_capture_gives_the_analyses_of_its_posts(spark, odd_dir):
+    lines = read_raw_posts(spark, odd_dir)
+    want = raw.good_posts(lines).drop("value", "received_at")
+    landed = ingest.land_full_posts(spark, lines, folder(spark, "posts"))
+    assert landed.columns == read_posts(spark, odd_dir).columns
+    assert exports.digest(landed.select("id", "text", "created_at")) == exports.digest(want.select("id", "text", "created_at"))
+    lex, mods = read_lexicon(spark, odd_dir), read_modifiers(spark, odd_dir)
+    got, expected = (exports.seventeen_analyses(x, lex, mods) for x in (landed, want))
+    for name in ("top_influencers", "trending_hashtags", "top_verified_authors", "corpus_totals"):
+        assert got[name].collect() == expected[name].collect(), name
+
+
+def test_report_shares(spark):
+    # Invented authors: three quarters of the followers belong to the first.
+    df = posts_df(spark, [post(1, user=profile(1, name="A", verified=True, followers=30, location="x")),
+                          post(2, user=profile(2, name="B", verified=True, followers=10, background=False))])
+    got = {(r.analysis, r.label): (r.value, r.pct) for r in exports.report_shares(df).collect()}
+    assert got == {("top_verified_authors", "A"): (30, 75.0), ("top_verified_authors", "B"): (10, 25.0),
+                   ("background_image_counts", "true"): (1, 50.0), ("background_image_counts", "false"): (1, 50.0),
+                   ("geo_enabled_counts", "false"): (2, 100.0), ("top_located_authors", "user_1"): (30, 100.0)}
+
+
+def test_words_of_plain_text_files(spark):
+    path = folder(spark, "text")
+    spark.createDataFrame([("a b  a",), ("",), ("B",)], "value string").write.text(path)
+    assert dict(exports.count_words_in_files(spark, path, folder(spark, "wc")).collect()) == {"a": 2, "b": 1, "B": 1}
