@@ -36,9 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("capture_dir", nargs="?", help="folder holding the capture's Parquet tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
-    parser.add_argument("--output", help="write the full result here")
+    parser.add_argument("--output", help="write the full result to this new folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    parser.add_argument("--overwrite", action="store_true", help="replace an existing --output folder")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", help="shared folder for jobs that write files")
     args = parser.parse_args(argv)
@@ -55,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, app_name=f"feedscope-{args.job}", extra=extra)
     result = registry[args.job](spark, args.capture_dir)
     if args.output:
-        writer = result.write.mode("overwrite" if args.overwrite else "errorifexists")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", "true").option("escape", '"')
         writer.format(args.format).save(args.output)

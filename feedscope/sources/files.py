@@ -1,7 +1,7 @@
 """File sources and sinks: JSON Lines, text lines, CSV and Parquet.
 
-Writers refuse an existing output folder unless the caller passes another
-``mode``, so no call replaces data it did not make.  CSV is written so that it
+Writers refuse an existing output folder, so no call replaces data it did not
+make.  CSV is written so that it
 reads back unchanged: fields are quoted with ``"``
 and embedded quotes doubled, leading and trailing spaces are kept, and a NULL is
 an unquoted empty field while an empty string is ``""``.  Reading back uses the
@@ -39,9 +39,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_lines(df: DataFrame, path: str) -> None:
     """Writes a one-string-column frame as text part files."""
-    df.write.mode(mode).text(path)
+    df.write.text(path)
 
 
 def on_one_line(text: Column) -> Column:
@@ -54,23 +54,17 @@ def from_one_line(text: Column) -> Column:
     return F.replace(F.replace(F.replace(text, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")), F.lit("\\s"), F.lit("\\"))
 
 
-def write_pairs(counts: DataFrame, key: str, path: str, count: str = "n") -> None:
-    """Writes ``(key, count)`` pairs as ``key<TAB>count`` text lines."""
-    write_lines(counts.select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value")), path)
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """CSV part files with a header row that read back unchanged with ``read_csv``."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).option("nullValue", NULL_MARK).option("multiLine", "true").schema(schema).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "errorifexists") -> None:
-    w = df.write.mode(mode)
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
