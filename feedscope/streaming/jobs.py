@@ -9,16 +9,17 @@ checkpoint processes nothing twice.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedscope.session import fresh_work_dir
-from feedscope.streaming import aggregates, sessions
+from feedscope.streaming import aggregates
 from feedscope.streaming.capture import capture_batch
-from feedscope.streaming.feed import read_feed
-from feedscope.streaming.sinks import compact_latest, drain, upsert_sink
+from feedscope.streaming.feed import dated_posts, read_feed
+from feedscope.streaming.sinks import drain, first_delivery_sink
 
 
 @dataclass
@@ -41,49 +42,61 @@ def capture_source(base_dir: str) -> FeedSource:
     return FeedSource(f"{base_dir}/raw_posts.parque[t]")
 
 
-def run_upsert(spark: SparkSession, stream: DataFrame, work: str, keys, columns) -> DataFrame:
-    """Runs an update-mode stream into a replay-safe sink; returns the latest row per key, compacted."""
-    drain(stream.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{work}/out")), f"{work}/checkpoint")
-    return compact_latest(spark, f"{work}/out", keys, columns, f"{work}/result-{uuid.uuid4().hex[:12]}")
+def read_state(spark: SparkSession, work: str) -> DataFrame:
+    """What a stream's aggregation holds after its last finished batch: ``key`` and ``value``."""
+    return spark.read.format("statestore").load(f"{work}/checkpoint")
+
+
+def finished_and_open(spark: SparkSession, stream: DataFrame, work: str,
+                      still_open: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drains a stream that emits each window once it is final; adds the windows still open.
+
+    ``out`` below ``work`` holds the final windows only, for readers that follow the stream.
+    """
+    drain(stream.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    final = spark.read.schema(stream.schema).parquet(f"{work}/out")
+    return final.unionByName(still_open(read_state(spark, work)))
 
 
 def hashtag_windows(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
-    """Drains the hashtag-window stream; returns the final count per window and hashtag."""
-    return run_upsert(spark, aggregates.hashtag_windows(source.lines(spark)), work,
-                      ["window_start", "hashtag"], ["window_start", "window_end", "hashtag", "n"])
+    """Drains the hashtag-window stream; returns the count per window and hashtag."""
+    return finished_and_open(spark, aggregates.hashtag_windows(source.lines(spark)), work,
+                             lambda state: aggregates.open_windows(state, "hashtag", "n"))
 
 
 def mention_windows(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
-    """Drains the mention-window stream; returns the final count per window and name."""
-    return run_upsert(spark, aggregates.mention_windows(source.lines(spark)), work,
-                      ["window_start", "name"], ["window_start", "window_end", "name", "n"])
+    """Drains the mention-window stream; returns the count per window and name."""
+    return finished_and_open(spark, aggregates.mention_windows(source.lines(spark)), work,
+                             lambda state: aggregates.open_windows(state, "name", "n"))
 
 
 def language_counts(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
-    """Drains the language-count stream; returns the final total per language."""
-    return run_upsert(spark, aggregates.language_counts(source.lines(spark)), work, ["lang"], ["lang", "n"])
+    """Drains the language-count stream; returns the total per language from its state."""
+    drain(aggregates.language_counts(source.lines(spark)).writeStream.outputMode("update").format("noop"), f"{work}/checkpoint")
+    return read_state(spark, work).select("key.*", "value.*").toDF("lang", "n")
 
 
 def reject_counts(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
     """Drains the feed-health stream; returns good and rejected lines per arrival hour."""
-    return run_upsert(spark, aggregates.reject_counts(source.lines(spark)), work,
-                      ["window_start"], ["window_start", "good", "rejected"])
+    counts = finished_and_open(spark, aggregates.reject_counts(source.lines(spark)), work,
+                               lambda state: aggregates.open_windows(state, "good", "rejected"))
+    return counts.drop("window_end")
 
 
 def author_sessions(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
-    """Drains the session stream; returns the live sessions after the last update."""
-    latest = run_upsert(spark, sessions.author_sessions(source.lines(spark)), work,
-                        ["user_id", "session_start"],
-                        ["user_id", "session_start", "session_end", "posts", "deleted"])
-    return sessions.final_sessions(latest)
+    """Drains the session stream; returns the finished and the open sessions.
+
+    Each task merges its posts into sessions before the shuffle, so a busy account sends few rows.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    return finished_and_open(spark, aggregates.author_sessions(source.lines(spark)), work, aggregates.open_sessions)
 
 
 def post_dedup(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
-    """Survivors are appended to a Parquet file sink, whose commit log makes it exactly-once."""
-    out = f"{work}/out"
-    drain(aggregates.post_dedup(source.lines(spark)).writeStream.outputMode("append")
-          .format("parquet").option("path", out), f"{work}/checkpoint")
-    return spark.read.parquet(out).select("id", "created_ts", "user_id")
+    """Lands the first delivery of each dated post; returns all that have landed."""
+    posts = dated_posts(source.lines(spark)).select("id", "created_ts", F.col("user.id").alias("user_id"))
+    drain(posts.writeStream.foreachBatch(first_delivery_sink(f"{work}/out")), f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("id", "created_ts", "user_id")
 
 
 def capture_archive(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Every sink here
 overwrites a folder named after the batch id - one that only this stream
-writes - so a replay rewrites the same files instead of adding rows.  Update-mode results are read back as the latest
-row per key over all batches.
+writes - so a replay rewrites the same files instead of adding rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,29 +23,25 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
 
 
-def upsert_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that keeps every batch's updated rows under ``root``."""
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, batch_id)
-    return sink
-
-
-def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The last written row of every key over all batches written by ``upsert_sink``."""
-    df = spark.read.parquet(root)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*columns))
+def first_delivery_sink(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that lands each ``id`` once, however late it is delivered again.
 
-
-def compact_latest(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str],
-                   out: str) -> DataFrame:
-    """Writes the latest row per key over all batches as one table at ``out`` and returns it.
-
-    Readers then scan one compact table instead of every batch folder.
+    A batch is compared with the ids landed by earlier batches.  Ids grow with
+    time, so the range of a batch's ids leaves out most of the landed files.
     """
-    latest_rows(spark, root, keys, columns).write.parquet(out)
-    return spark.read.parquet(out)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["id"]).persist()
+        try:
+            new = rows
+            if batch_id > 0:
+                low, high = rows.agg(F.min("id"), F.max("id")).first()
+                landed = (batch.sparkSession.read.schema(batch.schema.add("batch_id", "long")).parquet(root)
+                          .where((F.col("batch_id") < batch_id) & F.col("id").between(low, high)))
+                new = rows.join(landed.select("id"), "id", "left_anti")
+            write_batch(new, root, batch_id)
+        finally:
+            rows.unpersist()
+    return sink
 
 
 def run_until_drained(query: StreamingQuery) -> None:

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedscope.functions.time import event_time
-from feedscope.streaming.sessions import merge_sessions
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -41,26 +40,6 @@ def test_event_time_matches_strptime(spark, values):
     assert got == exp
 
 
-def loop_merge(sessions, events, gap):
-    out = []
-    for start, last, n in sorted(sessions + [(t, t, 1) for t in events]):
-        if out and start < out[-1][1] + gap:
-            out[-1][1] = max(out[-1][1], last)
-            out[-1][2] += n
-        else:
-            out.append([start, last, n])
-    return [tuple(x) for x in out]
-
-
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(0, 10_000), max_size=40), st.lists(st.integers(0, 10_000), max_size=40),
-       st.integers(1, 500))
-def test_session_merge_in_chunks_equals_one_pass(first, second, gap):
-    merged_once = loop_merge([], first + second, gap)
-    in_chunks = merge_sessions(merge_sessions([], first, gap), second, gap)
-    assert in_chunks == merged_once
-
-
 def python_tokens(text):
     import unicodedata
     tokens, cur = set(), []

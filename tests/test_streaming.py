@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import random
 import uuid
 
 import pytest
@@ -9,7 +12,6 @@ from pyspark.sql import functions as F
 
 from feedscope.session import checkpoint_root
 from feedscope.streaming import jobs
-from feedscope.streaming.sessions import merge_sessions
 
 from .reference_sql import compare, sql_files
 
@@ -79,10 +81,50 @@ def test_capture_writes_every_sink(spark, landing):
     assert "user" in spark.read.parquet(f"{sinks}/posts").columns
 
 
-def test_session_merge_rules():
-    m = 60 * 1_000_000
-    gap = 30 * m
-    assert merge_sessions([], [0, 10 * m, 39 * m], gap) == [(0, 39 * m, 3)]
-    assert merge_sessions([], [0, 30 * m], gap) == [(0, 0, 1), (30 * m, 30 * m, 1)]
-    # A late post bridging two open sessions merges them.
-    assert merge_sessions([(0, 0, 1), (50 * m, 50 * m, 1)], [25 * m], gap) == [(0, 50 * m, 3)]
+def feed_of(spark, *batches):
+    """A feed that delivers each batch of ``(id, minute, user)`` posts, made up for the tests, as one file."""
+    folder = work(spark, "feed")
+    start = dt.datetime(2024, 3, 5)
+    for batch in batches:
+        lines = [(json.dumps({"id": i, "created_at": f"{start + dt.timedelta(minutes=m):%a %b %d %H:%M:%S +0000 %Y}",
+                              "user": {"id": u}, "entities": {"hashtags": [{"text": "Tag"}]}}), start) for i, m, u in batch]
+        spark.createDataFrame(lines, "value string, received_at timestamp").coalesce(1).write.mode("append").parquet(folder)
+    return jobs.FeedSource(folder, max_files_per_trigger=1)
+
+
+def sessions_of(minutes, gap=30):
+    out = []
+    for m in sorted(minutes):
+        if out and m < out[-1][1] + gap:
+            out[-1] = (out[-1][0], m, out[-1][2] + 1)
+        else:
+            out.append((m, m, 1))
+    return out
+
+
+def test_sessions_match_a_plain_sweep(spark):
+    rng = random.Random(5)
+    # The second batch joins sessions that the first left apart, and meets the gap exactly.
+    posts = [[(0, 0, 1), (1, 50, 1), (2, 200, 1)], [(3, 25, 1), (4, 230, 1)]]
+    for batch in posts:
+        batch += [(100 + len(batch), rng.randrange(900), 2 + rng.randrange(3)) for _ in range(60)]
+    got = jobs.author_sessions(spark, feed_of(spark, *posts), work(spark, "sessions")).selectExpr(
+        "user_id", *[f"cast((unix_seconds({c}) - unix_seconds(timestamp'2024-03-05')) / 60 as int)" for c in ("session_start", "session_end")],
+        "posts").collect()
+    want = [(u, a, b + 30, n) for u in range(1, 5) for a, b, n in sessions_of([m for batch in posts for _, m, v in batch if v == u])]
+    assert sorted(map(tuple, got)) == want
+
+
+def test_an_id_that_returns_days_later_lands_once(spark):
+    day = 24 * 60
+    feed = feed_of(spark, [(1, 0, 1), (2, 5, 1)], [(3, 3 * day, 1)], [(1, 6 * day, 1), (4, 6 * day, 1)], [(1, 6 * day, 1)])
+    assert sorted(r["id"] for r in jobs.post_dedup(spark, feed, work(spark, "dedup")).collect()) == [1, 2, 3, 4]
+
+
+def test_only_final_windows_are_published_and_only_once(spark):
+    day = 24 * 60
+    folder = work(spark, "windows")
+    feed = feed_of(spark, [(1, 0, 1)], [(2, 10, 1)], [(3, 3 * day, 1)], [(4, 3 * day + 1, 1)])
+    every = jobs.hashtag_windows(spark, feed, folder).select("hashtag", "n").collect()
+    assert [tuple(r) for r in every] == [("tag", 2), ("tag", 2)]
+    assert [r["n"] for r in spark.read.parquet(f"{folder}/out").collect()] == [2]
