@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.sentiment import label_counts, with_polarity
+from feedscope.functions.sentiment import label_counts, post_scores
 from feedscope.functions.time import event_time, utc_date
 from feedscope.operators.content import KEYWORDS
 
@@ -22,8 +22,7 @@ def mentions_covid(text: Column) -> Column:
 
 def post_polarity(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Hits, score, polarity and label for every post."""
-    return with_polarity(posts.select("id", "text"), lexicon, modifiers).select(
-        "id", "hits", "score", "polarity", "sentiment")
+    return post_scores(posts.select("id", "text"), lexicon, modifiers)
 
 
 def sentiment_shares(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
