@@ -200,6 +200,14 @@ def text_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     found = (keyed.join(wanted, ["k1", "k2"]).where(F.col("doc_id").eqNullSafe(F.col("first_doc")))
              .select("id", "copies", "bands", "text")
              .mapInArrow(gather, "id long, copies long, bands array<long>, shingles binary").dropDuplicates(["id"]))
+    return compare_members(members, found, similarity)
+
+
+def compare_members(members: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """``id, hub, links`` of the sets linked inside each bucket of ``members``; large buckets go block by block.
+
+    ``members`` has ``bucket, band, n, id`` and ``found`` the sets: ``id, copies, bands, shingles``.
+    """
 
     blocks = F.ceil(F.col("n") / GROUP_TEXTS).cast("int")
     mine = F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks")).cast("int")
@@ -213,11 +221,19 @@ def text_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             if group.num_rows > 1:
                 yield pa.RecordBatch.from_pydict(compare(group, similarity))
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (placed.join(found, "id").repartition(parts, "bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
             .mapInArrow(verify, "id long, hub long, links long"))
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``id, group`` of everything linked directly or through others."""
+    edges = links.where("id != hub").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
+    edges = edges.union(edges.select("dst", "src")).distinct()
+    groups = connected_components(edges.select(F.col("src").alias("id")).distinct(), edges)
+    return groups.select(F.col("user_id").alias("id"), F.col("component_id").alias("group"))
+
+
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9995, rows: int = 5) -> DataFrame:
     """``k1, k2, id, first_doc, copies, links, class_text, class_id`` of every different text.
 
@@ -227,12 +243,9 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8, recall: float
     ship_library(docs.sparkSession)
     texts = distinct_texts(docs, BandHasher(band_count(similarity, recall, rows), rows))
     links = saved(text_links(docs, texts, similarity), "text-links")
-    edges = links.where("id != hub").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
-    edges = edges.union(edges.select("dst", "src")).distinct()
-    groups = connected_components(edges.select(F.col("src").alias("id")).distinct(), edges)
     texts = (texts.drop("bands")
              .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-             .join(groups.select(F.col("user_id").alias("id"), F.col("component_id").alias("group")), "id", "left")
+             .join(linked_groups(links), "id", "left")
              .withColumns({"links": F.coalesce("links", F.lit(0)), "group": F.coalesce("group", "id")}))
     # Documents with ids come first.
     first = F.min(F.struct(F.col("first_doc").isNull().alias("no_id"), "first_doc", "id")).alias("f")

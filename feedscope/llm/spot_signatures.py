@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.llm.blocks import bundles
+from feedscope.llm.blocks import bundles, saved
 from feedscope.llm.kernels import KeyIndex, SpanHasher, mix, slices, utf8, word_bounds
+from feedscope.llm.near_duplicates import compare_members, linked_groups
 from feedscope.session import ship_library
 
 #: Words that start a chain, in English, French, German and Spanish.
@@ -110,6 +112,59 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, fingerprint string")
 
 
+def prefixes(prints: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, band, n, id``: fingerprints of comparable length that share one of their rarest chains.
+
+    Two sets this similar have one in common among the rarest ``size -
+    ceil(similarity * size) + 1`` chains of each, and lie in the same or in
+    neighbouring length classes.  Each is therefore put in its own class and the next.
+    """
+    chain = F.explode(F.regexp_extract_all("fingerprint", F.lit("(.{4})"), 1)).alias("chain")
+    spread = prints.select("id", (F.length("fingerprint") / 4).cast("long").alias("size"), chain)
+    seen = spread.groupBy("chain").agg(F.count("*").alias("times"))
+    # A chain of a single fingerprint takes its place in the order but can bring no other.
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("times", "chain"))
+    length_class = F.floor(F.log("size") / -math.log(similarity) + 1e-9)
+    placed = (spread.join(seen, "chain").withColumn("rank", rank)
+              .where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1) & (F.col("times") > 1))
+              .select("id", "chain", F.explode(F.array(length_class, length_class + 1)).alias("length_class"))
+              .select("id", F.xxhash64("chain", "length_class").alias("bucket")))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return placed.join(sizes, "bucket").select("bucket", F.lit(0).alias("band"), "n", "id")
+
+
+def similar_documents(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id, class_id`` of every row of ``fingerprint``'s result.
+
+    Documents are linked if their fingerprints are equal or at least
+    ``similarity`` alike; a class is everything linked directly or through
+    others, named by its smallest document id.  Documents without a word form
+    one class.
+    """
+    ship_library(prints.sparkSession)
+    prints = saved(prints.select("doc_id", "fingerprint"), "fingerprints")
+    different = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).withColumn("id", F.monotonically_increasing_id())
+    different = saved(different, "different-fingerprints")
+    members = saved(prefixes(different.where("fingerprint != ''"), similarity), "fingerprint-buckets")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = []
+            for digits in batch["fingerprint"].to_pylist():
+                small = np.frombuffer(base64.b64decode(digits), np.uint8).reshape(-1, 3).astype(np.uint64)
+                sets.append((small @ np.array([1 << 16, 1 << 8, 1], np.uint64)).tobytes())
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"], "copies": pa.array([1] * len(sets), pa.int64()),
+                "bands": pa.array([[0]] * len(sets), pa.list_(pa.int64())), "shingles": pa.array(sets, pa.binary())})
+
+    sets = (different.join(members.select("id").distinct(), "id", "left_semi").select("id", "fingerprint")
+            .mapInArrow(decode, "id long, copies long, bands array<long>, shingles binary"))
+    links = saved(compare_members(members, sets, similarity), "fingerprint-links")
+    placed = different.join(linked_groups(links), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    classes = placed.groupBy("group").agg(F.min("first_doc").alias("class_id"))
+    return prints.join(placed.join(classes, "group").select("fingerprint", "class_id"), "fingerprint").select("doc_id", "class_id")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``part, doc_id, text, guest`` sorted inside each part so that the next row holds the next document.
 
