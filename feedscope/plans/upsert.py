@@ -1,23 +1,20 @@
-"""Incremental author profile table, merged from feed batches.
-
-Each merge unions the table's current rows with the batch's candidate
-snapshots and keeps, per author, the one from the highest post id, then the
-highest follower count.  That choice is associative and idempotent, so any
-split of the feed into batches - and any batch merged twice - ends in the
-table a single pass over all posts would give.  Every merge writes a new
-version folder; the previous version stays readable until the caller drops it.
-
-``upsert_feed_by_day`` runs the merges over a feed of raw lines: the lines are
-parsed once into candidate rows staged by arrival day, and each merge reads
-only its own day's partition.
+"""Author profile table, kept up to date from feed batches.
+
+Each batch adds one row per author it holds: the snapshot from the highest post
+id, then the highest follower count.  Readers make the same choice over all
+batches.  It is associative and idempotent, so any split of the feed, and any
+batch merged twice, gives the table that a single pass over all posts would
+give; and a batch writes only its own authors.  ``compact`` writes the current
+rows as a new table once reading many batches becomes slow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.common import first_per_key
+from feedscope.sources.raw import good_posts
 
 PROFILE_TABLE_COLUMNS = ["user_id", "name", "screen_name", "followers_count", "snapshot_post_id"]
 
@@ -31,46 +28,36 @@ def batch_snapshots(posts: DataFrame, extra: list[str] | None = None) -> DataFra
         *(extra or []))
 
 
+def latest_first() -> list[Column]:
+    return [F.desc("snapshot_post_id"), F.desc_nulls_last("followers_count")]
+
+
 def choose_latest(rows: DataFrame) -> DataFrame:
     """One row per author: highest snapshot post id, then highest follower count."""
-    return first_per_key(rows.select(*PROFILE_TABLE_COLUMNS), ["user_id"],
-                         [F.desc("snapshot_post_id"), F.desc_nulls_last("followers_count")])
+    return first_per_key(rows.select(*PROFILE_TABLE_COLUMNS), ["user_id"], latest_first())
+
+
+def merge_batch(batch_posts: DataFrame, table: str) -> None:
+    """Merges one batch of parsed posts into the table at ``table``."""
+    choose_latest(batch_snapshots(batch_posts)).write.mode("append").parquet(table)
 
 
-def merge_batch(spark: SparkSession, current_path: str | None, batch_posts: DataFrame,
-                new_path: str) -> DataFrame:
-    """Merges one batch of parsed posts into the table at ``current_path``, writing ``new_path``."""
-    return merge_snapshots(spark, current_path, batch_snapshots(batch_posts), new_path)
+def current_profiles(spark: SparkSession, table: str) -> DataFrame:
+    """The latest snapshot of every author merged into ``table``."""
+    return choose_latest(spark.read.parquet(table))
 
 
-def merge_snapshots(spark: SparkSession, current_path: str | None, incoming: DataFrame,
-                    new_path: str) -> DataFrame:
-    """Merges candidate author rows (``PROFILE_TABLE_COLUMNS``) into the table, writing ``new_path``."""
-    incoming = incoming.select(*PROFILE_TABLE_COLUMNS)
-    rows = incoming if current_path is None else (
-        spark.read.parquet(current_path).select(*PROFILE_TABLE_COLUMNS).unionByName(incoming))
-    choose_latest(rows).write.parquet(new_path)
-    return spark.read.parquet(new_path)
+def compact(spark: SparkSession, table: str, new_table: str) -> None:
+    """Writes the current rows of ``table`` as a new table; later batches can be merged into that."""
+    current_profiles(spark, table).write.parquet(new_table)
 
 
-def upsert_feed_by_day(spark: SparkSession, lines: DataFrame, work_dir: str) -> DataFrame:
-    """Merges raw feed lines into the author table one arrival day at a time; returns the final table.
+def upsert_feed_by_day(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Merges raw feed lines into the author table as one batch per arrival day; returns the current rows.
 
-    The arrival days are a bounded list (one per day of capture) brought to the
-    driver to drive the merges.
+    All days are reduced and written by one job, each to its own partition.
     """
-    from feedscope.sources.raw import good_posts
-    staged_path = f"{work_dir}/staged"
-    posts = good_posts(lines)
-    rows = (batch_snapshots(posts.withColumn("_day", F.to_date("received_at")), extra=["_day"])
-            .withColumnRenamed("_day", "arrival_day"))
-    rows.write.partitionBy("arrival_day").parquet(staged_path)
-    staged = spark.read.schema(rows.schema).parquet(staged_path)
-    days = [r.arrival_day for r in staged.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    current = None
-    table = staged.select(*PROFILE_TABLE_COLUMNS)
-    for i, day in enumerate(days):
-        path = f"{work_dir}/version={i:05d}"
-        table = merge_snapshots(spark, current, staged.where(F.col("arrival_day") == F.lit(day)), path)
-        current = path
-    return table
+    posts = good_posts(lines).withColumn("arrival_day", F.to_date("received_at"))
+    latest = first_per_key(batch_snapshots(posts, extra=["arrival_day"]), ["arrival_day", "user_id"], latest_first())
+    latest.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(table)
+    return choose_latest(spark.read.schema(latest.schema).parquet(table))

@@ -43,9 +43,11 @@ def test_upsert_is_split_independent_and_idempotent(spark, small_dir):
     once = upsert.choose_latest(upsert.batch_snapshots(good))
     halves = good.randomSplit([0.5, 0.5], seed=3)
     out = folder(spark, "upsert")
-    upsert.merge_batch(spark, None, halves[0], f"{out}/v1")
-    upsert.merge_batch(spark, f"{out}/v1", halves[1], f"{out}/v2")
-    final = upsert.merge_batch(spark, f"{out}/v2", halves[1], f"{out}/v3")
+    for batch in (halves[0], halves[1], halves[1]):
+        upsert.merge_batch(batch, f"{out}/table")
+    upsert.compact(spark, f"{out}/table", f"{out}/compact")
+    upsert.merge_batch(halves[0], f"{out}/compact")
+    final = upsert.current_profiles(spark, f"{out}/compact")
     key = sorted(map(tuple, once.select(*upsert.PROFILE_TABLE_COLUMNS).collect()), key=repr)
     assert sorted(map(tuple, final.select(*upsert.PROFILE_TABLE_COLUMNS).collect()), key=repr) == key
 
