@@ -416,6 +416,12 @@ def near_duplicate_texts(spark, base_dir):
     return similarity.near_duplicate_texts(_p(spark, base_dir))
 
 
+def near_duplicate_groups(spark, base_dir):
+    """Every distinct post text with its group of near duplicates."""
+    from feedscope.operators import similarity
+    return similarity.near_duplicate_groups(_p(spark, base_dir))
+
+
 # Learned models
 
 def learned_sentiment(spark, base_dir):

@@ -40,7 +40,7 @@ def _salt_edges(edges: DataFrame, hub_degree: int, salts: int) -> tuple[DataFram
     return salted, hubs
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Writes ``df`` to the checkpoint folder, computing it once.
 
     The rows are cached while the checkpoint is written, so the write does not
@@ -116,7 +116,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                     F.sum("old").alias("prev"))
                .select("id", "has_out", "hub",
                        (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"), "prev"))
-        new = _checkpointed(new)
+        new = checkpointed(new)
         # The round's change and the next round's dangling mass come from one action.
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("prev"))),
@@ -177,7 +177,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200
                 .select("id", "hub", F.least("label", F.coalesce("nl", "label")).alias("label"))).persist()
         jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
                 .select("id", "hub", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jump = _checkpointed(jump)
+        jump = checkpointed(jump)
         changed = (jump.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).count())
         step.unpersist()

@@ -110,12 +110,32 @@ def test_near_duplicates_against_all_pairs(spark):
 
 
 def test_near_duplicates_recall_on_capture(spark, small_dir):
-    posts = read_posts(spark, small_dir)
-    got = {(r.text_a, r.text_b): r.similarity for r in similarity.near_duplicate_texts(posts, 0.8).collect()}
-    assert all(s >= 0.8 for s in got.values())
-    texts = [r.text for r in posts.select("text").where("text IS NOT NULL").distinct().collect()]
-    for (a, b), s in got.items():
-        assert abs(jaccard(a, b) - s) < 1e-12 and a < b and a in texts
+    texts = sorted({r.text for r in read_posts(spark, small_dir).where("text IS NOT NULL").select("text").collect()})[:1500]
+    df = posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)])
+    got = {(r.text_a, r.text_b): r.similarity for r in similarity.near_duplicate_texts(df, 0.7).collect()}
+    sets = [(t, {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}) for t in texts for w in [t.lower().split()]]
+    exp = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in itertools.combinations(sets, 2) if x & y}
+    assert all(abs(exp[k] - s) < 1e-12 and s >= 0.7 for k, s in got.items())
+    close = [k for k, s in exp.items() if s >= 0.8]
+    assert close and sum(k in got for k in close) >= 0.9 * len(close)
+
+
+def test_near_duplicate_groups_match_linked_pairs(spark):
+    # Made-up texts: chains of edits whose ends are unlike each other, case variants, copies and loners.
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([f"x{j}" for j in range(k)] + words[k:]) for k in range(0, 16)] + [" ".join(words).upper()]
+    texts += ["alone in this group of words", "too short", "", "Too  short", None, texts[0]]
+    df = posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)])
+    distinct = sorted({t for t in texts if t is not None})
+    group = {t: t for t in distinct}
+    for a, b in itertools.combinations(distinct, 2):
+        if (jaccard(a, b) or 0) >= 0.9:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {t: new if g == old else g for t, g in group.items()}
+    size = Counter(group.values())
+    assert max(size.values()) == 17
+    got = similarity.near_duplicate_groups(df).collect()
+    assert sorted(map(tuple, got)) == [(t, group[t], size[group[t]]) for t in distinct]
 
 
 def test_salting_hubs_changes_nothing(spark, small_dir):
