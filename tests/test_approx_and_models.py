@@ -8,6 +8,8 @@ from feedscope.functions.time import event_time, utc_date
 from feedscope.operators import accounts, activity, hashtags, models
 from feedscope.sources.tables import read_lexicon, read_modifiers, read_posts
 
+from .helpers import post, posts_df
+
 
 def test_author_count_estimate_within_five_percent(spark, small_dir):
     posts = read_posts(spark, small_dir)
@@ -72,3 +74,13 @@ def test_topic_clusters_cover_every_post_with_text(spark, small_dir):
     topics = out.select("topic", "topic_terms").distinct().collect()
     assert len({t.topic for t in topics}) <= 4
     assert all(len(t.topic_terms) > 0 for t in topics)
+
+
+def test_topics_use_rare_terms_and_leave_out_posts_without_any(spark):
+    # Made-up posts: two subjects, one post of a term that occurs nowhere else, and a bare link.
+    texts = [f"{a} {b}" for a, b in [("garden", "flowers"), ("engine", "wheels")] for _ in range(6)]
+    texts = [f"{t} {'soil' if 'garden' in t else 'road'} note{i % 3}" for i, t in enumerate(texts)] + ["zyzzyva", "https://example.org/x", None]
+    got = {r.id: r for r in models.post_topic_clusters(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)]), k=3).collect()}
+    assert got[12].similarity > 0 and got[12].topic is not None
+    assert got[13].topic is None and got[13].similarity == 0 and 14 not in got
+    assert all("garden" in got[i].topic_terms or got[i].topic == got[12].topic for i in range(6))
