@@ -120,22 +120,35 @@ def test_near_duplicates_recall_on_capture(spark, small_dir):
     assert close and sum(k in got for k in close) >= 0.9 * len(close)
 
 
+def linked_groups(texts, similarity=0.7):
+    """What grouping all pairs by brute force gives: ``text, group_text, group_size, posts``."""
+    def sh(t):
+        w = t.lower().split()
+        return {" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))}
+    posts = Counter(t for t in texts if t is not None)
+    sets, group = {t: sh(t) for t in posts}, {t: t for t in posts}
+    for a, b in itertools.combinations(posts, 2):
+        if group[a] != group[b] and len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {t: new if g == old else g for t, g in group.items()}
+    size = Counter(group.values())
+    return sorted((t, group[t], size[group[t]], posts[t]) for t in posts)
+
+
 def test_near_duplicate_groups_match_linked_pairs(spark):
     # Made-up texts: chains of edits whose ends are unlike each other, case variants, copies and loners.
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join([f"x{j}" for j in range(k)] + words[k:]) for k in range(0, 16)] + [" ".join(words).upper()]
     texts += ["alone in this group of words", "too short", "", "Too  short", None, texts[0]]
-    df = posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)])
-    distinct = sorted({t for t in texts if t is not None})
-    group = {t: t for t in distinct}
-    for a, b in itertools.combinations(distinct, 2):
-        if (jaccard(a, b) or 0) >= 0.9:
-            old, new = max(group[a], group[b]), min(group[a], group[b])
-            group = {t: new if g == old else g for t, g in group.items()}
-    size = Counter(group.values())
-    assert max(size.values()) == 17
-    got = similarity.near_duplicate_groups(df).collect()
-    assert sorted(map(tuple, got)) == [(t, group[t], size[group[t]]) for t in distinct]
+    # One word of twenty changed: three of eighteen runs differ, similarity 15 / 21, about 0.71.
+    texts += [" ".join(f"v{i}" for i in range(20)), " ".join(f"v{i}" if i != 9 else "other" for i in range(20))]
+    want = linked_groups(texts)
+    assert {n for _, _, n, _ in want} == {1, 2, 17} and max(want, key=lambda r: r[3])[3] == 2
+    got = similarity.near_duplicate_groups(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)]))
+    assert got.columns == ["text", "group_text", "group_size", "posts"]
+    assert sorted(map(tuple, got.collect())) == want
+    strict = similarity.near_duplicate_groups(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)]), 0.9)
+    assert sorted(map(tuple, strict.collect())) == linked_groups(texts, 0.9)
 
 
 def test_salting_hubs_changes_nothing(spark, small_dir):
