@@ -27,7 +27,7 @@ from feedscope.session import fresh_work_dir, ship_library
 BLOCK_BYTES = 16 << 20
 
 Keys = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-Answer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+Answer = Callable[..., pa.Table]
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -91,11 +91,12 @@ def corpus_counts(docs: DataFrame, keys: Keys, size: int = BLOCK_BYTES) -> DataF
 
 
 def answer_blocks(blocks: DataFrame, keys: Keys, values: DataFrame, answer: Answer, schema: str) -> DataFrame:
-    """Calls ``answer(documents, keys, values)`` for each block.
+    """Calls ``answer(documents, keys, *values)`` for each block.
 
     ``keys`` names the distinct keys of a block and ``values`` holds ``key`` and
-    ``value`` (double).  Keys without a value are left out.
+    one or more columns of numbers.  Keys without a row are left out.
     """
+    columns = [c for c in values.columns if c != "key"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,11 +108,11 @@ def answer_blocks(blocks: DataFrame, keys: Keys, values: DataFrame, answer: Answ
                 release_memory()
 
     def reply(documents: pa.Table, found: pa.Table) -> pa.Table:
-        key, value = (found[c].to_numpy() for c in ("key", "value"))
-        out = pa.concat_tables(answer(unpack(x.as_buffer()), key.view(np.uint64), value) for x in documents["body"])
+        key, *numbers = (found[c].to_numpy() for c in ("key", *columns))
+        out = pa.concat_tables(answer(unpack(x.as_buffer()), key.view(np.uint64), *numbers) for x in documents["body"])
         release_memory()
         return out
 
     asked = blocks.mapInArrow(ask, "block long, key long")
-    found = asked.join(values.select("key", "value"), "key").select("block", "key", "value")
+    found = asked.join(values, "key").select("block", "key", *columns)
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(reply, schema)
