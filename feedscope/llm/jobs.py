@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import (best_fit_packing, context_tree, language_id, near_duplicates, personal_data, quality_rules,
-                           repeated_passages, source_mixing, spot_signatures, trusted_perplexity)
+from feedscope.llm import (best_fit_packing, bit_fingerprints, context_tree, language_id, near_duplicates, personal_data,
+                           quality_rules, repeated_passages, source_mixing, spot_signatures, trusted_perplexity)
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,6 +79,11 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.link_documents(read_documents(spark, base_dir))
 
 
+def linked_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near ones it belongs to."""
+    return bit_fingerprints.link_fingerprints(read_documents(spark, base_dir))
+
+
 def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of the rest."""
     found = repeated_passages.remove_repeats(read_documents(spark, base_dir))
