@@ -69,9 +69,7 @@ def voted_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trusted_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's perplexity under trusted texts, and whether its language's threshold allows it."""
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    docs = read_documents(spark, base_dir).select("doc_id", "lang", "text")
-    return trusted_perplexity.judge_quality(docs, labels, with_text=False)
+    return trusted_perplexity.judge_quality(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -269,7 +269,6 @@ def link_documents(docs: DataFrame, **settings) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One document of each class, with all its columns: the one with the smallest id."""
-    texts = near_duplicate_texts(docs, **settings).where("id = class_text").select(F.col("k1").alias("_k1"), F.col("k2").alias("_k2"))
-    k1, k2 = text_key()
-    keyed = docs.withColumns({"_k1": k1, "_k2": k2}).join(texts, ["_k1", "_k2"])
-    return first_per_key(keyed, ["_k1", "_k2"], [F.col("doc_id").asc_nulls_last()]).select(*docs.columns)
+    texts = near_duplicate_texts(docs, **settings).where("id = class_text").select("k1", "k2")
+    keyed = docs.select(F.struct("*").alias("document"), *text_key()).join(texts, ["k1", "k2"])
+    return first_per_key(keyed, ["k1", "k2"], [F.col("document.doc_id").asc_nulls_last()]).select("document.*")

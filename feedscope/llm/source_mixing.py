@@ -51,17 +51,16 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, temper
 
     ``targets`` maps sources to weights (a source left out gets none); without
     it a source with n documents weighs n to the power ``temper``.  ``total`` is
-    the size of the result as a multiple of the input.  All columns stay, and
-    ``copy`` (from 0) is added.  Null sources count as a source of their own;
+    the size of the result as a multiple of the input.  All columns stay as they
+    are, and ``copy`` (from 0) is added unless there is one.  Null sources count as a source of their own;
     equal rows get equal numbers of copies; an empty table stays empty.
     """
-    rates = source_rates(docs, targets, temper, total).withColumnsRenamed(
-        {"source": "_source", "parts": "_parts", "steps": "_steps"})
-    document = [F.col(c) for c in ("doc_id", "text")]
-    draw = lambda part: F.size(F.filter("_steps", lambda step: step < uniform(F.lit(seed), part, *document)))
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda n, part: n + draw(part))
-    drawn = (docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_copies", copies).where(F.col("_copies") > 0)
-             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-             .drop("_source", "_parts", "_steps", "_copies"))
-    return drawn.orderBy(F.xxhash64(F.lit(seed + 1), "copy", *document))
+    rates = source_rates(docs, targets, temper, total).withColumnRenamed("source", "name")
+    document = [F.col("document.doc_id"), F.col("document.text")]
+    draw = lambda part: F.size(F.filter("steps", lambda step: step < uniform(F.lit(seed), part, *document)))
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, part: n + draw(part))
+    drawn = (docs.select(F.struct("*").alias("document")).join(rates, F.col("document.source").eqNullSafe(F.col("name")))
+             .select("document", copies.alias("copies")).where(F.col("copies") > 0)
+             .select("document", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
+    extra = [] if "copy" in docs.columns else ["copy"]
+    return drawn.orderBy(F.xxhash64(F.lit(seed + 1), "copy", *document)).select("document.*", *extra)
