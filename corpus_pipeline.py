@@ -9,8 +9,12 @@ Each stage works on all that the one before it kept:
 5. place the tokens in sequences.
 
 ``run(spark, folder)`` reads ``documents`` and ``labels`` in the folder.  A stage
-takes and returns a DataFrame with the columns of ``documents``; the last returns
-a row for each placed piece.
+takes and returns a DataFrame with the columns of ``documents``, whatever they are
+called; the last returns a row for each placed piece.
+
+A null text counts as empty: it is kept by the first stage, and one of all empty texts
+is left by the second.  Repeated rows are near duplicates of each other.  An empty
+table gives empty sequences.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from feedscope.llm.jobs import read_documents, tokenizer_file
 def keep_trusted_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity stays within their language's threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return trusted_perplexity.judge_quality(docs, labels).where("kept").select(*docs.columns)
+    return trusted_perplexity.keep_good_documents(docs, labels)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
