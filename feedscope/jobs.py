@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.operators import accounts, activity, content, geo, hashtags, reposts, sentiment, wordcount
+from feedscope.operators import (accounts, activity, bursts, content, gaps, geo, hashtags, reposts, sentiment, snapshots,
+                                 wordcount)
 from feedscope.session import fresh_work_dir
 from feedscope.sources import raw
 from feedscope.sources.tables import (read_lexicon, read_modifiers, read_posts, read_raw_posts,
@@ -393,6 +394,29 @@ def report_shares(spark, base_dir):
     return shares(_p(spark, base_dir))
 
 
+def capture_word_count(spark, base_dir):
+    """Writes the hashtags and links of the raw capture as text files and counts the words in them."""
+    from feedscope.plans.exports import capture_word_count as count
+    return count(spark, raw.good_posts(read_raw_posts(spark, base_dir)), fresh_work_dir(spark, "capture_word_count"))
+
+
+def refresh_daily_totals(spark, base_dir):
+    """Adds raw_posts to stored daily totals as one batch for each day of arrival; returns the totals."""
+    from feedscope.plans.daily_totals import refresh_by_day
+    return refresh_by_day(spark, read_raw_posts(spark, base_dir), fresh_work_dir(spark, "refresh_daily_totals"))
+
+
+def apply_delete_notices(spark, base_dir):
+    """Stores the capture without the posts that its deletion notices name; returns what is left."""
+    from feedscope.plans.deletions import apply_delete_notices as apply
+    return apply(spark, read_raw_posts(spark, base_dir), fresh_work_dir(spark, "apply_delete_notices"))
+
+
+def capture_gaps(spark, base_dir):
+    """Half hours and more in which no line arrived."""
+    return gaps.capture_gaps(read_raw_posts(spark, base_dir))
+
+
 def upsert_author_profiles(spark, base_dir):
     """Merges raw_posts into the author table one arrival day at a time; returns the final table."""
     from feedscope.plans.upsert import upsert_feed_by_day
@@ -447,3 +471,30 @@ def reposts_per_original_hour(spark, base_dir):
 def mention_reciprocity(spark, base_dir):
     """Account pairs that mention each other, with the mentions each way."""
     return content.mention_reciprocity(_p(spark, base_dir))
+
+
+def activity_subtotals(spark, base_dir):
+    """Posts and distinct accounts by day, language and country, with every subtotal."""
+    return activity.activity_subtotals(_p(spark, base_dir))
+
+
+def repost_follower_gain(spark, base_dir):
+    """Followers gained by each reposted post's author in the day after its first repost."""
+    return snapshots.repost_follower_gain(_p(spark, base_dir))
+
+
+def hashtag_bursts(spark, base_dir):
+    """Periods in which a hashtag was used far more than usual."""
+    return bursts.hashtag_bursts(_p(spark, base_dir))
+
+
+def mention_graph_cores(spark, base_dir):
+    """Each account's neighbours and core number in the mention graph."""
+    from feedscope.operators import graphs
+    return graphs.mention_graph_cores(_p(spark, base_dir))
+
+
+def active_accounts(spark, base_dir):
+    """Stores a sketch of each day's accounts; returns the accounts active in the week and four weeks up to each day."""
+    from feedscope.plans.active_accounts import summarise_by_day
+    return summarise_by_day(spark, _p(spark, base_dir), fresh_work_dir(spark, "active_accounts"))

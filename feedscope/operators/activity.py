@@ -121,3 +121,17 @@ def dedup_posts(posts: DataFrame) -> DataFrame:
                         F.col("retweeted_status.retweet_count").alias("retweet_count"), "text")
     return first_per_key(rows, ["id"], [F.desc_nulls_last("followers_count"), F.desc_nulls_last("retweet_count"),
                                         F.desc_nulls_last("user_id"), F.desc_nulls_last("text")])
+
+
+def activity_subtotals(posts: DataFrame) -> DataFrame:
+    """Posts and distinct accounts by day, language and country, with every subtotal.
+
+    Distinct accounts cannot be added up, so each of the eight levels is counted on
+    its own, in one pass.  ``level`` names the columns a row is grouped by; null
+    is a group like any other.
+    """
+    keys = ["day", "lang", "country"]
+    rows = posts.select(utc_date(event_time("created_at")).alias("day"), "lang", F.col("place.country").alias("country"), F.col("user.id").alias("account"))
+    chosen = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    counts = rows.cube(*keys).agg(chosen.alias("chosen"), F.count("*").alias("posts"), F.count_distinct("account").alias("accounts"))
+    return counts.select(F.when(F.col("chosen") == "", "total").otherwise(F.col("chosen")).alias("level"), *keys, "posts", "accounts")

@@ -13,7 +13,7 @@ what decides convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.session import ensure_checkpoint_dir
@@ -196,3 +196,50 @@ def mention_graph_components(posts: DataFrame, **kwargs) -> DataFrame:
     """Connected communities of the undirected mention graph."""
     nodes, edges = mention_graph(posts)
     return connected_components(nodes, edges, **kwargs)
+
+
+def mention_neighbours(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every posting or mentioned account, and who mentions or is mentioned by whom, both ways."""
+    _, edges = mention_graph(posts)
+    accounts = posts.where(F.col("user.id").isNotNull()).select(
+        F.explode(F.array_union(F.array("user.id"), F.coalesce("entities.user_mentions.id", F.array().cast("array<long>")))).alias("id"))
+    return accounts.where("id IS NOT NULL").distinct(), edges
+
+
+def graph_cores(nodes: DataFrame, edges: DataFrame, max_iter: int = 500, hub_degree: int = 10_000, salts: int = 32) -> DataFrame:
+    """``id, neighbours, core``: the largest k for which a node is among nodes with k neighbours each.
+
+    Every node starts from its number of neighbours.  Each round it falls to the
+    largest k for which k neighbours still have at least k, until nobody falls:
+    what peeling off weak nodes one by one would leave.  Neighbours' values are
+    counted before they are shuffled, so a hub receives a few counts, not a row for each
+    neighbour.  ``edges`` must hold both directions, once each.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    n_parts = _partitions(nodes)
+    salted, hubs = _salt_edges(edges, hub_degree, salts)
+    adj = salted.repartition(n_parts, "src", "salt").persist()
+    degree = adj.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
+    cores = (nodes.join(degree, "id", "left").join(hubs, "id", "left")
+             .select("id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("hub", F.lit(False)).alias("hub")))
+    cores = cores.withColumn("core", F.col("neighbours")).repartition(n_parts, "id").checkpoint()
+    total = cores.agg(F.sum("core")).first()[0]
+    at_least = Window.partitionBy("id").orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(max_iter):
+        sent = cores.select(F.col("id").alias("src"), _slices(salts).alias("salt"), "core")
+        heard = adj.join(sent, ["src", "salt"]).groupBy(F.col("dst").alias("id"), F.col("core").alias("k")).agg(F.count("*").alias("n"))
+        reached = heard.withColumn("k", F.least("k", F.sum("n").over(at_least))).groupBy("id").agg(F.max("k").alias("reached"))
+        cores = checkpointed(cores.join(reached, "id", "left").select(
+            "id", "neighbours", "hub", F.least("core", F.coalesce("reached", F.lit(0))).alias("core")))
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    else:
+        raise RuntimeError(f"cores still fall after {max_iter} rounds")
+    adj.unpersist()
+    return cores.select("id", "neighbours", "core")
+
+
+def mention_graph_cores(posts: DataFrame, **kwargs) -> DataFrame:
+    """Each account's neighbours in the mention graph, and how tightly knit the part around it is."""
+    return graph_cores(*mention_neighbours(posts), **kwargs).withColumnRenamed("id", "user_id")

@@ -83,6 +83,16 @@ def count_words_in_files(spark: SparkSession, path: str, out_dir: str) -> DataFr
     return token_file_word_count(spark, read_lines(spark, path), out_dir)
 
 
+def capture_word_count(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the hashtags and short URLs of posts as text files, then counts the words in those files.
+
+    Counting starts from the files, so any line break in a hashtag ends a word, as
+    it would in files that another program wrote.
+    """
+    write_lines(wordcount.token_file_lines(posts), f"{out_dir}/tokens")
+    return count_words_in_files(spark, f"{out_dir}/tokens", f"{out_dir}/counts")
+
+
 def seventeen_analyses(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                        authors: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seventeen fixed analyses of the standard report, by their report names.
@@ -138,17 +148,17 @@ def analysis_report(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, m
 
 
 def report_shares(posts: DataFrame) -> DataFrame:
-    """The percentages of the report's pie charts: ``analysis, label, value, pct``.
+    """The percentages of the report's pie charts: ``report, label, value, pct``.
 
-    Each analysis adds up to 100 percent of the rows it shows.
+    Each chart adds up to 100 percent of the rows it shows.
     """
     charts = {
-        "top_verified_authors": (accounts.top_verified_authors(posts), "name", "followers_count"),
-        "background_image_counts": (accounts.background_image_counts(posts), "flag", "n"),
-        "geo_enabled_counts": (accounts.geo_enabled_counts(posts), "flag", "n"),
-        "top_located_authors": (accounts.top_located_authors(posts), "screen_name", "followers_count"),
-        "top_reposted_texts": (reposts.top_reposted_texts(posts), "text", "n"),
+        "verified_authors": (accounts.top_verified_authors(posts), "name", "followers_count"),
+        "background_image": (accounts.background_image_counts(posts), "flag", "n"),
+        "geo_enabled": (accounts.geo_enabled_counts(posts), "flag", "n"),
+        "located_authors": (accounts.top_located_authors(posts), "screen_name", "followers_count"),
+        "reposted_texts": (reposts.top_reposted_texts(posts), "text", "n"),
     }
     return reduce(DataFrame.unionByName, [
-        with_share(rows.select(F.lit(name).alias("analysis"), F.col(label).cast("string").alias("label"), F.col(value).alias("value")), "value")
+        with_share(rows.select(F.lit(name).alias("report"), F.col(label).cast("string").alias("label"), F.col(value).alias("value")), "value")
         for name, (rows, label, value) in charts.items()])

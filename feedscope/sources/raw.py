@@ -63,10 +63,17 @@ def split_rejects(raw: DataFrame) -> DataFrame:
                     F.when(F.col("good"), F.col("post.id")).alias("id"))
 
 
-def good_posts(raw: DataFrame) -> DataFrame:
-    """Parsed post records of the good lines, with the line's ``value`` and ``received_at``."""
+def good_posts(raw: DataFrame, *keep: str) -> DataFrame:
+    """Parsed post records of the good lines, with the line's ``value``, ``received_at`` and columns to ``keep``."""
     c = classify(raw).where(F.col("good"))
-    return c.select("value", "received_at", "post.*")
+    return c.select("value", "received_at", *keep, "post.*")
+
+
+def deleted_ids(raw: DataFrame, *keep: str) -> DataFrame:
+    """``id`` of the post that each deletion notice names, with the line's columns to ``keep``."""
+    notice = F.from_json("value", "delete struct<status: struct<id: bigint>>")
+    return (raw.where(_is_object(F.col("value"))).select(*keep, notice["delete"]["status"]["id"].alias("id"))
+            .where(F.col("id").isNotNull()).select("id", *keep))
 
 
 def typed_posts(posts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.session import fresh_work_dir
-from feedscope.streaming import aggregates
+from feedscope.streaming import aggregates, matches
 from feedscope.streaming.capture import capture_batch
 from feedscope.streaming.feed import dated_posts, read_feed
 from feedscope.streaming.sinks import drain, first_delivery_sink
@@ -99,6 +99,13 @@ def post_dedup(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select("id", "created_ts", "user_id")
 
 
+def repost_matches(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
+    """Appends each repost whose original was captured to a table; returns the table."""
+    stream = matches.repost_matches(source.lines(spark), source.lines(spark))
+    drain(stream.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{work}/out")
+
+
 def capture_archive(spark: SparkSession, source: FeedSource, work: str) -> DataFrame:
     """Runs the capture fan-out and returns the kept posts: id, line, arrival time, text."""
     drain(source.lines(spark).writeStream.foreachBatch(capture_batch(f"{work}/sinks")), f"{work}/checkpoint")
@@ -137,6 +144,11 @@ def stream_post_dedup(spark, base_dir):
     return post_dedup(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_post_dedup"))
 
 
+def stream_repost_matches(spark, base_dir):
+    """Reposts matched to their originals, with how long they took."""
+    return repost_matches(spark, capture_source(base_dir), fresh_work_dir(spark, "stream_repost_matches"))
+
+
 def capture_stream_archive(spark, base_dir):
     """Archive every line, keep tracked posts, quarantine rejects; returns the kept posts."""
     return capture_archive(spark, capture_source(base_dir), fresh_work_dir(spark, "capture_stream_archive"))

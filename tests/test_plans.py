@@ -97,10 +97,10 @@ def test_report_shares(spark):
     # Invented authors: three quarters of the followers belong to the first.
     df = posts_df(spark, [post(1, user=profile(1, name="A", verified=True, followers=30, location="x")),
                           post(2, user=profile(2, name="B", verified=True, followers=10, background=False))])
-    got = {(r.analysis, r.label): (r.value, r.pct) for r in exports.report_shares(df).collect()}
-    assert got == {("top_verified_authors", "A"): (30, 75.0), ("top_verified_authors", "B"): (10, 25.0),
-                   ("background_image_counts", "true"): (1, 50.0), ("background_image_counts", "false"): (1, 50.0),
-                   ("geo_enabled_counts", "false"): (2, 100.0), ("top_located_authors", "user_1"): (30, 100.0)}
+    got = {(r.report, r.label): (r.value, r.pct) for r in exports.report_shares(df).collect()}
+    assert got == {("verified_authors", "A"): (30, 75.0), ("verified_authors", "B"): (10, 25.0),
+                   ("background_image", "true"): (1, 50.0), ("background_image", "false"): (1, 50.0),
+                   ("geo_enabled", "false"): (2, 100.0), ("located_authors", "user_1"): (30, 100.0)}
 
 
 def test_words_of_plain_text_files(spark):

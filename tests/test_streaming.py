@@ -46,6 +46,7 @@ CASES = [
     ("stream_reject_counts", jobs.reject_counts),
     ("stream_post_dedup", jobs.post_dedup),
     ("stream_author_sessions", jobs.author_sessions),
+    ("stream_repost_matches", jobs.repost_matches),
     ("capture_stream_archive", jobs.capture_archive),
 ]
 
