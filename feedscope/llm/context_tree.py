@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from feedscope.llm.kernels import SPACES, KeyCounts, KeyIndex, SpanHasher, count
 SPACE, END = 32, 10
 #: Bytes handled at once; keeps working arrays near the processor's cache.
 SLICE = 1 << 20
+#: Keys of the tree handled at once, rounded up to whole subtrees.
+KEYS = 1 << 20
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[list(SPACES)] = SPACE
 _PLAIN[65:91] += 32
@@ -138,23 +141,37 @@ def _levels(keys: np.ndarray, n: np.ndarray, depth: int, top: int) -> list[Level
     return levels
 
 
+def whole_subtrees(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.Table]:
+    """Tables of at least ``KEYS`` keys that end where a subtree does, from keys sorted by subtree."""
+    held, count, last = [], 0, None
+    for batch in batches:
+        tree = (batch["key"].to_numpy() >> 8) & ((1 << 8 * top) - 1)
+        new = np.flatnonzero(tree != last) if count >= KEYS else []
+        if len(new):
+            yield pa.Table.from_batches([*held, batch.slice(0, new[0])])
+            held, count, batch = [], 0, batch.slice(new[0])
+        held.append(batch)
+        count, last = count + batch.num_rows, tree[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def tree_model(counts: DataFrame, depth: int) -> DataFrame:
     """``key, value``: log10 probability of each byte after its context.
 
     ``counts`` has a row for every context and byte (``key`` as made by
     ``context_keys``) with its count ``n``, which may be 0.  Contexts that share
-    their last bytes form a subtree; a task handles whole subtrees, each of at
-    most 2^24 keys.  The top of the tree, with contexts of up to ``depth - 3``
+    their last bytes form a subtree; a task handles its subtrees one after another,
+    each of at most 2^24 keys.  The top of the tree, with contexts of up to ``depth - 3``
     bytes, is what the subtrees' roots add up to.
     """
     top = depth - 2
     parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split = F.expr(f"shiftright(key, 8) & {(1 << 8 * top) - 1}")
-    counts = counts.repartition(parts, split)
+    counts = counts.withColumn("tree", split).repartition(parts, "tree").sortWithinPartitions("tree").drop("tree")
 
     def roots(batches):
-        if held := list(batches):
-            table = pa.Table.from_batches(held)
+        for table in whole_subtrees(batches, top):
             level = _levels(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth, top)[-1]
             yield pa.RecordBatch.from_pydict({
                 "node": level.nodes.view(np.int64), "zeros": level.zeros, "ones": level.ones, "below": level.all})
@@ -171,20 +188,18 @@ def tree_model(counts: DataFrame, depth: int) -> DataFrame:
     crown_nodes = levels[0].nodes
 
     def values(batches):
-        if not (held := list(batches)):
-            return
-        table = pa.Table.from_batches(held)
-        key = table["key"].to_numpy().view(np.uint64)
-        levels = _levels(key, table["n"].to_numpy(), depth, top)
-        at = np.searchsorted(crown_nodes, levels[-1].nodes & np.uint64((1 << 8 * top) - 1))
-        one, rest = levels[-1].chance(sure[at], open_[at])
-        for longer, shorter in zip(levels[-2::-1], levels[:0:-1]):
-            one, rest = longer.chance(one[shorter.inside], rest[shorter.inside])
-        value = np.zeros(len(key))
-        for bit, inside in enumerate(levels[0].inside.reshape(8, -1)):
-            is_one = (key >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            value += np.log10(np.where(is_one, one[inside], 1 - one[inside]))
-        yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "value": value})
+        for table in whole_subtrees(batches, top):
+            key = table["key"].to_numpy().view(np.uint64)
+            levels = _levels(key, table["n"].to_numpy(), depth, top)
+            at = np.searchsorted(crown_nodes, levels[-1].nodes & np.uint64((1 << 8 * top) - 1))
+            one, rest = levels[-1].chance(sure[at], open_[at])
+            for longer, shorter in zip(levels[-2::-1], levels[:0:-1]):
+                one, rest = longer.chance(one[shorter.inside], rest[shorter.inside])
+            value = np.zeros(len(key))
+            for bit, inside in enumerate(levels[0].inside.reshape(8, -1)):
+                is_one = (key >> np.uint64(7 - bit)) & np.uint64(1) == 1
+                value += np.log10(np.where(is_one, one[inside], 1 - one[inside]))
+            yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "value": value})
 
     return counts.mapInArrow(values, "key long, value double")
 

@@ -24,6 +24,12 @@ LONGEST = 5
 UNKNOWN = "und"
 
 
+def words_of(text: str | None) -> Counter:
+    """The lower-cased words of a text with a letter in them, counted; signs such as ``½`` are no words."""
+    found = Counter(WORD.findall((text or "").lower()))
+    return Counter({w: n for w, n in found.items() if w.isalpha() or any(map(str.isalpha, w))})
+
+
 def grams(word: str, n: int) -> list[str]:
     """Runs of ``n`` characters of the word between its edges; single letters have no edge."""
     marked = f"<{word}>" if n > 1 else word
@@ -58,7 +64,7 @@ class LanguageModel:
 
     def read(self, text: str | None) -> tuple[str, float]:
         """The text's language and that language's probability."""
-        words = Counter(WORD.findall((text or "").lower()))
+        words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
         rows, weights = [], []
@@ -89,7 +95,7 @@ def fit(labelled: DataFrame, sample_docs: int = 1000) -> LanguageModel:
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                words[lang].update(WORD.findall((text or "").lower()))
+                words[lang].update(words_of(text))
         for lang, found in words.items():
             for order in range(LONGEST + 1):
                 counts: Counter = Counter()
@@ -111,7 +117,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score``: each text's language and its probability among the learned ones.
 
     A null text, or one without a letter, is ``und`` with score 0; so is every
-    text if the model learned no language.  Every row gives one row.
+    text if the model learned no language.  Of equally likely languages the first by
+    name is taken.  Every row gives one row.
     """
     ship_library(docs.sparkSession)
     model_ = docs.sparkSession.sparkContext.broadcast(model)

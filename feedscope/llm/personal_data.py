@@ -33,7 +33,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Looser patterns; a group marks the span where the match holds more.
 LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}(?: at | ?\[at\] ?|\(at\))[A-Za-z0-9-]{1,63}(?: dot | ?\[dot\] ?|\(dot\))[A-Za-z]{2,10}\b"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: at | ?\[at\] ?|\(at\))[A-Za-z0-9-]++(?: dot | ?\[dot\] ?|\(dot\))[A-Za-z]{2,}+\b"),
     "card": re.compile(r"(?<![0-9.+-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{2,7}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     "secret": re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,}+)"

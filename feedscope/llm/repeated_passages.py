@@ -6,7 +6,9 @@ in a document with a smaller id or further up in the same one.
 Every such string is assigned to one short anchor inside it, chosen by its
 content alone, so equal strings always share their anchor.  Anchors that occur
 once settle most of the text.  Around the others the bytes are brought together
-by anchor, where equal strings meet and all but the first are marked.
+by anchor, where equal strings meet and all but the first are marked.  What some
+megabytes of text repeat among themselves is settled there, so a line that most
+documents share is sent on once for all of them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,27 +85,46 @@ def repeated_anchors(blocks: DataFrame, length: int) -> DataFrame:
     return asked.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total > 1").select("block", "key")
 
 
+def redundant(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """Which pieces, given in order, hold only strings that earlier pieces or their own beginning have."""
+    count = last - first + 1
+    begins = np.cumsum(count) - count
+    starts = np.repeat(first - begins, count) + np.arange(count.sum())
+    hashes = SpanHasher(data).spans(starts, starts + length)
+    order = np.argsort(hashes, kind="stable")
+    later = np.zeros(len(hashes), bool)
+    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return np.logical_and.reduceat(later, begins) if len(begins) else np.zeros(0, bool)
+
+
 def surroundings(blocks: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
-    """``key, doc_id, block, text, start, bytes``: what the strings at each repeated anchor cover."""
+    """``key, doc_id, block, text, start, stop, bytes``: what the strings at each repeated anchor cover.
+
+    ``bytes`` is null, and ``key`` any number, where all of it is known to repeat.
+    """
 
     def cut(documents: pa.Table, found: pa.Table) -> pa.Table:
         keys, out = np.sort(found["key"].to_numpy()), []
         for block, body in zip(documents["block"].to_pylist(), documents["body"]):
             table = unpack(body.as_buffer())
+            ids = table["doc_id"].combine_chunks()
+            place = np.argsort(pc.sort_indices(ids, null_placement="at_end").to_numpy())
             for offset, data, at in _text_slices(table):
                 key, text, first, last = anchors(data, at, length)
                 key = key.view(np.int64)
                 near = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
                 some = np.flatnonzero(keys[near] == key) if len(keys) else np.zeros(0, np.int64)
+                some = some[np.lexsort((first[some], text[some], place[text[some] + offset]))]
                 text, first, last, raw = text[some], first[some], last[some], data.tobytes()
+                known = redundant(data, first, last, length)
                 out.append(pa.table({
-                    "key": key[some], "doc_id": table["doc_id"].combine_chunks().take(pa.array(text + offset)),
-                    "block": np.full(len(some), block), "text": text + offset, "start": first - at[:-1][text],
-                    "bytes": pa.array([raw[a:b + length] for a, b in zip(first.tolist(), last.tolist())], pa.binary())}))
+                    "key": np.where(known, block, key[some]), "doc_id": ids.take(pa.array(text + offset)),
+                    "block": np.full(len(some), block), "text": text + offset, "start": first - at[:-1][text], "stop": last + length - at[:-1][text],
+                    "bytes": pa.array([None if k else raw[a:b + length] for a, b, k in zip(first.tolist(), last.tolist(), known.tolist())], pa.binary())}))
         return pa.concat_tables(out)
 
     return blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
-        cut, "key long, doc_id long, block long, text long, start long, bytes binary")
+        cut, "key long, doc_id long, block long, text long, start long, stop long, bytes binary")
 
 
 def later_copies(pieces: DataFrame, length: int) -> DataFrame:
@@ -111,6 +133,11 @@ def later_copies(pieces: DataFrame, length: int) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key, seen = None, np.zeros(0, np.uint64)
         for table in bundles(batches, 4 << 20):
+            unseen = pc.is_valid(table["bytes"])
+            yield from table.filter(pc.invert(unseen)).select(["block", "text", "start", "stop"]).combine_chunks().to_batches()
+            table = table.filter(unseen)
+            if not len(table):
+                continue
             column = table["bytes"].combine_chunks().cast(pa.large_binary())
             at = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
             data = np.frombuffer(column.buffers()[2], np.uint8)[at[0]:at[-1]]

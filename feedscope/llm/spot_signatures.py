@@ -134,7 +134,12 @@ def prefixes(prints: DataFrame, similarity: float) -> DataFrame:
 
 
 def similar_documents(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, class_id`` of every row of ``fingerprint``'s result.
+    """``doc_id, class_id`` of every row of ``fingerprint``'s result, as ``with_classes`` finds them."""
+    return with_classes(prints, similarity).select("doc_id", "class_id")
+
+
+def with_classes(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``prints``, which have a ``doc_id`` and a ``fingerprint``, with ``class_id``.
 
     Documents are linked if their fingerprints are equal or at least
     ``similarity`` alike; a class is everything linked directly or through
@@ -142,7 +147,7 @@ def similar_documents(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
     one class.
     """
     ship_library(prints.sparkSession)
-    prints = saved(prints.select("doc_id", "fingerprint"), "fingerprints")
+    prints = saved(prints, "fingerprints")
     different = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).withColumn("id", F.monotonically_increasing_id())
     different = saved(different, "different-fingerprints")
     members = saved(prefixes(different.where("fingerprint != ''"), similarity), "fingerprint-buckets")
@@ -162,7 +167,8 @@ def similar_documents(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
     links = saved(compare_members(members, sets, similarity), "fingerprint-links")
     placed = different.join(linked_groups(links), "id", "left").withColumn("group", F.coalesce("group", "id"))
     classes = placed.groupBy("group").agg(F.min("first_doc").alias("class_id"))
-    return prints.join(placed.join(classes, "group").select("fingerprint", "class_id"), "fingerprint").select("doc_id", "class_id")
+    found = placed.join(classes, "group").select("fingerprint", "class_id")
+    return prints.join(found, "fingerprint").select(*prints.columns, "class_id")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
