@@ -498,3 +498,29 @@ def active_accounts(spark, base_dir):
     """Stores a sketch of each day's accounts; returns the accounts active in the week and four weeks up to each day."""
     from feedscope.plans.active_accounts import summarise_by_day
     return summarise_by_day(spark, _p(spark, base_dir), fresh_work_dir(spark, "active_accounts"))
+
+
+def geo_hot_spots(spark, base_dir):
+    """Every geotagged point with the hot spot it belongs to."""
+    from feedscope.operators import hotspots
+    return hotspots.geo_hot_spots(_p(spark, base_dir))
+
+
+def payload_fields(spark, base_dir):
+    """Every field of the raw payloads with its types."""
+    from feedscope.sources.fields import payload_fields as fields
+    return fields(read_raw_posts(spark, base_dir))
+
+
+def shareable_posts(spark, base_dir):
+    """Writes a copy of the posts without the people behind them; returns it."""
+    from feedscope.plans.sharing import write_shareable_posts
+    return write_shareable_posts(spark, _p(spark, base_dir), fresh_work_dir(spark, "shareable_posts"))
+
+
+def restore_encoded_archive(spark, base_dir):
+    """Writes raw_posts as the collector's encoded archive, then restores the payloads from its files."""
+    from feedscope.sources import encoded
+    out = fresh_work_dir(spark, "restore_encoded_archive")
+    encoded.write_encoded_archive(read_raw_posts(spark, base_dir), f"{out}/encoded")
+    return encoded.restore_encoded_archive(spark, f"{out}/encoded", f"{out}/lines")

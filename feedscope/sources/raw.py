@@ -31,7 +31,8 @@ NOTICE_KEYS = ("delete", "limit")
 BLANK_LINE = r"^[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*$"
 
 
-def _is_object(value: Column) -> Column:
+def is_object(value: Column) -> Column:
+    """Whether a line is one complete JSON object."""
     # json_object_keys is NULL for invalid JSON and for any non-object value, but
     # it ignores what follows the object.  Text that follows would break the
     # array or the object that the line is put in here, whatever it closes.
@@ -45,7 +46,7 @@ def classify(raw: DataFrame, value: str = "value") -> DataFrame:
     v = F.col(value)
     parsed = F.from_json(v, POST)
     reason = (F.when(v.isNull() | v.rlike(BLANK_LINE), F.lit("blank"))
-              .when(~_is_object(v), F.lit("malformed"))
+              .when(~is_object(v), F.lit("malformed"))
               .when(F.col("post.id").isNull(), F.lit("no_id")))
     return (raw.withColumn("post", parsed).withColumn("reason", reason)
             .withColumn("good", F.col("reason").isNull()))
@@ -72,7 +73,7 @@ def good_posts(raw: DataFrame, *keep: str) -> DataFrame:
 def deleted_ids(raw: DataFrame, *keep: str) -> DataFrame:
     """``id`` of the post that each deletion notice names, with the line's columns to ``keep``."""
     notice = F.from_json("value", "delete struct<status: struct<id: bigint>>")
-    return (raw.where(_is_object(F.col("value"))).select(*keep, notice["delete"]["status"]["id"].alias("id"))
+    return (raw.where(is_object(F.col("value"))).select(*keep, notice["delete"]["status"]["id"].alias("id"))
             .where(F.col("id").isNotNull()).select("id", *keep))
 
 

@@ -193,3 +193,9 @@ def test_near_duplicate_recall_on_generated_edits(spark):
     found = sum(1 for k in exp if k in got)
     assert found >= 0.95 * len(exp)
     assert all(s >= 0.7 and abs(jaccard(a, b) - s) < 1e-12 for (a, b), s in got.items())
+
+
+def test_only_spaces_and_line_breaks_separate_words_of_groups(spark):
+    texts = ["one two three\tfour", "ONE  two\nthree four", "one\ftwo\fthree\ffour"]
+    got = {r["text"]: r["group_size"] for r in similarity.near_duplicate_groups(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)])).collect()}
+    assert got == dict(zip(texts, (2, 2, 1)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from feedscope.sources import raw
+from feedscope.session import fresh_work_dir
+from feedscope.sources import encoded, raw
+from feedscope.sources.fields import payload_fields
 from feedscope.sources.tables import read_raw_posts
 
 
@@ -67,3 +69,38 @@ def test_encoding_escapes(spark):
     df = spark.createDataFrame([(value, None)], "value string, received_at timestamp")
     enc = raw.encode_archive_lines(df).first().encoded
     assert enc == '"a\\"b\\\\c/d\\n\\t\\u0001\\u00e9\\ud83d\\ude00"'
+
+
+def test_fields_of_payloads(spark):
+    # Made-up payloads: a field counts once for each line and type.
+    lines = ['{"id": 1, "tags": [{"text": "a"}, {"text": null}, {"text": "b"}], "x": 1.0}', ' {"id": 1e3, "tags": [], "x": {"y": [[true]]}}\n',
+             '{"id": 1, "tags": "none"}', '{"id": 5} trailing', "[1]", "", None]
+    got = {tuple(r)[:2]: r["n"] for r in payload_fields(spark.createDataFrame([(x,) for x in lines], "value string")).collect()}
+    assert got == {("id", "integer"): 2, ("id", "decimal"): 1, ("tags", "list"): 2, ("tags", "string"): 1, ("tags[]", "object"): 1,
+                   ("tags[].text", "string"): 1, ("tags[].text", "null"): 1, ("x", "decimal"): 1, ("x", "object"): 1, ("x.y", "list"): 1,
+                   ("x.y[]", "list"): 1, ("x.y[][]", "boolean"): 1}
+
+
+def test_encoded_archive_without_separators_is_restored(spark):
+    # Made-up payloads with everything that could look like the end of a literal.
+    values = ['{"a": 1}', '{"a": "}\\"\\"{"}', "", "", '"', '""', "\\", '{"b": "\\\\"}', '}""{', '{}', "{", "}", "line\nbreak \u2028 é 🙂", '{"text": "\\"{}\\""}', '{"cut', "", '{"z": 2}', '"']
+    for parts, order in ((1, values), (1, values[::-1]), (4, values * 3)):
+        path = fresh_work_dir(spark, "encoded")
+        encoded.write_encoded_archive(spark.createDataFrame([(v,) for v in order], "value string").repartition(parts), path)
+        written = "".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+        assert len(written) == sum(len(json.dumps(v)) for v in order)
+        assert sorted(r["value"] for r in encoded.read_encoded_archive(spark, path).collect()) == sorted(order)
+
+
+def test_a_long_encoded_file_is_read_in_parts(spark):
+    path = fresh_work_dir(spark, "encoded")
+    values = [json.dumps({"id": i, "text": "x" * (i % 50)}) if i % 7 else "" for i in range(3000)]
+    encoded.write_encoded_archive(spark.createDataFrame([(v,) for v in values], "value string").coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = encoded.read_encoded_archive(spark, path)
+        assert found.rdd.getNumPartitions() > 10
+        assert sorted(r["value"] for r in found.collect()) == sorted(values)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
