@@ -63,24 +63,23 @@ def close_pairs(few: DataFrame, many: DataFrame, reach: float) -> DataFrame:
 def linked_cubes(cubes: DataFrame, dense: DataFrame, reach: float, side: float) -> DataFrame:
     """``src, dst``: cubes, by their ``node``, with two dense points within reach of each other."""
     one_way = [move for move in product(range(-2, 3), repeat=3) if move > (0, 0, 0)]
-    ends = cubes.select("node", "cube", "point")
-    pairs = (ends.select(F.col("node").alias("src"), F.col("cube").alias("cube_a"), F.col("point").alias("a"), around(one_way).alias("cube_b"))
-             .join(ends.select(F.col("node").alias("dst"), F.col("cube").alias("cube_b"), F.col("point").alias("b")), "cube_b"))
+    end = lambda name, node: (F.col("node").alias(node), F.col("cube").alias(f"cube_{name}"), F.col("point").alias(name), F.col("n").alias(f"n_{name}"))
+    pairs = cubes.select(*end("a", "src"), around(one_way).alias("cube_b")).join(cubes.select(*end("b", "dst")), "cube_b")
     found = None
     for level in range(LEVELS + 1):
         # No two points of these cubes can be nearer than this allows.
         slack = 2 * math.sqrt(3) * side / 4**level
-        tried = checkpointed(pairs.select("src", "dst", "cube_a", "cube_b", squared_distance("a", "b").alias("apart"))
+        tried = checkpointed(pairs.select("src", "dst", "cube_a", "cube_b", squared_distance("a", "b").alias("apart"), (F.col("n_a") + F.col("n_b") > 2).alias("more"))
                              .where(F.col("apart") <= (reach + slack) ** 2))
         linked = tried.where(F.col("apart") <= reach**2).select("src", "dst").distinct()
         found = linked if found is None else found.union(linked)
-        undecided = tried.join(linked, ["src", "dst"], "left_anti").drop("apart")
+        undecided = tried.where("more").join(linked, ["src", "dst"], "left_anti").select("src", "dst", "cube_a", "cube_b")
         if level == LEVELS or undecided.isEmpty():
             return found
-        smaller = dense.groupBy(cube(level).alias("outer"), cube(level + 1).alias("inner")).agg(F.first(F.struct(*AXES)).alias("point"))
-        part = lambda end: smaller.select(F.col("outer").alias(f"cube_{end}"), F.col("inner").alias(f"inner_{end}"), F.col("point").alias(end))
+        smaller = dense.groupBy(cube(level).alias("outer"), cube(level + 1).alias("inner")).agg(F.first(F.struct(*AXES)).alias("point"), F.count("*").alias("n"))
+        part = lambda end: smaller.select(F.col("outer").alias(f"cube_{end}"), F.col("inner").alias(f"inner_{end}"), F.col("point").alias(end), F.col("n").alias(f"n_{end}"))
         pairs = (undecided.join(part("a"), "cube_a").join(part("b"), "cube_b")
-                 .select("src", "dst", F.col("inner_a").alias("cube_a"), F.col("inner_b").alias("cube_b"), "a", "b"))
+                 .select("src", "dst", F.col("inner_a").alias("cube_a"), F.col("inner_b").alias("cube_b"), "a", "b", "n_a", "n_b"))
 
 
 def geo_hot_spots(posts: DataFrame, radius_km: float = 50.0, min_points: int = 3) -> DataFrame:
@@ -102,7 +101,7 @@ def geo_hot_spots(posts: DataFrame, radius_km: float = 50.0, min_points: int = 3
     crowded = points.join(sizes.where(F.col("n") >= min_points).drop("n"), "cube").select(*points.columns)
     dense = checkpointed(crowded.union(judged.where("dense").drop("dense")))
 
-    cubes = dense.groupBy("cube").agg(F.min("id").alias("first"), F.first(F.struct(*AXES)).alias("point"))
+    cubes = dense.groupBy("cube").agg(F.min("id").alias("first"), F.first(F.struct(*AXES)).alias("point"), F.count("*").alias("n"))
     cubes = checkpointed(cubes.withColumn("node", F.monotonically_increasing_id()))
     links = linked_cubes(cubes, dense, reach, side)
     links = checkpointed(links.union(links.select("dst", "src")))
