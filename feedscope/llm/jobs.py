@@ -58,8 +58,8 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
-    return spot_signatures.compare_with_edits(read_documents(spark, base_dir))
+    """Each document's fingerprint, by which ``spot_signatures.similar_documents`` groups them."""
+    return spot_signatures.fingerprint(read_documents(spark, base_dir))
 
 
 def voted_quality(spark: SparkSession, base_dir: str) -> DataFrame:

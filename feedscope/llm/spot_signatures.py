@@ -9,18 +9,16 @@ they have in common.
 from __future__ import annotations
 
 import base64
-import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.llm.blocks import bundles, saved
-from feedscope.llm.kernels import KeyIndex, SpanHasher, mix, slices, utf8, word_bounds
+from feedscope.llm.kernels import KeyIndex, SpanHasher, mix, utf8, word_bounds
 from feedscope.llm.near_duplicates import compare_members, linked_groups
 from feedscope.session import ship_library
 
@@ -165,64 +163,26 @@ def similar_documents(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
     return prints.join(placed.join(classes, "group").select("fingerprint", "class_id"), "fingerprint").select("doc_id", "class_id")
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``part, doc_id, text, guest`` sorted inside each part so that the next row holds the next document.
+def compare_texts(rows: DataFrame, *others: str) -> DataFrame:
+    """``rows`` with the ``fingerprint`` of their ``text``, and how alike the texts in other columns are to it.
 
-    Parts are ranges of ids.  A part ends with a guest row: the first document
-    of the next part, or after the last part of the first.  Rows without an id
-    come last.
+    Each column named in ``others`` gives ``<name>_fingerprint`` and ``near_<name>``,
+    from 0 to 1; the texts themselves go, and all other columns stay.  Null
+    texts count as empty; two texts without a word are alike.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
-    placed = (Bucketizer(splits=splits, inputCol="place", outputCol="part", handleInvalid="keep")
-              .transform(docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))))
-              .select(F.col("part").cast("int").alias("part"), "doc_id", "text", F.lit(False).alias("guest")))
-    # One row for each part; null stands for the part of rows without an id.
-    firsts = sorted((r["part"], r["first"]) for r in placed.groupBy("part").agg(F.min("doc_id").alias("first")).collect())
-    if not firsts:
-        return placed
-    hosts = [(firsts[i - 1][0], part, first) for i, (part, first) in enumerate(firsts)]
-    hosts = docs.sparkSession.createDataFrame(hosts, "host int, part int, first long")
-    guests = (placed.join(F.broadcast(hosts), (placed["part"] == hosts["part"]) & placed["doc_id"].eqNullSafe(hosts["first"]))
-              .groupBy("host").agg(F.min_by(F.struct("doc_id", "text"), F.col("text")).alias("d"))
-              .select(F.col("host").alias("part"), "d.doc_id", "d.text", F.lit(True).alias("guest")))
-    return (placed.unionByName(guests).repartition(parts, "part")
-            .sortWithinPartitions("part", "guest", F.col("doc_id").asc_nulls_last(), "text"))
-
-
-def compare_with_edits(docs: DataFrame, share: int = 4) -> DataFrame:
-    """How far fingerprints survive an edit, and how near neighbours are, for every document.
-
-    The edit replaces the last ``1/share`` of a text's characters by as many
-    from the start of the document with the next id (the last is followed by
-    the first).  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``.  Null texts count as empty;
-    rows that share an id follow each other by text.
-    """
-    ship_library(docs.sparkSession)
+    ship_library(rows.sparkSession)
+    kept = {name: kind for name, kind in rows.dtypes if name not in ("text", *others)}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for table in bundles(batches, 8 << 20):
-            table = pa.concat_tables([held, table]) if held is not None else table
-            held = table.slice(len(table) - 1)
-            for start, stop in slices(np.diff(utf8(table["text"])[1])[:-1], 2 << 20):
-                part = table.slice(start, stop + 1 - start)
-                texts, mine = part["text"].to_pylist(), ~part["guest"].to_numpy()[:-1]
-                edits = [a[:len(a) - len(a) // share] + b[:len(a) // share] for a, b in zip(texts, texts[1:])]
-                n = len(edits)
-                own, edited = chains(part["text"]), chains(pa.array(edits, pa.large_string()))
-                ahead = own[own >= np.uint64(1 << BITS)] - np.uint64(1 << BITS)
-                here = own[own < np.uint64(n << BITS)]
-                out = pa.table({
-                    "doc_id": part["doc_id"].slice(0, n), "n_chars": pa.array([len(t) for t in texts[:-1]], pa.int64()),
-                    "edited_sha256": [hashlib.sha256(e.encode()).hexdigest() for e in edits],
-                    "fingerprint": to_strings(here, n), "edited_fingerprint": to_strings(edited, n),
-                    "near_edited": likeness(here, edited, n), "near_next": likeness(here, ahead, n)})
-                yield from out.filter(pa.array(mine)).combine_chunks().to_batches()
-
-    return with_next_text(docs).mapInArrow(
-        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                 "near_edited double, near_next double")
+        for table in bundles(batches, 2 << 20):
+            n, own = len(table), chains(table["text"])
+            out = {name: table[name].combine_chunks() for name in kept} | {"fingerprint": to_strings(own, n)}
+            for name in others:
+                found = chains(table[name])
+                out |= {f"{name}_fingerprint": to_strings(found, n), f"near_{name}": likeness(own, found, n)}
+            yield pa.RecordBatch.from_pydict(out)
+
+    schema = [f"`{name}` {kind}" for name, kind in kept.items()] + ["fingerprint string"]
+    schema += [f"{name}_fingerprint string, near_{name} double" for name in others]
+    texts = rows.select(*[f"`{name}`" for name in kept], *[F.col(c).cast("string").alias(c) for c in ("text", *others)])
+    return texts.mapInArrow(compare, ", ".join(schema))
