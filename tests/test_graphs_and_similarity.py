@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from feedscope.operators import graphs, similarity
 from feedscope.sources.tables import read_posts
@@ -164,7 +166,6 @@ def test_salting_hubs_changes_nothing(spark, small_dir):
 
 def test_near_duplicate_recall_on_generated_edits(spark):
     # Made-up sentences: each base text gets copies with one word changed, dropped or appended.
-    import random
     rnd = random.Random(11)
     vocab = [f"w{i}" for i in range(400)]
     texts = set()
@@ -199,3 +200,26 @@ def test_only_spaces_and_line_breaks_separate_words_of_groups(spark):
     texts = ["one two three\tfour", "ONE  two\nthree four", "one\ftwo\fthree\ffour"]
     got = {r["text"]: r["group_size"] for r in similarity.near_duplicate_groups(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)])).collect()}
     assert got == dict(zip(texts, (2, 2, 1)))
+
+
+def test_every_similar_pair_is_found(spark):
+    # Made-up sentences: each has copies with one, two or three words changed.
+    rnd = random.Random(5)
+    texts = []
+    for b in range(40):
+        base = [f"b{b}w{i}" for i in range(rnd.randint(4, 40))]
+        texts += [" ".join(w if i not in changed else f"c{len(changed)}" for i, w in enumerate(base))
+                  for changed in [rnd.sample(range(len(base)), k) for k in (0, 1, 1, 2, 3)]]
+    got = {(r.text_a, r.text_b) for r in similarity.near_duplicate_texts(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)]), 0.7).collect()}
+    want = {pair for pair in itertools.combinations(sorted(set(texts)), 2) if (jaccard(*pair) or 0) >= 0.7}
+    assert len(want) > 50 and got == want
+
+
+@pytest.mark.parametrize("job", [similarity.near_duplicate_texts])
+def test_common_wording_brings_no_texts_together(spark, monkeypatch, job):
+    # Made-up notices: all have most of their words in common, but no two are near duplicates.
+    texts = [f"notice {i} number {i} for you stay at home and wear masks please link{i}" for i in range(300)]
+    compared, verified = [], similarity.verified
+    monkeypatch.setattr(similarity, "verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verified(pairs, *rest))
+    found = job(posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)]))
+    assert found.count() == (0 if job is similarity.near_duplicate_texts else 300) and sum(compared) < 300
