@@ -215,7 +215,7 @@ def test_every_similar_pair_is_found(spark):
     assert len(want) > 50 and got == want
 
 
-@pytest.mark.parametrize("job", [similarity.near_duplicate_texts])
+@pytest.mark.parametrize("job", [similarity.near_duplicate_texts, similarity.near_duplicate_groups])
 def test_common_wording_brings_no_texts_together(spark, monkeypatch, job):
     # Made-up notices: all have most of their words in common, but no two are near duplicates.
     texts = [f"notice {i} number {i} for you stay at home and wear masks please link{i}" for i in range(300)]
