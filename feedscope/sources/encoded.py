@@ -24,7 +24,6 @@ BETWEEN_PAYLOADS = '}""{\\"'
 
 def write_encoded_archive(lines: DataFrame, path: str) -> None:
     """Writes each ``value`` as an ASCII JSON string literal, with nothing between them."""
-    ship_library(lines.sparkSession)
     literal = json_string_literal(F.coalesce("value", F.lit("")))
     # The quote that ends a literal is written as the end of its line.
     lines.select(F.regexp_replace(literal, '"$', "").alias("value")).write.option("lineSep", '"').text(path)

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import TRACKED_TERMS, with_matched_terms
-from feedscope.session import ship_library
 from feedscope.sources.raw import classify, json_string_literal
 from feedscope.streaming.sinks import batch_folder, write_batch
 
@@ -31,7 +30,6 @@ SINKS = ("raw", "encoded", "posts", "rejects", "counts")
 def capture_batch(root: str, terms: Sequence[str] = TRACKED_TERMS):
     """The ``foreachBatch`` function writing one micro-batch to every sink under ``root``."""
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        ship_library(batch.sparkSession)
         c = classify(batch).persist()
         try:
             c.select("value").write.mode("overwrite").text(batch_folder(f"{root}/raw", batch_id))

@@ -71,6 +71,14 @@ def test_encoding_escapes(spark):
     assert enc == '"a\\"b\\\\c/d\\n\\t\\u0001\\u00e9\\ud83d\\ude00"'
 
 
+def test_lines_are_encoded_without_python_workers(spark):
+    # Made-up text: every character up to U+07FF, some beyond, and runs of each kind side by side.
+    values = ["".join(map(chr, range(0x800))), "", "\x7f\x80", "\\u000a\n\\n", "a\u2028é\U0001F600\U0010FFFF\uffff$1", None]
+    df = raw.encode_archive_lines(spark.createDataFrame([(v, None) for v in values], "value string, received_at timestamp"))
+    assert [r["encoded"] for r in df.collect()] == [None if v is None else json.dumps(v) for v in values]
+    assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fields_of_payloads(spark):
     # Made-up payloads: a field counts once for each line and type.
     lines = ['{"id": 1, "tags": [{"text": "a"}, {"text": null}, {"text": "b"}], "x": 1.0}', ' {"id": 1e3, "tags": [], "x": {"y": [[true]]}}\n',
