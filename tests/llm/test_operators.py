@@ -349,18 +349,32 @@ def test_base_spans_on_random_text():
 
 
 def test_rare_language_is_learned_beside_a_large_one(spark, tmp_path):
-    # Made-up prose: many English texts, few French ones, and a small bound on the texts learned from.
+    # Made-up prose: many English texts and few French ones.
     rng, path = random.Random(8), str(tmp_path / "documents.parquet")
     rows = [(i, prose(rng, "fr" if i % 20 == 0 else "en", 60), "fr" if i % 20 == 0 else "en") for i in range(1200)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(path)
     docs = spark.read.parquet(path)
-    parts = trusted_perplexity.labelled_documents(docs, docs.selectExpr("doc_id", "1 quality", "0 toxic"), 40)
+    parts = trusted_perplexity.labelled_documents(docs, docs.selectExpr("doc_id", "1 quality", "0 toxic"))
     n = {(r["lang"], r["_learn"]): r["count"] for r in parts.join(docs, F.col("_id") == F.col("doc_id")).groupBy("lang", "_learn").count().collect()}
-    assert sum(n.values()) == 1200 and 20 <= n["en", True] <= 60 and 15 <= n["fr", True] <= 45
-    got = trusted_perplexity.judge_quality(docs, docs.where("doc_id % 40 < 30").selectExpr("doc_id", "1 quality", "0 toxic"), train_docs=40)
+    assert sum(n.values()) == 1200 and 500 <= n["en", True] <= 640 and 15 <= n["fr", True] <= 45
+    got = trusted_perplexity.judge_quality(docs, docs.where("doc_id % 40 < 30").selectExpr("doc_id", "1 quality", "0 toxic"))
     assert got.where("lang = 'fr' AND doc_id % 40 < 30 AND kept").count() >= 28
 
 
+def test_all_texts_to_learn_from_are_counted_however_many(spark, tmp_path, monkeypatch):
+    # Made-up texts of one word; more of one language than any fixed number to learn from would take.
+    path = str(tmp_path / "documents.parquet")
+    spark.range(60_000).selectExpr("id AS doc_id", "'en' AS lang", "'ab' AS text").write.parquet(path)
+    docs = spark.read.parquet(path)
+    learned = trusted_perplexity.labelled_documents(docs, docs.selectExpr("doc_id", "1 quality", "int(doc_id % 10 = 0) toxic")).where("_learn")
+    toxic, trusted = learned.where("_toxic").count(), learned.where("NOT _toxic").count()
+    assert toxic == 6_000 and 26_000 < trusted < 28_000
+    for most in (trusted_perplexity.SENT_IDS, 0):
+        monkeypatch.setattr(trusted_perplexity, "SENT_IDS", most)
+        grams = trusted_perplexity.counted_grams(docs, learned, 2).where("key & 255 = 98").collect()
+        assert [(r["trusted"], r["toxic"]) for r in grams] == [(trusted, toxic)]
+
+
 def plain_log_chances(grams, needed, order):
     """Interpolated Kneser-Ney by its textbook recursion, with three discounts for each order."""
     if order == 0:
