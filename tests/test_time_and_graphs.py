@@ -160,6 +160,12 @@ def test_cores_equal_peeling_one_by_one(spark, hub_degree):
     assert {r["id"]: (r["neighbours"], r["core"]) for r in got.collect()} == {n: (sum(a == n for a, _ in edges), want[n]) for n in nodes}
 
 
+def test_only_nodes_that_lost_a_neighbour_at_their_core_are_counted_anew(spark):
+    cores = spark.createDataFrame([(i, False, core) for i, core in enumerate([5, 3, 4, 2, 6, 4])], "id long, hub boolean, core long")
+    told = spark.createDataFrame([(i, 3, 5) for i in (0, 1, 2, 2, 3, 4)], "id long, now long, before long")
+    assert sorted(r["id"] for r in graphs.held_up_less(cores, told).collect()) == [0, 2]
+
+
 def test_accounts_without_neighbours_have_core_zero(spark):
     mention = lambda i: (None, "x", i)
     posts = posts_df(spark, [post(1, uid=1, mentions=[mention(2), mention(2), mention(1), mention(None)]), post(2, uid=2, mentions=[mention(1), mention(3)]),
