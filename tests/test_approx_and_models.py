@@ -67,6 +67,24 @@ def test_learned_sentiment_beats_majority_on_held_out_rows(spark, small_dir):
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
 
 
+def test_learning_labels_each_text_once(spark):
+    # Made-up posts and lexicon.
+    texts = [f"note {i} {word} day" for i in range(100) for word in ("good", "bad", "plain")]
+    posts, read = posts_df(spark, [post(i, text=t) for i, t in enumerate(texts)]), spark.sparkContext.accumulator(0)
+    lexicon = spark.createDataFrame([("good", 50), ("bad", -50)], "word string, weight int")
+    modifiers = spark.createDataFrame([("not", "negator")], "word string, role string")
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    out = models.learned_sentiment(posts.withColumn("text", counted("text")), lexicon, modifiers, max_iter=2)
+    assert out.count() == len(texts)
+    # Once for the score and once for the words.
+    assert read.value <= 2 * len(texts)
+
+
 def test_topic_clusters_cover_every_post_with_text(spark, small_dir):
     posts = read_posts(spark, small_dir)
     out = models.post_topic_clusters(posts, k=4)
