@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedscope.functions.time import event_time
 from feedscope.sources.raw import classify
-from feedscope.sources.schema import RAW_LINE
+from feedscope.sources.schema import POST, RAW_LINE
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -28,12 +29,16 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.schema(RAW_LINE).format(fmt).load(folder)
 
 
-def good_posts(lines: DataFrame) -> DataFrame:
-    """Good post lines, flattened to post fields plus ``created_ts`` (NULL when unreadable)."""
-    c = classify(lines).where(F.col("good"))
+def good_posts(lines: DataFrame, fields: StructType | str = POST) -> DataFrame:
+    """Good post lines, flattened to the post ``fields`` plus ``created_ts`` (NULL when unreadable)."""
+    c = classify(lines, fields=fields).where(F.col("good"))
     return c.select("value", "received_at", "post.*").withColumn("created_ts", event_time("created_at"))
 
 
-def dated_posts(lines: DataFrame, delay: str = "24 hours") -> DataFrame:
-    """Good posts with a readable event time, watermarked ``delay`` behind the latest seen."""
-    return good_posts(lines).where(F.col("created_ts").isNotNull()).withWatermark("created_ts", delay)
+def dated_posts(lines: DataFrame, delay: str = "24 hours", fields: StructType | str = POST) -> DataFrame:
+    """Good posts with a readable event time, watermarked ``delay`` behind the latest seen.
+
+    The time is tested after the watermark, which a missing time never moves: a test before it
+    would run on the unparsed line and parse that again for every use of the time.
+    """
+    return good_posts(lines, fields).withWatermark("created_ts", delay).where(F.col("created_ts").isNotNull())

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from feedscope.streaming.aggregates import DELAY
 from feedscope.streaming.feed import dated_posts
 
+#: All that matching needs of a post.
+FIELDS = "id bigint, created_at string, retweeted_status struct<id: bigint>"
+
 
 def repost_matches(lines: DataFrame, originals: DataFrame, days: int = 7, delay: str = DELAY) -> DataFrame:
     """Joins a stream of lines with itself: each repost with its original, posted up to ``days`` before.
@@ -16,10 +19,11 @@ def repost_matches(lines: DataFrame, originals: DataFrame, days: int = 7, delay:
     arrive first.  The watermark lets Spark forget deliveries after a day, reposts as soon as
     no original can arrive any more, and originals once they are too old to match.
     """
-    once = lambda feed: dated_posts(feed, delay).dropDuplicatesWithinWatermark(["id"])
+    once = lambda feed: (dated_posts(feed, delay, FIELDS).select("id", "created_ts", F.col("retweeted_status.id").alias("copied_id"))
+                         .dropDuplicatesWithinWatermark(["id"]))
     posted = once(originals).select(F.col("id").alias("original_id"), F.col("created_ts").alias("original_ts"))
-    reposts = once(lines).where("retweeted_status.id IS NOT NULL").select(
-        F.col("id").alias("repost_id"), F.col("retweeted_status.id").alias("copied_id"), F.col("created_ts").alias("repost_ts"))
+    reposts = once(lines).where("copied_id IS NOT NULL").select(
+        F.col("id").alias("repost_id"), "copied_id", F.col("created_ts").alias("repost_ts"))
     in_time = F.expr(f"repost_ts BETWEEN original_ts AND original_ts + INTERVAL {days} DAYS")
     return reposts.join(posted, (F.col("copied_id") == F.col("original_id")) & in_time).select(
         "repost_id", "original_id", "original_ts", "repost_ts",

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedscope.session import checkpoint_root
-from feedscope.streaming import jobs
+from feedscope.streaming import jobs, matches
 
 from .reference_sql import compare, sql_files
 
@@ -129,3 +129,26 @@ def test_only_final_windows_are_published_and_only_once(spark):
     every = jobs.hashtag_windows(spark, feed, folder).select("hashtag", "n").collect()
     assert [tuple(r) for r in every] == [("tag", 2), ("tag", 2)]
     assert [r["n"] for r in spark.read.parquet(f"{folder}/out").collect()] == [2]
+
+
+def test_matching_parses_only_ids_and_times(spark, small_dir, capsys):
+    lines = jobs.capture_source(small_dir).lines(spark)
+    matches.repost_matches(lines, lines).explain()
+    plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan
+    assert "screen_name" not in plan
+    assert not [step for step in plan.splitlines() if "Filter" in step and "created_at" in step]
+
+
+def test_odd_lines_neither_match_nor_disturb_matching(spark):
+    # All lines are made up for the test.
+    def line(pid, hour, copied=None, **others):
+        return json.dumps({"id": pid, "created_at": f"Tue Mar 05 {hour:02d}:00:00 +0000 2024",
+                           "retweeted_status": copied and {"id": copied}} | others)
+    lines = [line(1, 3), line(1, 3), line(2, 4, 1), line(2, 4, 1), line(3, 5, 1, user=7, lang={}, entities="none"),
+             line(4, 6, 1, created_at="yesterday"), line(5, 6, 1, created_at=None), line(6, 2, 1), line(7, 7, 99), line(8, 7, "1"),
+             line(None, 8, 1), line(9, 9, 1) + "}", line(10, 9, 10), "", None, "[1]"]
+    folder = work(spark, "odd-feed")
+    spark.createDataFrame([(x, dt.datetime(2024, 3, 5)) for x in lines], "value string, received_at timestamp").write.parquet(folder)
+    got = jobs.repost_matches(spark, jobs.FeedSource(folder), work(spark, "odd-matches"))
+    assert sorted(map(tuple, got.select("repost_id", "original_id", "delay_seconds").collect())) == [(2, 1, 3600), (3, 1, 7200), (10, 10, 0)]
