@@ -1,7 +1,8 @@
 """Capture of the live feed: archive every line, keep tracked posts, quarantine rejects.
 
 One ``foreachBatch`` function fans each micro-batch out to five sinks.  The
-batch is classified once and persisted for the five writes.  Every sink writes
+batch is classified once and persisted for the writes; good and rejected lines
+are counted while the first one runs.  Every sink writes
 a folder named after the batch id in overwrite mode, so a batch that Spark
 replays after a failure, or a restart from the checkpoint, never duplicates a
 row in any sink:
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import TRACKED_TERMS, with_matched_terms
@@ -32,7 +33,9 @@ def capture_batch(root: str, terms: Sequence[str] = TRACKED_TERMS):
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         c = classify(batch).persist()
         try:
-            c.select("value").write.mode("overwrite").text(batch_folder(f"{root}/raw", batch_id))
+            seen = Observation()
+            (c.observe(seen, F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("rejected"))
+             .select("value").write.mode("overwrite").text(batch_folder(f"{root}/raw", batch_id)))
             (c.select(json_string_literal(F.col("value")).alias("value"))
              .write.mode("overwrite").text(batch_folder(f"{root}/encoded", batch_id)))
             kept = (with_matched_terms(c.where(F.col("good")).select("value", "received_at", "post.*"), terms)
@@ -40,8 +43,9 @@ def capture_batch(root: str, terms: Sequence[str] = TRACKED_TERMS):
             write_batch(kept, f"{root}/posts", batch_id)
             write_batch(c.where(~F.col("good")).select("value", "received_at", "reason"),
                         f"{root}/rejects", batch_id)
-            write_batch(c.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("rejected"))
-                        .withColumn("batch_id", F.lit(batch_id)), f"{root}/counts", batch_id)
+            counts = batch.sparkSession.range(0, 1, 1, 1).select(
+                *[F.lit(seen.get[name]).cast("long").alias(name) for name in ("good", "rejected")], F.lit(batch_id).alias("batch_id"))
+            write_batch(counts, f"{root}/counts", batch_id)
         finally:
             c.unpersist()
     return fan_out

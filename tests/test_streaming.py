@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedscope.session import checkpoint_root
 from feedscope.streaming import jobs, matches
+from feedscope.streaming.capture import capture_batch
 
 from .reference_sql import compare, sql_files
 
@@ -82,6 +83,24 @@ def test_capture_writes_every_sink(spark, landing):
     assert "user" in spark.read.parquet(f"{sinks}/posts").columns
 
 
+def test_a_captured_batch_is_counted_while_it_is_archived(spark):
+    # The lines are made up for the test.
+    lines = [json.dumps({"id": i, "text": "virus"}) for i in range(20)] + ["", None, "{", "[]", '{"id": null}']
+    for name, rows in (("full", lines), ("empty", [])):
+        batch = spark.createDataFrame([(x, dt.datetime(2024, 3, 5)) for x in rows], "value string, received_at timestamp").repartition(3)
+        batch = batch.localCheckpoint()
+        root = work(spark, "sinks")
+        spark.sparkContext.setJobGroup(root, "capture")
+        capture_batch(root)(batch, 0)
+        spark.sparkContext.setJobGroup("", "")
+        assert [tuple(r) for r in spark.read.parquet(f"{root}/counts").select("good", "rejected", "batch_id").collect()] == [
+            (20 if rows else 0, 5 if rows else 0, 0)], name
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(root) for s in tracker.getJobInfo(job).stageIds]
+        # One pass each for the lines, their encoded form, the kept posts and the rejects.
+        assert rows == [] or [s.numTasks for s in stages].count(3) == 4
+
+
 def feed_of(spark, *batches):
     """A feed that delivers each batch of ``(id, minute, user)`` posts, made up for the tests, as one file."""
     folder = work(spark, "feed")
