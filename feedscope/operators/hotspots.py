@@ -15,7 +15,6 @@ as long as that can change the answer.
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,32 +47,39 @@ def squared_distance(a: str, b: str) -> Column:
     return sum((F.pow(F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}"), 2) for axis in AXES), F.lit(0.0))
 
 
-def around(steps: list[tuple[int, int, int]]) -> Column:
-    """The cubes that lie some steps from a row's ``cube``, one row each."""
-    return F.explode(F.array(*[F.struct(*[(F.col(f"cube.{axis}") + step).alias(axis) for axis, step in zip(AXES, move)]) for move in steps]))
+def with_cubes_around(rows: DataFrame, cube: str, out: str) -> DataFrame:
+    """Each row once for every cube at most two steps from its ``cube`` along each axis, named ``out``."""
+    for axis in AXES:
+        rows = rows.withColumn(f"step_{axis}", F.explode(F.lit([-2, -1, 0, 1, 2])))
+    moved = F.struct(*[(F.col(f"{cube}.{axis}") + F.col(f"step_{axis}")).alias(axis) for axis in AXES])
+    return rows.withColumn(out, moved).drop(*[f"step_{axis}" for axis in AXES])
 
 
 def close_pairs(few: DataFrame, many: DataFrame, reach: float) -> DataFrame:
     """``a, b, apart``: points of ``few`` with every point of ``many`` within reach, and the squared distance."""
-    moved = few.select(F.struct("*").alias("a"), around(list(product(range(-2, 3), repeat=3))).alias("cube"))
+    moved = with_cubes_around(few.select(F.struct("*").alias("a")), "a.cube", "cube")
     pairs = moved.join(many.select(F.struct("*").alias("b"), "cube"), "cube").select("a", "b", squared_distance("a", "b").alias("apart"))
     return pairs.where(F.col("apart") <= reach**2)
 
 
 def linked_cubes(cubes: DataFrame, dense: DataFrame, reach: float, side: float) -> DataFrame:
     """``src, dst``: cubes, by their ``node``, with two dense points within reach of each other."""
-    one_way = [move for move in product(range(-2, 3), repeat=3) if move > (0, 0, 0)]
     end = lambda name, node: (F.col("node").alias(node), F.col("cube").alias(f"cube_{name}"), F.col("point").alias(name), F.col("n").alias(f"n_{name}"))
-    pairs = cubes.select(*end("a", "src"), around(one_way).alias("cube_b")).join(cubes.select(*end("b", "dst")), "cube_b")
+    one_way = with_cubes_around(cubes.select(*end("a", "src")), "cube_a", "cube_b").where("cube_b > cube_a")
+    pairs = one_way.join(cubes.select(*end("b", "dst")), "cube_b")
+    close = F.col("apart") <= reach**2
     found = None
     for level in range(LEVELS + 1):
         # No two points of these cubes can be nearer than this allows.
         slack = 2 * math.sqrt(3) * side / 4**level
         tried = checkpointed(pairs.select("src", "dst", "cube_a", "cube_b", squared_distance("a", "b").alias("apart"), (F.col("n_a") + F.col("n_b") > 2).alias("more"))
                              .where(F.col("apart") <= (reach + slack) ** 2))
-        linked = tried.where(F.col("apart") <= reach**2).select("src", "dst").distinct()
+        linked = tried.where(close).select("src", "dst")
+        undecided = tried.where(~close & F.col("more")).select("src", "dst", "cube_a", "cube_b")
+        if level > 0:  # before, there is one row for two cubes
+            linked = linked.distinct()
+            undecided = undecided.join(linked, ["src", "dst"], "left_anti")
         found = linked if found is None else found.union(linked)
-        undecided = tried.where("more").join(linked, ["src", "dst"], "left_anti").select("src", "dst", "cube_a", "cube_b")
         if level == LEVELS or undecided.isEmpty():
             return found
         smaller = dense.groupBy(cube(level).alias("outer"), cube(level + 1).alias("inner")).agg(F.first(F.struct(*AXES)).alias("point"), F.count("*").alias("n"))
@@ -95,16 +101,18 @@ def geo_hot_spots(posts: DataFrame, radius_km: float = 50.0, min_points: int = 3
     side = reach / math.sqrt(3) * (1 - 1e-9)
     points = checkpointed(located_points(posts, side))
     sizes = points.groupBy("cube").agg(F.count("*").alias("n"))
-    lone = checkpointed(points.join(sizes.where(F.col("n") < min_points).drop("n"), "cube").select(*points.columns))
+    sized = checkpointed(points.join(sizes, "cube").select(*points.columns, "n"))
+    lone = sized.where(F.col("n") < min_points).drop("n")
     near = close_pairs(lone, points, reach).groupBy("a").agg(F.count("*").alias("n"))
     judged = checkpointed(near.select("a.*", (F.col("n") >= min_points).alias("dense")))
-    crowded = points.join(sizes.where(F.col("n") >= min_points).drop("n"), "cube").select(*points.columns)
-    dense = checkpointed(crowded.union(judged.where("dense").drop("dense")))
+    crowded = sized.where(F.col("n") >= min_points).drop("n")
+    dense = crowded.union(judged.where("dense").drop("dense"))
 
     cubes = dense.groupBy("cube").agg(F.min("id").alias("first"), F.first(F.struct(*AXES)).alias("point"), F.count("*").alias("n"))
     cubes = checkpointed(cubes.withColumn("node", F.monotonically_increasing_id()))
     links = linked_cubes(cubes, dense, reach, side)
-    links = checkpointed(links.union(links.select("dst", "src")))
+    both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = checkpointed(links.select(F.inline(both_ways)))
     groups = connected_components(cubes.select(F.col("node").alias("id")), links).select(F.col("user_id").alias("node"), "component_id")
     named = cubes.join(groups, "node")
     spots = named.groupBy("component_id").agg(F.min("first").alias("hot_spot"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import product
 
 import pytest
 
@@ -58,3 +59,15 @@ def test_hot_spots_equal_a_comparison_of_all_pairs(spark, seed, radius, least):
 
 def test_no_geotagged_posts(spark):
     assert hotspots.geo_hot_spots(posts_df(spark, [post(1)])).count() == 0
+
+
+def test_every_cube_around_a_point_is_tried_once(spark):
+    point = spark.sql("SELECT named_struct('x', 5L, 'y', -1L, 'z', 0L) AS cube")
+    cubes = hotspots.with_cubes_around(point, "cube", "near").select("near.*").collect()
+    assert sorted(map(tuple, cubes)) == list(product(range(3, 8), range(-3, 2), range(-2, 3)))
+
+
+def test_comparisons_do_not_spell_out_every_cube(spark):
+    points = hotspots.located_points(posts_df(spark, [post(1, coords=(1.0, 2.0))]), 0.01)
+    plan = hotspots.close_pairs(points, points, 0.01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode([-2,-1,0,1,2])") == 3
